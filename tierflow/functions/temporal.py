@@ -43,7 +43,7 @@ def timestamp_epoch_seconds(ts: Column | str) -> Column:
 
 def iso_date_to_utc_midnight(text: Column | str) -> Column:
     """ISO date text ``yyyy-MM-dd`` to the timestamp of midnight UTC that day."""
-    days = F.unix_date(F.try_to_date(_col(text), F.lit("yyyy-MM-dd")))
+    days = F.unix_date(F.try_to_date(_col(text), "yyyy-MM-dd"))
     return F.timestamp_seconds(days.cast("long") * SECONDS_PER_DAY)
 
 
@@ -64,7 +64,7 @@ def parse_wall_clock(text: Column | str) -> Column:
 
 def parse_english_date(text: Column | str, pattern: str = "MMM dd yyyy") -> Column:
     """Date text with an English month abbreviation, NULL when it does not fit."""
-    return F.try_to_date(_col(text), F.lit(pattern))
+    return F.try_to_date(_col(text), pattern)
 
 
 _MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
