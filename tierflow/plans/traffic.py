@@ -115,24 +115,27 @@ def silver_plain_merge(readings_with_position: DataFrame) -> DataFrame:
     return winners.select(*READING_COLUMNS).unionByName(unkeyed.select(*READING_COLUMNS))
 
 
-def merge_counts(responses: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per distinct reply: rows the de-duplicating merge inserted for it.
+def counts_per_reply(responses: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Merge counts per distinct reply from the rows the merge inserted.
 
-    Keys are credited to the batch that first held them; every landed
-    reply gets a row, 0 when it added nothing.
+    Every landed reply gets a row, 0 when it added nothing; merges only
+    insert, so affected equals inserted and nothing is updated or deleted.
     """
-    winners = (readings.where(keys_present(MERGE_KEY))
-               .groupBy(*MERGE_KEY).agg(F.min(F.struct(*BATCH_ORDER)).alias("b"))
-               .groupBy(F.col("b.response_id").alias("response_id"))
-               .agg(F.count(F.lit(1)).alias("inserted")))
-    batches = responses.select("response_id").distinct()
-    inserted = F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint")
-    return (batches.join(winners, "response_id", "left")
-            .select("response_id", inserted.alias("num_inserted_rows"), inserted.alias("num_affected_rows"),
+    per_reply = inserted.groupBy("response_id").agg(F.count(F.lit(1)).alias("inserted"))
+    n = F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint")
+    return (responses.select("response_id").distinct()
+            .join(per_reply, "response_id", "left")
+            .select("response_id", n.alias("num_inserted_rows"), n.alias("num_affected_rows"),
                     F.lit(0).cast("bigint").alias("num_deleted_rows"),
                     F.lit(0).cast("bigint").alias("num_updated_rows")))
 
 
+def merge_counts(responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per distinct reply: rows the de-duplicating merge of all batches inserted for it
+    (each key is credited to the first batch holding it)."""
+    return counts_per_reply(responses, silver_first_arrival(readings))
+
+
 def daily_coverage(silver: DataFrame) -> DataFrame:
     """Per feed and day: minute keys in silver and the first and last reading."""
     return (silver.groupBy("feed_code", "date")

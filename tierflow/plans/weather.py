@@ -23,6 +23,7 @@ from tierflow.functions.temporal import epoch_seconds_date, parse_wall_clock
 from tierflow.operators import profiling
 from tierflow.operators.flatten import is_well_formed, leaf_columns, leaf_paths, parse_json
 from tierflow.session import run_folder
+from tierflow.sinks import jdbc
 from tierflow.tables import read_table
 
 D, L, S = T.DoubleType(), T.LongType(), T.StringType()
@@ -154,20 +155,22 @@ def rejected_frame(responses: DataFrame) -> DataFrame:
                     F.col("outcome").alias("reason")))
 
 
-def land_bronze(responses: DataFrame, bronze_path: str, quarantine_path: str) -> None:
+def land_bronze(responses: DataFrame, bronze_path: str, quarantine_path: str, mode: str = "append") -> None:
     """Append accepted observations to bronze and rejected replies to quarantine.
 
     Bodies are parsed once: the classified rows are kept on executor disk
-    for the two writes (a lost block is recomputed from the source).
+    for the two writes (a lost block is recomputed from the source).  A
+    caller that writes one folder per batch passes ``mode="overwrite"`` so
+    a replayed batch replaces its own rows.
     """
     classified = classify_replies(responses).persist(StorageLevel.DISK_ONLY)
     try:
         (classified.where(F.col("outcome") == ACCEPTED)
          .select(*leaf_columns(F.col("reply"), _OBSERVATION_SCHEMA))
-         .write.mode("append").parquet(bronze_path))
+         .write.mode(mode).parquet(bronze_path))
         (classified.where(F.col("outcome") != ACCEPTED)
          .select("response_id", "location_id", "http_status", "landed_at", F.col("outcome").alias("reason"))
-         .write.mode("append").parquet(quarantine_path))
+         .write.mode(mode).parquet(quarantine_path))
     finally:
         classified.unpersist()
 
@@ -362,6 +365,30 @@ def request_fanout(locations: DataFrame, start: str = "2025-01-01", end: str = "
                              F.date_format("obs_date", "yyyy-MM-dd")).alias("params")))
 
 
+def publish_gold_to_database(spark: SparkSession, silver: DataFrame, url: str, metric_table: str,
+                             imperial_table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Replace the metric and imperial tables in a database; report rows per table.
+
+    Database columns carry the readable gold names (``temperature (c).``).
+    """
+    metric, imperial = gold_metric_frame(silver), gold_imperial_frame(silver)
+    metric = metric.toDF(*gold_display_names(metric.columns))
+    imperial = imperial.toDF(*gold_display_names(imperial.columns))
+    return jdbc.publish_tables(spark, {"metric": (metric, metric_table), "imperial": (imperial, imperial_table)},
+                               url, properties)
+
+
+def load_raw_to_database(spark: SparkSession, responses: DataFrame, landing_path: str, url: str, table: str,
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Append flattened replies with air quality to a database table.
+
+    The flattened rows are landed once as Parquet and the load reads the
+    landed copy, so a retried load sends the same rows the landing holds.
+    """
+    bronze_frame(responses, with_air_quality=True).write.mode("overwrite").parquet(landing_path)
+    return jdbc.append_rows(spark.read.parquet(landing_path), url, table, properties)
+
+
 def lineage_frame(spark: SparkSession) -> DataFrame:
     schema = "position int, bronze_name string, silver_name string, gold_name string, gold_tables string"
     return spark.createDataFrame(column_lineage(), schema)
