@@ -65,7 +65,8 @@ def export_partitioned(df: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, CAMPAIGN_SCHEMA)
+    """The whole export, columns in the declared order (partition columns included)."""
+    return read_partitioned(spark, path, CAMPAIGN_SCHEMA).select(*CAMPAIGN_SCHEMA.names)
 
 
 def read_export_leaf(spark: SparkSession, path: str, marital_status: str = "Divorced",
@@ -75,7 +76,10 @@ def read_export_leaf(spark: SparkSession, path: str, marital_status: str = "Divo
 
 
 def read_with_merged_schema(spark: SparkSession, *paths: str) -> DataFrame:
-    return read_merged(spark, *paths)
+    """Campaign files with differing columns as one table, in the declared column order."""
+    merged = read_merged(spark, *paths)
+    known = [c for c in CAMPAIGN_SCHEMA.names if c in merged.columns]
+    return merged.select(*known, *[c for c in merged.columns if c not in known])
 
 
 def distinct_ids(df: DataFrame) -> DataFrame:

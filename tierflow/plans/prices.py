@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tierflow.functions.temporal import iso_date_to_utc_midnight
 from tierflow.operators import versioning as V
-from tierflow.session import run_folder
+from tierflow.session import run_folder, run_namespace
 from tierflow.tables import read_table
 
 # Columns and types of the first extract: every later extract is conformed to it.
@@ -132,8 +132,9 @@ def price_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_audited_load(spark: SparkSession, sf_dir: str, month: str = "2025-03") -> DataFrame:
     root = run_folder(spark, "prices")
+    namespace = run_namespace(root, "price_layers")
     stamped = audited_extract(_extracts(spark, sf_dir), month, dt.datetime.now(dt.timezone.utc))
-    return replace_table(spark, stamped, "price_layers", "prices", f"{root}/price_layers.db")
+    return replace_table(spark, stamped, namespace, "prices", f"{root}/{namespace}.db")
 
 
 def price_batch_conform(spark: SparkSession, sf_dir: str, month: str = "2025-02") -> DataFrame:

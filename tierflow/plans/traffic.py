@@ -24,7 +24,7 @@ from tierflow.functions.temporal import (
     epoch_ms_to_timestamp, epoch_seconds_date, epoch_seconds_hour, epoch_seconds_minute)
 from tierflow.operators.flatten import is_well_formed, parse_json
 from tierflow.operators.merge import first_per_key, keys_present, last_per_key
-from tierflow.session import run_folder
+from tierflow.session import run_folder, run_namespace
 from tierflow.tables import read_table
 
 D, L = T.DoubleType(), T.LongType()
@@ -229,13 +229,16 @@ def traffic_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def traffic_gold_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the managed gold table with the hourly profile; return it ordered."""
     root = run_folder(spark, "traffic")
-    create_namespace(spark, "traffic_layers", f"{root}/traffic_layers.db")
+    namespace = run_namespace(root, "traffic_layers")
+    create_namespace(spark, namespace, f"{root}/{namespace}.db")
     gold_hourly(_silver(spark, sf_dir)).write.mode("overwrite").format("parquet").saveAsTable(
-        "traffic_layers.traffic_gold")
-    return in_profile_order(spark.table("traffic_layers.traffic_gold"))
+        f"`{namespace}`.traffic_gold")
+    return in_profile_order(spark.table(f"`{namespace}`.traffic_gold"))
 
 
 def traffic_catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish bronze, silver and gold as catalog tables in a namespace of this run."""
     root = run_folder(spark, "traffic")
-    return publish_catalog(spark, _responses(spark, sf_dir), "traffic_layers", f"{root}/bronze_external",
-                           f"{root}/traffic_layers.db")
+    namespace = run_namespace(root, "traffic_layers")
+    return publish_catalog(spark, _responses(spark, sf_dir), namespace, f"{root}/bronze_external",
+                           f"{root}/{namespace}.db")

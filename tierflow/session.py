@@ -62,3 +62,8 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder path for one run of one job, under the storage root."""
     return f"{storage_root(spark)}/tierflow-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_namespace(folder: str, label: str) -> str:
+    """A catalog namespace private to the run that owns ``folder``."""
+    return f"{label}_{folder.rsplit('-', 1)[-1]}"

@@ -10,18 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options shared by the delimited reader and writer so text round-trips:
-# '"' quotes and escapes quotes (RFC 4180), an unquoted empty field is NULL
-# and a quoted empty field is empty text, and no white space is trimmed.
-DELIMITED_OPTIONS = {
+# Delimited text conventions shared by reader and writer: '"' quotes and
+# escapes quotes (RFC 4180) and no white space is trimmed.  NULL is an empty
+# unquoted field and empty text a quoted empty field ("").
+_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On write, NULL prints as nothing and empty text as "".
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
+# On read, Spark maps a field equal to ``nullValue`` to NULL.  With the
+# marker \N an empty unquoted field (or a literal \N) reads as NULL while a
+# quoted "" stays empty text; an empty ``nullValue`` would turn both into NULL.
+READ_OPTIONS = {**_COMMON, "nullValue": "\\N", "emptyValue": ""}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
@@ -29,13 +33,12 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
     Malformed lines fail the read rather than silently becoming NULLs.
     """
-    options = {**DELIMITED_OPTIONS, "sep": sep, "mode": "FAILFAST", "emptyValue": ""}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS, sep=sep, mode="FAILFAST").csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Delimited text with a header that :func:`read_delimited` reads back unchanged."""
-    df.write.mode(mode).options(**DELIMITED_OPTIONS, sep=sep).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS, sep=sep).csv(path)
 
 
 def register_delimited_view(spark: SparkSession, view: str, path: str, schema: T.StructType,
@@ -46,6 +49,7 @@ def register_delimited_view(spark: SparkSession, view: str, path: str, schema: T
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({columns}) USING csv "
         f"OPTIONS (path '{path}', header 'true', sep '{sep_sql}', quote '\"', escape '\"', "
+        f"nullValue '\\\\N', emptyValue '', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     )
 
