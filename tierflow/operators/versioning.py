@@ -71,15 +71,23 @@ def change_feed(versions: DataFrame, starting_version: int = 0) -> DataFrame:
             .select(*data, F.lit("insert").alias(CHANGE_TYPE), VERSION, COMMIT_TS))
 
 
-def number_batches(df: DataFrame, batch_col: str, commit_time: dt.datetime) -> DataFrame:
-    """Tag rows with a version: the rank of their batch id in ascending order.
-
-    The distinct batch ids are few (one per load), so ranking them is a
-    small job; the tag reaches the rows through a join Spark broadcasts by
-    its own size check.
+def number_batches(df: DataFrame, batch_col: str, commit_time: dt.datetime,
+                   known_batches: list[str] | None = None) -> DataFrame:
+    """Tag rows with a version and the commit time of their load.
+
+    With ``known_batches`` (every batch id in load order) a batch's version
+    is its position there, so replaying a single batch keeps its number.
+    Otherwise versions are the ranks of the batch ids present in ``df``,
+    which is right when all batches load together.  Either way the mapping
+    has one row per batch (one per load, a handful) and reaches the rows
+    through a join that Spark broadcasts by its own size check.
     """
-    ids = df.select(batch_col).distinct()
-    ranked = ids.select(batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1)
-                        .cast("bigint").alias(VERSION))
+    spark = df.sparkSession
+    if known_batches is not None:
+        ranked = spark.createDataFrame(list(enumerate(known_batches)), f"{VERSION} bigint, {batch_col} string")
+    else:
+        ids = df.select(batch_col).distinct()
+        ranked = ids.select(batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1)
+                            .cast("bigint").alias(VERSION))
     return (df.join(ranked, batch_col)
             .withColumn(COMMIT_TS, F.lit(commit_time).cast("timestamp")))
