@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def keys_present(keys: Sequence[str]) -> Column:
@@ -80,14 +79,16 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], orde
     return last_per_key(rows, keys, order)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """A dataset that may not exist yet: a missing target counts as empty."""
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
 
 
 def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, batch_id: int,
