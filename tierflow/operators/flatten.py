@@ -33,6 +33,32 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     )
 
 
+def with_parsed(df: DataFrame, text: str, schema: T.StructType, alias: str) -> DataFrame:
+    """Add ``alias``: the JSON column ``text`` parsed once per row.
+
+    The parse sits in a one-element generator.  Filters on the parsed value
+    then stay above it; through a plain projection the optimizer would copy
+    the parse into every pushed-down condition and parse each body several
+    times.
+    """
+    return df.select("*", F.explode(F.array(parse_json(text, schema))).alias(alias))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over every core before expensive per-row work.
+
+    A table stored in a few large row groups scans as a few tasks; parsing
+    is then limited to that many cores.  Inputs that already have at least
+    as many partitions as the cluster has cores (any large table) pass
+    through unchanged, with no shuffle, as do streams (their micro-batches
+    are spread when a batch body calls this on them).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def is_well_formed(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is well-formed JSON.
 

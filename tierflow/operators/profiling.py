@@ -28,11 +28,37 @@ def _unpivot(one_row: DataFrame, names: list[str], value_cols: dict[str, list[st
     return one_row.select(F.inline(F.array(*entries)))
 
 
+def _as_text(field: T.StructField) -> Column:
+    """A text form of a value that keeps distinct values distinct.
+
+    -0.0 and 0.0 are one value (as in grouping); NaN is one value; binary
+    values use hex and nested values JSON.
+    """
+    c = qcol(field.name)
+    t = field.dataType
+    if isinstance(t, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    if isinstance(t, T.BinaryType):
+        return F.hex(c)
+    if isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(F.struct(c))
+    return c.cast("string")
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact distinct values per column; NULL and NaN each count as one value."""
-    names = df.columns
-    aggs = [F.count_distinct(F.struct(qcol(c))).alias(f"d{i}") for i, c in enumerate(names)]
-    return _unpivot(df.agg(*aggs), names, {"distinct_count": [f"d{i}" for i in range(len(names))]})
+    """Exact distinct values per column; NULL and NaN each count as one value.
+
+    Rows are unpivoted to narrow ``(column, value)`` pairs and de-duplicated
+    in one aggregation (partial per task, then shuffled on the pair), instead
+    of one distinct aggregate per column over full-width expanded rows.
+    """
+    fields = df.schema.fields
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(fields)])
+    counts = (df.select(F.inline(pairs)).distinct()
+              .groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count")))
+    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
+    return (names.join(counts, "i", "left")
+            .select("column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.05) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tierflow.functions.temporal import (
     epoch_ms_to_timestamp, epoch_seconds_date, epoch_seconds_hour, epoch_seconds_minute)
-from tierflow.operators.flatten import is_well_formed, parse_json
+from tierflow.operators.flatten import is_well_formed, spread, with_parsed
 from tierflow.operators.merge import first_per_key, keys_present, last_per_key
 from tierflow.session import run_folder, run_namespace
 from tierflow.tables import read_table
@@ -56,9 +56,8 @@ def bronze_readings(responses: DataFrame, keep_position: bool = False) -> DataFr
     ``keep_position`` the reading's index in its reply is kept, which tells
     a re-landed copy's readings from genuinely repeated readings.
     """
-    poll = parse_json("body", POLL_SCHEMA)
-    usable = (responses.where(F.col("http_status") == 200)
-              .select("response_id", "feed_code", "fetched_at", "body", poll.alias("poll"))
+    ok = spread(responses).where(F.col("http_status") == 200).select("response_id", "feed_code", "fetched_at", "body")
+    usable = (with_parsed(ok, "body", POLL_SCHEMA, "poll")
               .where(is_well_formed("body", F.col("poll")) & F.col("poll.data").isNotNull()))
     exploded = usable.select("response_id", "feed_code", "fetched_at",
                              F.posexplode("poll.data").alias(POSITION, "r"))

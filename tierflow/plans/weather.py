@@ -21,7 +21,7 @@ from tierflow.functions.conditional import day_or_night
 from tierflow.functions.naming import display_name, gold_display_name, qcol, snake_name
 from tierflow.functions.temporal import epoch_seconds_date, parse_wall_clock
 from tierflow.operators import profiling
-from tierflow.operators.flatten import is_well_formed, leaf_columns, leaf_paths, parse_json
+from tierflow.operators.flatten import is_well_formed, leaf_columns, leaf_paths, spread, with_parsed
 from tierflow.session import run_folder
 from tierflow.sinks import jdbc
 from tierflow.tables import read_table
@@ -124,8 +124,7 @@ def classify_replies(responses: DataFrame) -> DataFrame:
     holding a location object and a current object, else the reason it is
     rejected: ``status``, ``malformed`` or ``error_document``.
     """
-    reply = parse_json("body", REPLY_SCHEMA)
-    return responses.withColumn("reply", reply).withColumn(
+    return with_parsed(spread(responses), "body", REPLY_SCHEMA, "reply").withColumn(
         "outcome",
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(~is_well_formed("body", F.col("reply")), F.lit("malformed"))
