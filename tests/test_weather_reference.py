@@ -10,7 +10,7 @@ QUERIES = [
     "weather_bronze_landing", "weather_rejected_responses", "weather_silver_clean", "weather_gold_metric",
     "weather_gold_imperial", "weather_completeness", "weather_profile_null_counts", "weather_profile_distinct",
     "weather_daily_summary", "weather_hourly_profile", "weather_earliest_rows", "weather_latest_rows",
-    "weather_observation_dedup", "weather_air_quality_daily", "weather_late_landings",
+    "weather_observation_dedup", "weather_air_quality_daily", "weather_late_landings", "weather_location_coverage",
 ]
 
 

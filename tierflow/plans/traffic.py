@@ -135,6 +135,17 @@ def merge_counts(responses: DataFrame, readings: DataFrame) -> DataFrame:
     return counts_per_reply(responses, silver_first_arrival(readings))
 
 
+def late_readings(silver: DataFrame, threshold_hours: float = 1.0) -> DataFrame:
+    """Per feed: silver readings that first arrived more than ``threshold_hours``
+    after their reading time, and the worst delay in hours."""
+    delay_s = (F.unix_micros("fetched_at") - F.unix_micros("UpdateTime")) / 1_000_000
+    return (silver.select("feed_code", delay_s.alias("delay_s"))
+            .groupBy("feed_code")
+            .agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.count_if(F.col("delay_s") > threshold_hours * 3600).alias("n_late"),
+                 (F.max("delay_s") / 3600.0).alias("max_delay_hours")))
+
+
 def daily_coverage(silver: DataFrame) -> DataFrame:
     """Per feed and day: minute keys in silver and the first and last reading."""
     return (silver.groupBy("feed_code", "date")
@@ -221,6 +232,10 @@ def traffic_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def traffic_late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return late_readings(_silver(spark, sf_dir))
+
+
 def traffic_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily_coverage(_silver(spark, sf_dir))
 

@@ -13,7 +13,7 @@ into one Spark job; the ``publish_*``/``land_*`` functions write a layer.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,14 +227,27 @@ def gold_imperial_frame(silver: DataFrame) -> DataFrame:
     return gold_base(silver).select(*IMPERIAL_COLUMNS)
 
 
+def publish_gold_table(gold: DataFrame, path: str) -> None:
+    """Overwrite one gold dataset, range-ordered by local time.
+
+    Sorted files carry tight local-time statistics, so readers that filter
+    on a time range skip most of them.
+    """
+    gold.orderBy(F.col("localtime").asc_nulls_first()).write.mode("overwrite").parquet(path)
+
+
 def publish_gold(silver: DataFrame, metric_path: str, imperial_path: str) -> None:
-    """Overwrite both gold datasets, each range-ordered by local time.
+    """Overwrite both gold datasets from one pass over silver.
 
-    Sorted files give tight local-time statistics, so readers that filter on
-    a time range skip most of them.
+    The shared gold columns are kept on executor disk between the two
+    writes (a lost block is recomputed from silver).
     """
-    for frame, path in ((gold_metric_frame(silver), metric_path), (gold_imperial_frame(silver), imperial_path)):
-        frame.orderBy(F.col("localtime").asc_nulls_first()).write.mode("overwrite").parquet(path)
+    base = gold_base(silver).persist(StorageLevel.DISK_ONLY)
+    try:
+        publish_gold_table(base.select(*METRIC_COLUMNS), metric_path)
+        publish_gold_table(base.select(*IMPERIAL_COLUMNS), imperial_path)
+    finally:
+        base.unpersist()
 
 
 def in_local_time_order(gold: DataFrame) -> DataFrame:
@@ -351,6 +364,32 @@ def late_landings(responses: DataFrame, locations: DataFrame, threshold_s: int =
                     F.col("max_delay_s").cast("bigint").alias("max_delay_s")))
 
 
+def location_coverage(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per listed location: days with an accepted observation, first and last
+    observation, and the longest gap between consecutive observations in hours.
+
+    Observations are first reduced to distinct provider update times per
+    location (a partial aggregation), so the ordered window runs over at most
+    one row per update slot of a location, however many replies repeat it.
+    """
+    times = (accepted_replies(responses)
+             .select("location_id", F.col("reply.current.last_updated_epoch").alias("epoch"))
+             .where(F.col("epoch").isNotNull())
+             .distinct())
+    gap = F.col("epoch") - F.lag("epoch").over(Window.partitionBy("location_id").orderBy("epoch"))
+    per_location = (times.withColumn("gap_s", gap)
+                    .groupBy("location_id")
+                    .agg(F.count_distinct(epoch_seconds_date(F.col("epoch"))).alias("n_days"),
+                         F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"),
+                         F.max("gap_s").alias("max_gap_s")))
+    return (locations.select("location_id", "city").join(per_location, "location_id", "left")
+            .select("location_id", "city",
+                    F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"),
+                    F.timestamp_seconds("first_epoch").alias("first_observation"),
+                    F.timestamp_seconds("last_epoch").alias("last_observation"),
+                    (F.col("max_gap_s") / 3600.0).alias("max_gap_hours")))
+
+
 def request_fanout(locations: DataFrame, start: str = "2025-01-01", end: str = "2025-03-31") -> DataFrame:
     """One history request per location and day, with URL-encoded parameters.
 
@@ -439,23 +478,18 @@ def weather_silver_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(silver_path)
 
 
-def _published_gold(spark: SparkSession, sf_dir: str) -> tuple[str, str]:
-    root = run_folder(spark, "weather")
-    metric_path, imperial_path = f"{root}/gold_metric", f"{root}/gold_imperial"
-    publish_gold(silver_frame(_bronze(spark, sf_dir)), metric_path, imperial_path)
-    return metric_path, imperial_path
-
-
 def weather_gold_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish both gold tables; return the metric one in local-time order."""
-    metric_path, _ = _published_gold(spark, sf_dir)
-    return in_local_time_order(spark.read.parquet(metric_path))
+    """Publish the metric gold table; return it in local-time order."""
+    path = run_folder(spark, "weather") + "/gold_metric"
+    publish_gold_table(gold_metric_frame(silver_frame(_bronze(spark, sf_dir))), path)
+    return in_local_time_order(spark.read.parquet(path))
 
 
 def weather_gold_imperial(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish both gold tables; return the imperial one in local-time order."""
-    _, imperial_path = _published_gold(spark, sf_dir)
-    return in_local_time_order(spark.read.parquet(imperial_path))
+    """Publish the imperial gold table; return it in local-time order."""
+    path = run_folder(spark, "weather") + "/gold_imperial"
+    publish_gold_table(gold_imperial_frame(silver_frame(_bronze(spark, sf_dir))), path)
+    return in_local_time_order(spark.read.parquet(path))
 
 
 def weather_column_names(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -510,5 +544,9 @@ def weather_late_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return late_landings(_responses(spark, sf_dir), read_table(spark, sf_dir, "weather_locations"))
 
 
+def weather_location_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return location_coverage(_responses(spark, sf_dir), read_table(spark, sf_dir, "weather_locations"))
+
+
 def weather_request_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_fanout(read_table(spark, sf_dir, "weather_locations"))
