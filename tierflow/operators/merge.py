@@ -91,18 +91,34 @@ def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
 
 
+PRUNE_VALUES_LIMIT = 1000
+
+
 def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, batch_id: int,
-                     keys: Sequence[str], order: Sequence[str], batch_col: str = "_batch") -> int:
+                     keys: Sequence[str], order: Sequence[str], batch_col: str = "_batch",
+                     prune_on: str | None = None) -> int:
     """Insert a batch's new keys into a target folder; return rows inserted.
 
     Each batch lands in its own ``<batch_col>=<id>`` partition, overwritten
     on replay, and the anti join ignores that partition, so a replayed
     batch recomputes the same rows instead of inserting nothing or twice.
+
+    ``prune_on`` names a key column (such as a date) whose values in a batch
+    are few: the target is then read only for those values, which Parquet
+    statistics turn into skipped files, so the cost of a batch does not grow
+    with the whole target.  A batch with more distinct values than
+    :data:`PRUNE_VALUES_LIMIT` reads the whole target, which is equally exact.
     """
     existing = read_or_none(spark, target_path)
     target_keys = None
     if existing is not None:
-        target_keys = existing.where(F.col(batch_col) != batch_id).select(*keys)
+        target = existing.where(F.col(batch_col) != batch_id)
+        if prune_on is not None:
+            values = [r[0] for r in batch.select(prune_on).where(F.col(prune_on).isNotNull()).distinct()
+                      .limit(PRUNE_VALUES_LIMIT + 1).collect()]
+            if len(values) <= PRUNE_VALUES_LIMIT:
+                target = target.where(F.col(prune_on).isin(values))
+        target_keys = target.select(*keys)
     inserted = insert_new(batch, target_keys, keys, order)
     counts = Observation(f"merge_{batch_id}")
     (inserted.observe(counts, F.count(F.lit(1)).alias("num_inserted_rows")).drop(batch_col)

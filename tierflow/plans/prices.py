@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tierflow.functions.temporal import iso_date_to_utc_midnight
 from tierflow.operators import versioning as V
 from tierflow.session import run_folder, run_namespace
+from tierflow.sinks import tables
 from tierflow.tables import read_table
 
 # Columns and types of the first extract: every later extract is conformed to it.
@@ -62,15 +63,11 @@ def audited_extract(extracts: DataFrame, month: str, run_time: dt.datetime) -> D
     return V.conform(rows.drop(BATCH_COLUMN), PRICE_SCHEMA).withColumn("ETL_datetime", F.lit(stamp))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str,
-                  namespace_location: str | None = None) -> DataFrame:
-    """Create the namespace if missing, drop the old table and write the new one."""
-    where = f" LOCATION '{namespace_location}'" if namespace_location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
-    name = f"`{namespace}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format("parquet").saveAsTable(name)
-    return spark.table(name)
+def audited_load(spark: SparkSession, extracts: DataFrame, month: str, run_time: dt.datetime, namespace: str,
+                 table: str = "prices", namespace_location: str | None = None) -> DataFrame:
+    """Create the namespace if missing, drop the old prices table and write the stamped extract."""
+    tables.create_namespace(spark, namespace, namespace_location)
+    return tables.replace_table(spark, audited_extract(extracts, month, run_time), f"{namespace}.{table}")
 
 
 def item_monthly_change(extracts: DataFrame) -> DataFrame:
@@ -133,8 +130,8 @@ def price_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_audited_load(spark: SparkSession, sf_dir: str, month: str = "2025-03") -> DataFrame:
     root = run_folder(spark, "prices")
     namespace = run_namespace(root, "price_layers")
-    stamped = audited_extract(_extracts(spark, sf_dir), month, dt.datetime.now(dt.timezone.utc))
-    return replace_table(spark, stamped, namespace, "prices", f"{root}/{namespace}.db")
+    return audited_load(spark, _extracts(spark, sf_dir), month, dt.datetime.now(dt.timezone.utc), namespace,
+                        namespace_location=f"{root}/{namespace}.db")
 
 
 def price_batch_conform(spark: SparkSession, sf_dir: str, month: str = "2025-02") -> DataFrame:

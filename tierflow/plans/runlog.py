@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.temporal import fixed_offset_clock_parts
+from tierflow.sinks import tables
 
 LOCAL_OFFSET_HOURS = 8
 
@@ -19,8 +20,6 @@ def clock_rows(runs: DataFrame, instant_col: str = "run_at", offset_hours: int =
 def append_runs(spark: SparkSession, runs: DataFrame, namespace: str, table: str,
                 namespace_location: str | None = None, instant_col: str = "run_at") -> DataFrame:
     """Create the namespace if missing, append one row per run, return the whole log."""
-    where = f" LOCATION '{namespace_location}'" if namespace_location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
-    name = f"`{namespace}`.`{table}`"
-    clock_rows(runs, instant_col).write.mode("append").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    tables.create_namespace(spark, namespace, namespace_location)
+    tables.append_managed(clock_rows(runs, instant_col), f"{namespace}.{table}")
+    return spark.table(f"`{namespace}`.`{table}`")

@@ -25,6 +25,7 @@ from tierflow.functions.temporal import (
 from tierflow.operators.flatten import is_well_formed, spread, with_parsed
 from tierflow.operators.merge import first_per_key, keys_present, last_per_key
 from tierflow.session import run_folder, run_namespace
+from tierflow.sinks import tables
 from tierflow.tables import read_table
 
 D, L = T.DoubleType(), T.LongType()
@@ -165,11 +166,6 @@ def in_profile_order(gold: DataFrame) -> DataFrame:
     return gold.orderBy("feed_code", "hour")
 
 
-def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`{where}")
-
-
 def publish_catalog(spark: SparkSession, responses: DataFrame, namespace: str, bronze_path: str,
                     namespace_location: str | None = None) -> DataFrame:
     """Publish the three layers as catalog tables and return gold read back.
@@ -179,13 +175,12 @@ def publish_catalog(spark: SparkSession, responses: DataFrame, namespace: str, b
     hourly-profile query.  Every write replaces, so a rerun gives the same
     tables.
     """
-    create_namespace(spark, namespace, namespace_location)
-    bronze_table, silver_table, gold_table = (f"`{namespace}`.`{t}`" for t in
+    tables.create_namespace(spark, namespace, namespace_location)
+    bronze_table, silver_table, gold_table = (f"{namespace}.{t}" for t in
                                               ("traffic_bronze", "traffic_silver", "traffic_gold"))
-    (bronze_readings(responses).write.mode("overwrite").format("parquet")
-     .option("path", bronze_path).saveAsTable(bronze_table))
-    silver_first_arrival(spark.table(bronze_table)).write.mode("overwrite").format("parquet").saveAsTable(silver_table)
-    gold_hourly(spark.table(silver_table)).write.mode("overwrite").format("parquet").saveAsTable(gold_table)
+    tables.overwrite_external(bronze_readings(responses), bronze_table, bronze_path)
+    tables.overwrite_managed(silver_first_arrival(spark.table(bronze_table)), silver_table)
+    tables.overwrite_managed(gold_hourly(spark.table(silver_table)), gold_table)
     return spark.table(gold_table)
 
 
@@ -244,10 +239,9 @@ def traffic_gold_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the managed gold table with the hourly profile; return it ordered."""
     root = run_folder(spark, "traffic")
     namespace = run_namespace(root, "traffic_layers")
-    create_namespace(spark, namespace, f"{root}/{namespace}.db")
-    gold_hourly(_silver(spark, sf_dir)).write.mode("overwrite").format("parquet").saveAsTable(
-        f"`{namespace}`.traffic_gold")
-    return in_profile_order(spark.table(f"`{namespace}`.traffic_gold"))
+    tables.create_namespace(spark, namespace, f"{root}/{namespace}.db")
+    tables.overwrite_managed(gold_hourly(_silver(spark, sf_dir)), f"{namespace}.traffic_gold")
+    return in_profile_order(spark.table(f"{namespace}.traffic_gold"))
 
 
 def traffic_catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,6 +36,15 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return spark.read.schema(schema).options(**READ_OPTIONS, sep=sep, mode="FAILFAST").csv(path)
 
 
+def read_delimited_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Delimited text with types inferred from the values, for exploring a new file.
+
+    Inference reads the data an extra time and can type one delivery
+    differently from the next, so pipelines declare their schema instead.
+    """
+    return spark.read.options(**READ_OPTIONS, sep=sep, inferSchema="true").csv(path)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Delimited text with a header that :func:`read_delimited` reads back unchanged."""
     df.write.mode(mode).options(**WRITE_OPTIONS, sep=sep).csv(path)

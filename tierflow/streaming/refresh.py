@@ -53,7 +53,7 @@ def traffic_batch(root: str):
         readings.write.mode("overwrite").parquet(_batch_folder(root, "bronze", batch_id))
         bronze = spark.read.parquet(_batch_folder(root, "bronze", batch_id))
         merge_batch_into(spark, bronze, f"{root}/silver", batch_id, traffic.MERGE_KEY,
-                         [*traffic.BATCH_ORDER, "UpdateTime"], BATCH)
+                         [*traffic.BATCH_ORDER, "UpdateTime"], BATCH, prune_on="date")
         silver_batch = spark.read.parquet(_batch_folder(root, "silver", batch_id))
         (traffic.counts_per_reply(batch, silver_batch)
          .write.mode("overwrite").parquet(_batch_folder(root, "merge_counts", batch_id)))
