@@ -129,3 +129,17 @@ def test_run_log_changes_date_at_sixteen_utc(spark):
     rows = runlog.clock_rows(runs).collect()
     assert [(r.current_date, r.current_hour, r.current_minute) for r in rows] == [
         ("2025-01-01", 23, 59), ("2025-01-02", 0, 0)]
+
+
+def test_versions_come_from_a_literal_map_without_a_join(spark):
+    tagged = V.number_batches(prices.conformed_batches(extracts(spark)), prices.BATCH_COLUMN, COMMIT)
+    assert "Join" not in tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.extract_month, r._commit_version) for r in tagged.collect()} == {
+        ("2025-01", 0), ("2025-02", 1), ("2025-03", 2)}
+
+
+def test_an_unlisted_batch_fails_the_load(spark):
+    tagged = V.number_batches(prices.conformed_batches(extracts(spark)), prices.BATCH_COLUMN, COMMIT,
+                              ["2025-01", "2025-02"])
+    with pytest.raises(Exception, match="batch not in the version list"):
+        tagged.collect()

@@ -46,8 +46,10 @@ def append_versions(batches: DataFrame, path: str) -> None:
     """Write rows carrying ``_commit_version`` and ``_commit_timestamp``.
 
     Only the versions present in ``batches`` are replaced; others stay.
+    Rows are rebalanced on the version, so each version gets few files while
+    adaptive execution splits a large version over many tasks.
     """
-    (batches.repartition(VERSION)
+    (batches.hint("rebalance", VERSION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(VERSION).parquet(path))
 
@@ -71,23 +73,33 @@ def change_feed(versions: DataFrame, starting_version: int = 0) -> DataFrame:
             .select(*data, F.lit("insert").alias(CHANGE_TYPE), VERSION, COMMIT_TS))
 
 
+MAX_LITERAL_BATCHES = 10_000
+
+
 def number_batches(df: DataFrame, batch_col: str, commit_time: dt.datetime,
                    known_batches: list[str] | None = None) -> DataFrame:
     """Tag rows with a version and the commit time of their load.
 
     With ``known_batches`` (every batch id in load order) a batch's version
-    is its position there, so replaying a single batch keeps its number.
-    Otherwise versions are the ranks of the batch ids present in ``df``,
-    which is right when all batches load together.  Either way the mapping
-    has one row per batch (one per load, a handful) and reaches the rows
-    through a join that Spark broadcasts by its own size check.
+    is its position there, so replaying a single batch keeps its number; a
+    row of an unlisted batch fails the load.  Otherwise versions are the
+    ranks of the batch ids present in ``df``, which is right when all batches
+    load together.
+
+    Batch ids are few (one per load), so the mapping becomes a literal map
+    expression evaluated in place: no join, and no shuffle of the rows by
+    their (few, large) batch.  Beyond :data:`MAX_LITERAL_BATCHES` ids the
+    mapping is joined instead.
     """
-    spark = df.sparkSession
-    if known_batches is not None:
-        ranked = spark.createDataFrame(list(enumerate(known_batches)), f"{VERSION} bigint, {batch_col} string")
-    else:
-        ids = df.select(batch_col).distinct()
-        ranked = ids.select(batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1)
-                            .cast("bigint").alias(VERSION))
-    return (df.join(ranked, batch_col)
+    if known_batches is None:
+        found = [r[0] for r in df.select(batch_col).distinct().limit(MAX_LITERAL_BATCHES + 1).collect()]
+        if len(found) > MAX_LITERAL_BATCHES:
+            ranked = df.select(batch_col).distinct().select(
+                batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1).cast("bigint").alias(VERSION))
+            return df.join(ranked, batch_col).withColumn(COMMIT_TS, F.lit(commit_time).cast("timestamp"))
+        known_batches = sorted(b for b in found if b is not None) + ([None] if None in found else [])
+    pairs = [x for i, b in enumerate(known_batches) if b is not None for x in (F.lit(b), F.lit(i))]
+    version = F.create_map(*pairs)[F.col(batch_col)] if pairs else F.lit(None)
+    unlisted = F.raise_error(F.concat(F.lit("batch not in the version list: "), F.col(batch_col).cast("string")))
+    return (df.withColumn(VERSION, F.coalesce(version.cast("bigint"), unlisted.cast("bigint")))
             .withColumn(COMMIT_TS, F.lit(commit_time).cast("timestamp")))

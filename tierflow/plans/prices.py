@@ -51,9 +51,13 @@ def periods(current_rows: DataFrame) -> DataFrame:
 
 
 def key_history(feed: DataFrame, premise_code: int = 3178, item_code: int = 1) -> DataFrame:
-    """One premise and item across versions, in version order."""
+    """One premise and item across versions, in version order.
+
+    Date and price break ties inside a version, so a frequent pair is
+    range-partitioned over many sort tasks rather than one per version.
+    """
     return (feed.where((F.col("premise_code") == premise_code) & (F.col("item_code") == item_code))
-            .orderBy(V.VERSION))
+            .orderBy(V.VERSION, F.col("date").asc_nulls_first(), F.col("price").asc_nulls_first()))
 
 
 def audited_extract(extracts: DataFrame, month: str, run_time: dt.datetime) -> DataFrame:

@@ -233,7 +233,7 @@ def publish_gold_table(gold: DataFrame, path: str) -> None:
     Sorted files carry tight local-time statistics, so readers that filter
     on a time range skip most of them.
     """
-    gold.orderBy(F.col("localtime").asc_nulls_first()).write.mode("overwrite").parquet(path)
+    in_local_time_order(gold).write.mode("overwrite").parquet(path)
 
 
 def publish_gold(silver: DataFrame, metric_path: str, imperial_path: str) -> None:
@@ -251,7 +251,14 @@ def publish_gold(silver: DataFrame, metric_path: str, imperial_path: str) -> Non
 
 
 def in_local_time_order(gold: DataFrame) -> DataFrame:
-    return gold.orderBy(F.col("localtime").asc_nulls_first())
+    """Ascending local time, NULLs first.
+
+    The other columns break ties: a global sort range-partitions on its
+    keys, and without them every NULL (or popular) local time would land
+    in one task.
+    """
+    rest = [F.col(c).asc_nulls_first() for c in gold.columns if c != "localtime"]
+    return gold.orderBy(F.col("localtime").asc_nulls_first(), *rest)
 
 
 # ---------------------------------------------------------------- analytics
