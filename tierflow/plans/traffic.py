@@ -104,15 +104,23 @@ def silver_plain_merge(readings_with_position: DataFrame) -> DataFrame:
     ``(response_id, position)``, so each reading of the winning reply is
     kept once.  NULL-key readings match nothing and are inserted by every
     batch, copies included.
+
+    One pass: a window over the merge key finds each key's first batch.
+    NULL-key readings are partitioned by ``(response_id, position)`` as well,
+    so they spread over tasks instead of meeting in one NULL partition.
     """
     r = readings_with_position
-    keyed = r.where(keys_present(MERGE_KEY))
-    first_batch = F.min(F.struct(*BATCH_ORDER)).over(Window.partitionBy(*MERGE_KEY))
-    winners = (keyed.withColumn("_first", first_batch)
-               .where(F.struct(*BATCH_ORDER) == F.col("_first"))
-               .dropDuplicates([*MERGE_KEY, "response_id", POSITION]))
-    unkeyed = r.where(~keys_present(MERGE_KEY))
-    return winners.select(*READING_COLUMNS).unionByName(unkeyed.select(*READING_COLUMNS))
+    keyed = keys_present(MERGE_KEY)
+    salt = [F.when(keyed, F.lit(0)).otherwise(F.col("response_id")).alias("_salt_reply"),
+            F.when(keyed, F.lit(0)).otherwise(F.col(POSITION)).alias("_salt_position")]
+    salted = r.select("*", *salt)
+    by_key = Window.partitionBy(*MERGE_KEY, "_salt_reply", "_salt_position")
+    by_reading = Window.partitionBy(*MERGE_KEY, "_salt_reply", "_salt_position", "response_id", POSITION) \
+        .orderBy("fetched_at")
+    marked = (salted.withColumn("_first", F.min(F.struct(*BATCH_ORDER)).over(by_key))
+              .withColumn("_copy", F.row_number().over(by_reading)))
+    keep = ~keyed | ((F.struct(*BATCH_ORDER) == F.col("_first")) & (F.col("_copy") == 1))
+    return marked.where(keep).select(*READING_COLUMNS)
 
 
 def counts_per_reply(responses: DataFrame, inserted: DataFrame) -> DataFrame:
