@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tierflow.functions.temporal import (
     epoch_ms_to_timestamp, epoch_seconds_date, epoch_seconds_hour, epoch_seconds_minute)
 from tierflow.operators.flatten import is_well_formed, spread, with_parsed
-from tierflow.operators.merge import first_per_key, keys_present, last_per_key
+from tierflow.operators.merge import first_per_key, keys_present, upsert
 from tierflow.session import run_folder, run_namespace
 from tierflow.sinks import tables
 from tierflow.tables import read_table
@@ -89,11 +89,12 @@ def silver_first_arrival(readings: DataFrame) -> DataFrame:
                          MERGE_KEY, [*BATCH_ORDER, "UpdateTime"])
 
 
-def silver_latest(readings: DataFrame) -> DataFrame:
+def silver_latest(readings: DataFrame, silver: DataFrame | None = None) -> DataFrame:
     """Silver after upserting every batch in order: per key the latest batch's
-    reading, the largest ``UpdateTime`` within it."""
-    return last_per_key(readings.where(keys_present(MERGE_KEY)).select(*READING_COLUMNS),
-                        MERGE_KEY, [*BATCH_ORDER, "UpdateTime"])
+    reading, the largest ``UpdateTime`` within it; matched keys are updated,
+    new keys inserted, NULL-key readings dropped.  ``silver`` is the current
+    table (``None`` when it does not exist yet)."""
+    return upsert(silver, readings.select(*READING_COLUMNS), MERGE_KEY, [*BATCH_ORDER, "UpdateTime"])
 
 
 def silver_plain_merge(readings_with_position: DataFrame) -> DataFrame:
