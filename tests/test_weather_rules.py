@@ -154,3 +154,19 @@ def test_request_fanout_encodes_like_form_encoding(spark):
     q = "Kota Bharu ,  Kélantan~*'(x)"
     assert rows[0].q == q
     assert rows[0].params == "q=" + quote_plus(q, safe="*").replace("~", "%7E") + "&dt=2025-01-30"
+
+
+def test_record_lists_become_rows_with_nested_values_kept(spark):
+    from pyspark.sql import types as T
+
+    from tierflow.operators.flatten import explode_records, parse_json
+
+    # Made-up listing attributes: a record list under an envelope key.
+    record = T.StructType([T.StructField("id", T.LongType()),
+                           T.StructField("attrs", T.StructType([T.StructField("rooms", T.StringType())]))])
+    envelope = T.StructType([T.StructField("listings", T.ArrayType(record))])
+    bodies = spark.createDataFrame([(1, '{"listings":[{"id":7,"attrs":{"rooms":"3"}},{"id":8}]}'),
+                                    (2, '{"listings":[]}'), (3, None)], "reply bigint, body string")
+    parsed = bodies.select("reply", parse_json("body", envelope).alias("j"))
+    rows = explode_records(parsed, F.col("j.listings"), ["reply"]).collect()
+    assert [(r.reply, r.id, r.attrs.rooms if r.attrs else None) for r in rows] == [(1, 7, "3"), (1, 8, None)]

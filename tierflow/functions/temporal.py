@@ -1,6 +1,6 @@
 """Date and time column functions.
 
-Calendar values are computed from epoch arithmetic where the contract is a
+Calendar values are computed from epoch arithmetic where the rule is a
 fixed offset (UTC, UTC+8), so results do not depend on the session time
 zone.  Text parsing uses the ``try_`` family: text that does not fit gives
 NULL instead of failing the job under ANSI mode.

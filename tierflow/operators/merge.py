@@ -3,7 +3,9 @@
 A merge is an anti join of a batch against the keys already in the target
 followed by an append, so existing rows never change.  Ordering inside a
 key uses ``min``/``max`` over a struct whose leading fields are the order
-columns: it aggregates partially before the shuffle and needs no sort.
+columns: one shuffle on the key, with partial aggregation before it (Spark
+runs it as a sort-based aggregation, which spills instead of failing when a
+task holds many keys), and no window over whole key groups.
 
 Writers must be single: the anti join and the append are two steps, not
 one transaction.  Replaying a batch is safe when each batch is written to
@@ -63,8 +65,9 @@ def insert_unmatched(batch: DataFrame, target_keys: DataFrame | None, keys: Sequ
     are always inserted, and duplicates inside the batch are all inserted."""
     if target_keys is None:
         return batch
-    cond = [batch[k] == target_keys[k] for k in keys]
-    return batch.join(target_keys.select(*keys).distinct(), cond, "left_anti")
+    existing = target_keys.select(*[F.col(k).alias(f"_target_{k}") for k in keys]).distinct()
+    cond = [F.col(k) == F.col(f"_target_{k}") for k in keys]
+    return batch.join(existing, cond, "left_anti")
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,8 +1,11 @@
 """Column profiles computed in one pass over a table.
 
-Every profile is a single aggregation holding one expression per column,
-then unpivoted to one row per column.  Partial aggregation runs before the
-shuffle, so a wide or large table is read once.
+Counts (NULLs, completeness, describe) are one aggregation holding one
+expression per column, unpivoted to one row per column.  Distinct-value
+profiles first turn every value into a narrow ``(column, value)`` pair and
+aggregate those by column, which keeps generated code and per-row state
+small for wide tables.  Partial aggregation runs before every shuffle, and
+each profile reads the table once.
 """
 
 from __future__ import annotations
@@ -45,6 +48,20 @@ def _as_text(field: T.StructField) -> Column:
     return c.cast("string")
 
 
+def _pairs(df: DataFrame) -> DataFrame:
+    """Every value as a narrow ``(i, v)`` row: column position and text form."""
+    fields = df.schema.fields
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(fields)])
+    return df.select(F.inline(pairs))
+
+
+def _per_column(df: DataFrame, measure: DataFrame, name: str, empty) -> DataFrame:
+    """Attach column names to per-position results; columns without a row get ``empty``."""
+    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(df.schema.fields)],
+                                            "i int, column_name string")
+    return names.join(measure, "i", "left").select("column_name", F.coalesce(name, F.lit(empty)).alias(name))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct values per column; NULL and NaN each count as one value.
 
@@ -52,24 +69,21 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     in one aggregation (partial per task, then shuffled on the pair), instead
     of one distinct aggregate per column over full-width expanded rows.
     """
-    fields = df.schema.fields
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(fields)])
-    counts = (df.select(F.inline(pairs)).distinct()
-              .groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count")))
-    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
-    return (names.join(counts, "i", "left")
-            .select("column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))
+    counts = _pairs(df).distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return _per_column(df, counts, "distinct_count", 0).withColumn(
+        "distinct_count", F.col("distinct_count").cast("bigint"))
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.05) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column.
 
-    Each column keeps a fixed-size sketch, so the cost stays one scan with
-    small per-task state however wide or large the table is.
+    One fixed-size sketch per column, keyed by column position over the
+    narrow pairs, so the cost stays one scan with small per-task state
+    however wide or large the table is.
     """
-    names = df.columns
-    aggs = [F.approx_count_distinct(qcol(c), rsd).cast("double").alias(f"a{i}") for i, c in enumerate(names)]
-    return _unpivot(df.agg(*aggs), names, {"approx_distinct": [f"a{i}" for i in range(len(names))]})
+    estimates = (_pairs(df).groupBy("i")
+                 .agg(F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct")))
+    return _per_column(df, estimates, "approx_distinct", 0.0)
 
 
 def null_counts(df: DataFrame) -> DataFrame:
