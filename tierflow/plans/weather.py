@@ -415,12 +415,19 @@ def publish_gold_to_database(spark: SparkSession, silver: DataFrame, url: str, m
     """Replace the metric and imperial tables in a database; report rows per table.
 
     Database columns carry the readable gold names (``temperature (c).``).
+    Both tables are written from one pass over silver, kept on executor disk
+    between the two writes.
     """
-    metric, imperial = gold_metric_frame(silver), gold_imperial_frame(silver)
-    metric = metric.toDF(*gold_display_names(metric.columns))
-    imperial = imperial.toDF(*gold_display_names(imperial.columns))
-    return jdbc.publish_tables(spark, {"metric": (metric, metric_table), "imperial": (imperial, imperial_table)},
-                               url, properties)
+    base = gold_base(silver).persist(StorageLevel.DISK_ONLY)
+    try:
+        metric, imperial = base.select(*METRIC_COLUMNS), base.select(*IMPERIAL_COLUMNS)
+        frames = {"metric": (metric.toDF(*gold_display_names(metric.columns)), metric_table),
+                  "imperial": (imperial.toDF(*gold_display_names(imperial.columns)), imperial_table)}
+        for df, table in frames.values():
+            jdbc.replace_table(df, url, table, properties)
+    finally:
+        base.unpersist()
+    return jdbc.row_counts(spark, {kind: table for kind, (_, table) in frames.items()}, url, properties)
 
 
 def load_raw_to_database(spark: SparkSession, responses: DataFrame, landing_path: str, url: str, table: str,
