@@ -170,3 +170,12 @@ def test_record_lists_become_rows_with_nested_values_kept(spark):
     parsed = bodies.select("reply", parse_json("body", envelope).alias("j"))
     rows = explode_records(parsed, F.col("j.listings"), ["reply"]).collect()
     assert [(r.reply, r.id, r.attrs.rooms if r.attrs else None) for r in rows] == [(1, 7, "3"), (1, 8, None)]
+
+
+def test_keys_match_case_sensitively(spark):
+    # Made-up replies whose keys differ from the expected ones only in letter case.
+    rows = [(200, '{"Location":{"name":"A"},"current":{"temp_c":1}}'),
+            (200, '{"location":{"Name":"A","name":"B"},"current":{"TEMP_C":1,"temp_c":2}}')]
+    assert [r.reason for r in weather.rejected_frame(replies(spark, rows)).collect()] == ["error_document"]
+    (row,) = weather.bronze_frame(replies(spark, rows)).collect()
+    assert (row.location_name, row.current_temp_c) == ("B", 2.0)
