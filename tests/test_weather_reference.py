@@ -11,7 +11,7 @@ QUERIES = [
     "weather_gold_imperial", "weather_completeness", "weather_profile_null_counts", "weather_profile_distinct",
     "weather_daily_summary", "weather_hourly_profile", "weather_earliest_rows", "weather_latest_rows",
     "weather_observation_dedup", "weather_air_quality_daily", "weather_late_landings", "weather_location_coverage",
-    "weather_request_fanout",
+    "weather_request_fanout", "weather_rejection_summary",
 ]
 
 

@@ -371,6 +371,13 @@ def late_landings(responses: DataFrame, locations: DataFrame, threshold_s: int =
                     F.col("max_delay_s").cast("bigint").alias("max_delay_s")))
 
 
+def rejection_summary(responses: DataFrame) -> DataFrame:
+    """Per UTC landing date and reason: rejected landed rows and distinct replies among them."""
+    day = epoch_seconds_date(F.floor(F.unix_micros("landed_at") / 1_000_000))
+    return (rejected_frame(responses).groupBy(day.alias("landed_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("response_id").alias("n_replies")))
+
+
 def location_coverage(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per listed location: days with an accepted observation, first and last
     observation, and the longest gap between consecutive observations in hours.
@@ -558,6 +565,10 @@ def weather_late_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return late_landings(_responses(spark, sf_dir), read_table(spark, sf_dir, "weather_locations"))
 
 
+def weather_rejection_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rejection_summary(_responses(spark, sf_dir))
+
+
 def weather_location_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return location_coverage(_responses(spark, sf_dir), read_table(spark, sf_dir, "weather_locations"))
 
