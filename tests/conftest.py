@@ -26,6 +26,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return f"{DATA_ROOT}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return f"{DATA_ROOT}/sf0.01"

@@ -9,25 +9,19 @@ from tierflow.plans import traffic, weather
 from tierflow.streaming import refresh, windows
 
 
-def arrival_files(df, path, order):
-    """Write one file per row group in ``order`` with increasing modification times."""
+def arrival_files(df, path, order, n_files=None):
+    """Split rows into ``n_files`` files in ``order`` (default one per row) with increasing
+    modification times, so a file stream reads them in arrival order."""
+    n = n_files or df.count()
+    df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.parquet(path)
     jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    rows = df.orderBy(*order).collect()
-    for i, row in enumerate(rows):
-        df.sparkSession.createDataFrame([row], df.schema).coalesce(1).write.parquet(f"{path}/{i:04d}")
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(conf)
-    files = []
-    for sub in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()):
-        files += [st.getPath() for st in fs.listStatus(sub.getPath()) if st.getPath().getName().endswith(".parquet")]
-    flat = jvm.org.apache.hadoop.fs.Path(f"{path}/all")
-    fs.mkdirs(flat)
+    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")),
+                   key=lambda p: p.getName())
     for i, f in enumerate(files):
-        target = jvm.org.apache.hadoop.fs.Path(f"{path}/all/{i:04d}.parquet")
-        fs.rename(f, target)
-        fs.setTimes(target, 1_700_000_000_000 + 10_000 * i, 1_700_000_000_000 + 10_000 * i)
-    return f"{path}/all"
+        fs.setTimes(f, 1_700_000_000_000 + 10_000 * i, 1_700_000_000_000 + 10_000 * i)
+    return path
 
 
 def stop_after(query, batches, timeout_s=120):
@@ -56,16 +50,16 @@ def test_traffic_refresh_survives_a_restart(spark):
     assert sum(r.num_inserted_rows for r in counts.collect()) == len(expected)
 
 
-def test_weather_refresh_equals_batch_gold(spark, sf001):
+def test_weather_refresh_equals_batch_gold(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-")
-    replies = spark.read.parquet(f"{sf001}/weather_responses.parquet").where("response_id % 40 = 0")
-    landing = arrival_files(replies.coalesce(1).limit(40), f"{root}/landing", ["landed_at", "response_id"])
+    replies = spark.read.parquet(f"{sf0001}/weather_responses.parquet")
+    landing = arrival_files(replies, f"{root}/landing", ["landed_at", "response_id"], n_files=6)
     subset = spark.read.parquet(landing)
     args = (spark, landing, f"{root}/layers", f"{root}/ckpt", replies.schema)
-    first = refresh.start_weather_refresh(*args, max_files_per_trigger=5, available_now=False,
+    first = refresh.start_weather_refresh(*args, max_files_per_trigger=1, available_now=False,
                                           processing_time="100 milliseconds")
     stop_after(first, 2)
-    refresh.run_to_end(refresh.start_weather_refresh(*args, max_files_per_trigger=7))
+    refresh.run_to_end(refresh.start_weather_refresh(*args, max_files_per_trigger=2))
     got = sorted(map(tuple, refresh.read_layer(spark, f"{root}/layers", "gold_metric").collect()), key=repr)
     batch = weather.gold_metric_frame(weather.silver_frame(weather.bronze_frame(subset)))
     assert got == sorted(map(tuple, batch.collect()), key=repr)
