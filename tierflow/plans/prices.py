@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tierflow.functions.temporal import iso_date_to_utc_midnight
 from tierflow.operators import versioning as V
+from tierflow.operators.copies import sort_rows
 from tierflow.session import run_folder, run_namespace
 from tierflow.sinks import tables
 from tierflow.tables import read_table
@@ -53,11 +54,12 @@ def periods(current_rows: DataFrame) -> DataFrame:
 def key_history(feed: DataFrame, premise_code: int = 3178, item_code: int = 1) -> DataFrame:
     """One premise and item across versions, in version order.
 
-    Date and price break ties inside a version, so a frequent pair is
-    range-partitioned over many sort tasks rather than one per version.
+    Date and price break ties inside a version and exact copies are counted
+    and chunked before sorting, so a frequent pair is range-partitioned over
+    many sort tasks rather than one per version.
     """
-    return (feed.where((F.col("premise_code") == premise_code) & (F.col("item_code") == item_code))
-            .orderBy(V.VERSION, F.col("date").asc_nulls_first(), F.col("price").asc_nulls_first()))
+    rows = feed.where((F.col("premise_code") == premise_code) & (F.col("item_code") == item_code))
+    return sort_rows(rows, [F.col(V.VERSION), F.col("date").asc_nulls_first(), F.col("price").asc_nulls_first()])
 
 
 def audited_extract(extracts: DataFrame, month: str, run_time: dt.datetime) -> DataFrame:

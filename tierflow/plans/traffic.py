@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tierflow.functions.temporal import (
     epoch_ms_to_timestamp, epoch_seconds_date, epoch_seconds_hour, epoch_seconds_minute)
+from tierflow.operators.copies import COPIES, count_copies, spread_copies
 from tierflow.operators.flatten import is_well_formed, spread, with_parsed
 from tierflow.operators.merge import first_per_key, keys_present, upsert
 from tierflow.session import run_folder, run_namespace
@@ -106,22 +107,20 @@ def silver_plain_merge(readings_with_position: DataFrame) -> DataFrame:
     kept once.  NULL-key readings match nothing and are inserted by every
     batch, copies included.
 
-    One pass: a window over the merge key finds each key's first batch.
-    NULL-key readings are partitioned by ``(response_id, position)`` as well,
-    so they spread over tasks instead of meeting in one NULL partition.
+    Copies of a reading are first counted (partial aggregation), so however
+    often a reply was re-landed it is one row in the window over merge keys.
+    NULL-key readings are windowed by ``(response_id, position)`` instead of
+    meeting in one NULL partition, then re-expanded to all their copies.
     """
-    r = readings_with_position
+    counted = count_copies(readings_with_position.select(*READING_COLUMNS, POSITION))
     keyed = keys_present(MERGE_KEY)
     salt = [F.when(keyed, F.lit(0)).otherwise(F.col("response_id")).alias("_salt_reply"),
             F.when(keyed, F.lit(0)).otherwise(F.col(POSITION)).alias("_salt_position")]
-    salted = r.select("*", *salt)
     by_key = Window.partitionBy(*MERGE_KEY, "_salt_reply", "_salt_position")
-    by_reading = Window.partitionBy(*MERGE_KEY, "_salt_reply", "_salt_position", "response_id", POSITION) \
-        .orderBy("fetched_at")
-    marked = (salted.withColumn("_first", F.min(F.struct(*BATCH_ORDER)).over(by_key))
-              .withColumn("_copy", F.row_number().over(by_reading)))
-    keep = ~keyed | ((F.struct(*BATCH_ORDER) == F.col("_first")) & (F.col("_copy") == 1))
-    return marked.where(keep).select(*READING_COLUMNS)
+    marked = counted.select("*", *salt).withColumn("_first", F.min(F.struct(*BATCH_ORDER)).over(by_key))
+    kept = (marked.where(~keyed | (F.struct(*BATCH_ORDER) == F.col("_first")))
+            .withColumn(COPIES, F.when(keyed, F.lit(1)).otherwise(F.col(COPIES))))
+    return spread_copies(kept.select(*READING_COLUMNS, COPIES), READING_COLUMNS)
 
 
 def counts_per_reply(responses: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tierflow.functions.conditional import day_or_night
 from tierflow.functions.naming import display_name, gold_display_name, qcol, snake_name
 from tierflow.functions.temporal import epoch_seconds_date, parse_wall_clock
 from tierflow.operators import profiling
+from tierflow.operators.copies import sort_rows
 from tierflow.operators.flatten import is_well_formed, leaf_columns, leaf_paths, spread, with_parsed
 from tierflow.session import run_folder
 from tierflow.sinks import jdbc
@@ -255,10 +256,12 @@ def in_local_time_order(gold: DataFrame) -> DataFrame:
 
     The other columns break ties: a global sort range-partitions on its
     keys, and without them every NULL (or popular) local time would land
-    in one task.
+    in one task.  Exact copies are counted and chunked before the sort
+    (:func:`tierflow.operators.copies.sort_rows`), so even a row repeated
+    many times spreads over tasks.
     """
     rest = [F.col(c).asc_nulls_first() for c in gold.columns if c != "localtime"]
-    return gold.orderBy(F.col("localtime").asc_nulls_first(), *rest)
+    return sort_rows(gold, [F.col("localtime").asc_nulls_first(), *rest])
 
 
 # ---------------------------------------------------------------- analytics
