@@ -179,3 +179,11 @@ def test_keys_match_case_sensitively(spark):
     assert [r.reason for r in weather.rejected_frame(replies(spark, rows)).collect()] == ["error_document"]
     (row,) = weather.bronze_frame(replies(spark, rows)).collect()
     assert (row.location_name, row.current_temp_c) == ("B", 2.0)
+
+
+def test_published_gold_is_in_local_time_order(spark, sf001):
+    rows = weather.weather_gold_metric(spark, sf001).collect()
+    times = [r.localtime for r in rows]
+    n_null = sum(t is None for t in times)
+    assert all(t is None for t in times[:n_null])
+    assert times[n_null:] == sorted(times[n_null:])

@@ -56,6 +56,7 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
+    # The partition count comes from the planned scan; no rows pass through the RDD API.
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
