@@ -47,3 +47,11 @@ def test_inferred_read_for_exploration(spark):
     write_delimited(spark.createDataFrame([(1, 2.5, "x")], "a int, b double, c string"), path)
     inferred = read_delimited_inferred(spark, path)
     assert dict(inferred.dtypes) == {"a": "int", "b": "double", "c": "string"}
+
+
+def test_command_line_runner_writes_the_result(spark, sf001):
+    from tierflow.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/summary"
+    main(["sales.sales_make_summary", sf001, out])
+    assert rows(spark.read.parquet(out)) == rows(sales.sales_make_summary(spark, sf001))

@@ -163,7 +163,10 @@ def land_bronze(responses: DataFrame, bronze_path: str, quarantine_path: str, mo
     caller that writes one folder per batch passes ``mode="overwrite"`` so
     a replayed batch replaces its own rows.
     """
-    classified = classify_replies(responses).persist(StorageLevel.DISK_ONLY)
+    # Once classified, the raw body is not needed: keep only what the two writes read.
+    classified = (classify_replies(responses)
+                  .select("response_id", "location_id", "http_status", "landed_at", "outcome", "reply")
+                  .persist(StorageLevel.DISK_ONLY))
     try:
         (classified.where(F.col("outcome") == ACCEPTED)
          .select(*leaf_columns(F.col("reply"), _OBSERVATION_SCHEMA))
