@@ -13,7 +13,8 @@ from tierflow.tables import INPUT_TABLES, table_path
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC, so reference SQL that silently depended on the session zone fails here.
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for name in INPUT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(base_dir, name)}')")
     cur = con.execute(sql)

@@ -20,7 +20,7 @@ gaps AS (
   FROM times WHERE epoch IS NOT NULL
 ),
 per_location AS (
-  SELECT location_id, count(DISTINCT CAST(to_timestamp(epoch) AS DATE)) AS n_days,
+  SELECT location_id, count(DISTINCT CAST(to_timestamp(epoch) AT TIME ZONE 'UTC' AS DATE)) AS n_days,
          min(epoch) AS first_epoch, max(epoch) AS last_epoch, max(gap_s) AS max_gap_s
   FROM gaps GROUP BY location_id
 )
