@@ -74,12 +74,14 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         "distinct_count", F.col("distinct_count").cast("bigint"))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column.
 
     One fixed-size sketch per column, keyed by column position over the
     narrow pairs, so the cost stays one scan with small per-task state
-    however wide or large the table is.
+    however wide or large the table is.  The default relative standard
+    deviation of 2% (a few KB per column) keeps every column well inside a
+    15% error bound; three standard deviations are 6%.
     """
     estimates = (_pairs(df).groupBy("i")
                  .agg(F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct")))
