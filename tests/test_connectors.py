@@ -62,3 +62,11 @@ def test_fetch_retries_and_lands_errors(spark):
     landed = http.land_responses(http.fetch_json(requests, FlakyService(), backoff_s=0.0),
                                  tempfile.mkdtemp(prefix="landed-") + "/replies")
     assert landed.count() == 2
+
+
+def test_fetch_concurrency_sets_the_task_count(spark):
+    requests = spark.createDataFrame([(i, f"https://service.invalid/{i}") for i in range(20)],
+                                     "request_id bigint, url string")
+    fetched = http.fetch_json(requests, FlakyService(), backoff_s=0.0, concurrency=3)
+    assert fetched.rdd.getNumPartitions() == 3
+    assert sorted(r.request_id for r in fetched.collect()) == list(range(20))

@@ -55,11 +55,14 @@ def _fetch_one(url: str, transport: Transport, timeout_s: float, max_attempts: i
 
 
 def fetch_json(requests: DataFrame, transport: Transport = urllib_transport, timeout_s: float = 10.0,
-               max_attempts: int = 3, backoff_s: float = 1.0) -> DataFrame:
+               max_attempts: int = 3, backoff_s: float = 1.0, concurrency: int | None = None) -> DataFrame:
     """One row per request (``request_id``, ``url``): status, body, error and attempts.
 
     Statuses 429 and 5xx and transport errors are retried up to
-    ``max_attempts`` times with exponential back-off.
+    ``max_attempts`` times with exponential back-off.  With ``concurrency``
+    the requests are dealt over that many tasks, so at most that many
+    requests are in flight at once; otherwise the request table's own
+    partitions set it.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +77,10 @@ def fetch_json(requests: DataFrame, transport: Transport = urllib_transport, tim
                 "attempts": pd.array([r[3] for r in results], dtype="Int32"),
             })
 
-    return requests.select("request_id", "url").mapInPandas(fetch, RESPONSE_SCHEMA)
+    todo = requests.select("request_id", "url")
+    if concurrency:
+        todo = todo.repartition(concurrency)
+    return todo.mapInPandas(fetch, RESPONSE_SCHEMA)
 
 
 # Executors receive the fetch code by value, so they need not have this
