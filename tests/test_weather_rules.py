@@ -187,3 +187,21 @@ def test_published_gold_is_in_local_time_order(spark, sf001):
     n_null = sum(t is None for t in times)
     assert all(t is None for t in times[:n_null])
     assert times[n_null:] == sorted(times[n_null:])
+
+
+def test_published_gold_reads_back_in_order_across_many_files(spark, sf001):
+    import os
+    import tempfile
+
+    gold = weather.gold_metric_frame(weather.silver_frame(weather.bronze_frame(
+        spark.read.parquet(f"{sf001}/weather_responses.parquet"))))
+    path = tempfile.mkdtemp(prefix="gold-") + "/metric"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        weather.publish_gold_table(gold, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) >= 4
+    back = [tuple(r) for r in weather.read_published_gold(spark, path).collect()]
+    expected = [tuple(r) for r in weather.in_local_time_order(gold).collect()]
+    assert back == expected

@@ -240,6 +240,20 @@ def publish_gold_table(gold: DataFrame, path: str) -> None:
     in_local_time_order(gold).write.mode("overwrite").parquet(path)
 
 
+def read_published_gold(spark: SparkSession, path: str) -> DataFrame:
+    """A gold dataset written by :func:`publish_gold_table`, in its published order.
+
+    Publishing range-partitions and sorts, and each task writes its range to
+    one part file numbered by the task, so the order is (part number, row
+    position in the file).  Sorting by those two unique, narrow keys restores
+    it with one balanced shuffle instead of sorting the values again.
+    """
+    df = spark.read.parquet(path)
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long")
+    return (df.select("*", part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
+            .orderBy("_part", "_row").select(*df.columns))
+
+
 def publish_gold(silver: DataFrame, metric_path: str, imperial_path: str) -> None:
     """Overwrite both gold datasets from one pass over silver.
 
@@ -509,14 +523,14 @@ def weather_gold_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the metric gold table; return it in local-time order."""
     path = run_folder(spark, "weather") + "/gold_metric"
     publish_gold_table(gold_metric_frame(silver_frame(_bronze(spark, sf_dir))), path)
-    return in_local_time_order(spark.read.parquet(path))
+    return read_published_gold(spark, path)
 
 
 def weather_gold_imperial(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the imperial gold table; return it in local-time order."""
     path = run_folder(spark, "weather") + "/gold_imperial"
     publish_gold_table(gold_imperial_frame(silver_frame(_bronze(spark, sf_dir))), path)
-    return in_local_time_order(spark.read.parquet(path))
+    return read_published_gold(spark, path)
 
 
 def weather_column_names(spark: SparkSession, sf_dir: str) -> DataFrame:
