@@ -43,7 +43,7 @@ def test_traffic_refresh_survives_a_restart(spark):
                                           processing_time="100 milliseconds")
     stop_after(first, 3)
     refresh.run_to_end(refresh.start_traffic_refresh(*args, max_files_per_trigger=2))
-    got = sorted(map(tuple, refresh.read_layer(spark, f"{root}/layers", "silver").collect()), key=repr)
+    got = sorted(map(tuple, refresh.read_traffic_silver(spark, f"{root}/layers").collect()), key=repr)
     expected = sorted(map(tuple, traffic.silver_first_arrival(traffic.bronze_readings(responses)).collect()), key=repr)
     assert got == expected
     counts = refresh.read_layer(spark, f"{root}/layers", "merge_counts")

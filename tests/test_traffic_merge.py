@@ -147,3 +147,17 @@ def test_batch_merge_replay_is_idempotent(spark):
     assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, ["k"], ["v"]) == 1
     rows = sorted((r.k, r.v) for r in spark.read.parquet(f"{folder}/t").collect())
     assert rows == [(1, 10), (2, 20), (3, 30)]
+
+
+def test_batch_merge_prunes_target_by_partition(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="merge-")
+    first = spark.createDataFrame([("2025-01-01", 1, 10), ("2025-01-02", 1, 11)], "d string, k int, v int")
+    second = spark.createDataFrame([("2025-01-02", 1, 99), ("2025-01-03", 1, 12)], "d string, k int, v int")
+    args = dict(keys=["d", "k"], order=["v"], prune_on="d", partition_by=["d"])
+    assert merge.merge_batch_into(spark, first, f"{folder}/t", 0, **args) == 2
+    assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, **args) == 1
+    assert [f for f in os.listdir(f"{folder}/t/_batch=1") if f.startswith("d=")] == ["d=2025-01-03"]
+    rows = sorted((str(r.d), r.k, r.v) for r in spark.read.parquet(f"{folder}/t").collect())
+    assert rows == [("2025-01-01", 1, 10), ("2025-01-02", 1, 11), ("2025-01-03", 1, 12)]

@@ -99,7 +99,7 @@ PRUNE_VALUES_LIMIT = 1000
 
 def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, batch_id: int,
                      keys: Sequence[str], order: Sequence[str], batch_col: str = "_batch",
-                     prune_on: str | None = None) -> int:
+                     prune_on: str | None = None, partition_by: Sequence[str] = ()) -> int:
     """Insert a batch's new keys into a target folder; return rows inserted.
 
     Each batch lands in its own ``<batch_col>=<id>`` partition, overwritten
@@ -107,9 +107,10 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, ba
     batch recomputes the same rows instead of inserting nothing or twice.
 
     ``prune_on`` names a key column (such as a date) whose values in a batch
-    are few: the target is then read only for those values, which Parquet
-    statistics turn into skipped files, so the cost of a batch does not grow
-    with the whole target.  A batch with more distinct values than
+    are few: the target is then read only for those values, so the cost of a
+    batch does not grow with the whole target.  Writing with ``partition_by``
+    set to that column makes the read skip whole folders; otherwise Parquet
+    statistics skip files.  A batch with more distinct values than
     :data:`PRUNE_VALUES_LIMIT` reads the whole target, which is equally exact.
     """
     existing = read_or_none(spark, target_path)
@@ -125,5 +126,5 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, ba
     inserted = insert_new(batch, target_keys, keys, order)
     counts = Observation(f"merge_{batch_id}")
     (inserted.observe(counts, F.count(F.lit(1)).alias("num_inserted_rows")).drop(batch_col)
-     .write.mode("overwrite").parquet(f"{target_path}/{batch_col}={batch_id}"))
+     .write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target_path}/{batch_col}={batch_id}"))
     return int(counts.get["num_inserted_rows"])
