@@ -48,6 +48,9 @@ def test_traffic_refresh_survives_a_restart(spark):
     assert got == expected
     counts = refresh.read_layer(spark, f"{root}/layers", "merge_counts")
     assert sum(r.num_inserted_rows for r in counts.collect()) == len(expected)
+    compacted = refresh.compact_layer(spark, f"{root}/layers", "silver", f"{root}/silver_compacted", ["date"])
+    assert sorted(map(tuple, compacted.select(*traffic.READING_COLUMNS).collect()), key=repr) == expected
+    assert refresh.read_traffic_silver(spark, f"{root}/layers").count() == len(expected)
 
 
 def test_weather_refresh_equals_batch_gold(spark, sf0001):

@@ -49,6 +49,27 @@ def read_layer(spark: SparkSession, root: str, layer: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def compact_layer(spark: SparkSession, root: str, layer: str, target: str,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Write all batches of a layer as one consolidated dataset at a new ``target``.
+
+    Frequent triggers leave many small per-batch files; the copy is
+    rebalanced into well-sized files (on ``partition_by`` when given, which
+    also partitions the copy).  Nothing is overwritten or deleted: the write
+    fails if ``target`` exists, and the batch folders stay for the running
+    stream.  Returns the consolidated dataset.
+    """
+    rows = read_layer(spark, root, layer)
+    if rows is None:
+        raise ValueError(f"layer {layer!r} has no batches under {root}")
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows.hint("rebalance")
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_traffic_silver(spark: SparkSession, root: str) -> DataFrame | None:
     """Silver written by the traffic refresh, columns in reading order."""
     return read_layer(spark, root, "silver", traffic.READING_COLUMNS)
