@@ -57,3 +57,11 @@ def test_leaf_read_prunes_partitions(spark, sf001):
 def test_profiles_are_one_scan(spark, sf001):
     plan = executed(weather.weather_profile_null_counts(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_key_merges_aggregate_before_the_shuffle(spark, sf001):
+    plan = executed(traffic.silver_first_arrival(traffic.bronze_readings(
+        spark.read.parquet(f"{sf001}/traffic_responses.parquet"))))
+    assert "partial_min(" in plan and "Window" not in plan
+    plan = executed(weather.weather_observation_dedup(spark, sf001))
+    assert "partial_min(" in plan and "partial_count(" in plan
