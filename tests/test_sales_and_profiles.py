@@ -11,6 +11,7 @@ SALES = ("year int, make string, model string, trim string, body string, transmi
          "sellingprice int, saledate string")
 
 
+# Made-up auction sales.
 def sale(make, price, odometer=100, color="white", saledate="Tue Dec 16 2014 12:30:00 GMT-0800 (PST)"):
     return (2020, make, "M", None, "Sedan", "automatic", "vin", "ca", 30, odometer, color, "—", "s", 1, price,
             saledate)

@@ -26,7 +26,7 @@ def poll(rid: int, minutes_after: int, records: list[dict], feed: str = "F1", st
 
 
 def sample(spark):
-    """Overlapping polls: repeats, a revised value, a re-landed copy, a late reading,
+    """Made-up overlapping polls for the tests: repeats, a revised value, a re-landed copy, a late reading,
     a record without UpdateTime, an error reply and duplicate readings in one poll."""
     rows = [
         poll(1, 0, [reading(0), reading(5), reading(10, ms=999)]),

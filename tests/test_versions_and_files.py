@@ -20,6 +20,7 @@ def folder() -> str:
 
 
 def extracts(spark):
+    # Made-up monthly price extracts.
     rows = [("2025-01", "2025-01-08", 3178, 1, 41.01), ("2025-01", "2025-01-08", 3178, 1, 41.01),
             ("2025-01", "2025-01-09", 7, 2, None), ("2025-02", None, 3178, 1, 42.4),
             ("2025-03", "2025-03-31", 3178, 1, 43.0), ("2025-03", "2025-03-01", 8, 3, 1.0)]
