@@ -205,3 +205,16 @@ def test_published_gold_reads_back_in_order_across_many_files(spark, sf001):
     back = [tuple(r) for r in weather.read_published_gold(spark, path).collect()]
     expected = [tuple(r) for r in weather.in_local_time_order(gold).collect()]
     assert back == expected
+
+
+def test_whole_layered_job_matches_the_lazy_layers(spark, sf0001):
+    import tempfile
+
+    responses = spark.read.parquet(f"{sf0001}/weather_responses.parquet")
+    paths = weather.refresh_weather_layers(spark, responses, tempfile.mkdtemp(prefix="layers-"))
+    silver = weather.silver_frame(weather.bronze_frame(responses))
+    assert spark.read.parquet(paths["bronze"]).count() == weather.bronze_frame(responses).count()
+    assert sorted(map(tuple, spark.read.parquet(paths["gold_metric"]).collect()), key=repr) == \
+        sorted(map(tuple, weather.gold_metric_frame(silver).collect()), key=repr)
+    assert spark.read.parquet(paths["gold_imperial"]).count() == silver.count()
+    assert spark.read.parquet(paths["bronze_rejected"]).count() == weather.rejected_frame(responses).count()

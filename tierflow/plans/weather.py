@@ -268,6 +268,23 @@ def publish_gold(silver: DataFrame, metric_path: str, imperial_path: str) -> Non
         base.unpersist()
 
 
+def refresh_weather_layers(spark: SparkSession, responses: DataFrame, root: str) -> dict[str, str]:
+    """Run the whole layered weather job once over landed replies.
+
+    Appends bronze (and the quarantine) under ``root``, then rebuilds silver
+    from all of bronze and both gold tables from silver.  Each layer reads
+    the previous layer as written, so a failed step can be rerun from there
+    and no plan carries the lineage of the whole chain.  Returns the folder
+    of each layer.
+    """
+    paths = {layer: f"{root}/{layer}" for layer in
+             ("bronze", "bronze_rejected", "silver", "gold_metric", "gold_imperial")}
+    land_bronze(responses, paths["bronze"], paths["bronze_rejected"])
+    publish_silver(spark.read.parquet(paths["bronze"]), paths["silver"])
+    publish_gold(spark.read.parquet(paths["silver"]), paths["gold_metric"], paths["gold_imperial"])
+    return paths
+
+
 def in_local_time_order(gold: DataFrame) -> DataFrame:
     """Ascending local time, NULLs first.
 
