@@ -84,3 +84,21 @@ def test_hourly_windows_drop_repeats_and_late_readings(spark):
     assert all(r.window_start >= dt.datetime(2025, 1, 27) for r in rows)
     first = min(rows, key=lambda r: r.window_start)
     assert first.n_readings == 3  # minutes 0, 5 and 10 of the first hour, each once despite repeats
+
+
+def test_scheduled_traffic_runs_equal_the_one_pass_silver(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="runs-")
+    responses = traffic_sample(spark)
+    cut = sorted(r.fetched_at for r in responses.select("fetched_at").collect())[3]
+    early, late = responses.where(F.col("fetched_at") <= cut), responses.where(F.col("fetched_at") > cut)
+    refresh.merge_traffic_run(spark, early, root, 0)
+    refresh.merge_traffic_run(spark, late, root, 1)
+    counts = refresh.merge_traffic_run(spark, late, root, 1)
+    expected = traffic.silver_first_arrival(traffic.bronze_readings(responses))
+    got = refresh.read_traffic_silver(spark, root)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert counts.count() == late.select("response_id").distinct().count()
+    gold = spark.read.parquet(f"{root}/gold_hourly")
+    assert sorted(map(tuple, gold.collect())) == sorted(map(tuple, traffic.gold_hourly(expected).collect()))

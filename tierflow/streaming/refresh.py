@@ -94,6 +94,21 @@ def traffic_batch(root: str):
     return run
 
 
+def merge_traffic_run(spark: SparkSession, replies: DataFrame, root: str, run_id: int) -> DataFrame:
+    """One scheduled run of the traffic job without a stream.
+
+    Lands the run's replies, inserts their new minute keys into silver,
+    records the run's merge counts and replaces the hourly gold table at
+    ``<root>/gold_hourly`` from all of silver.  ``run_id`` must grow from run
+    to run (replies are merged in that order); rerunning an id replaces that
+    run's rows, so a failed run can simply be repeated.  Returns the run's
+    merge counts.
+    """
+    traffic_batch(root)(replies, run_id)
+    traffic.gold_hourly(read_traffic_silver(spark, root)).write.mode("overwrite").parquet(f"{root}/gold_hourly")
+    return spark.read.parquet(_batch_folder(root, "merge_counts", run_id))
+
+
 def start_traffic_refresh(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                           schema: T.StructType, max_files_per_trigger: int | None = None,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
