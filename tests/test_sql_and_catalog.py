@@ -55,3 +55,15 @@ def test_command_line_runner_writes_the_result(spark, sf001):
     out = tempfile.mkdtemp(prefix="cli-") + "/summary"
     main(["sales.sales_make_summary", sf001, out])
     assert rows(spark.read.parquet(out)) == rows(sales.sales_make_summary(spark, sf001))
+
+
+def test_delimited_view_over_a_path_with_a_quote(spark):
+    from pyspark.sql import types as T
+
+    from tierflow.sources.files import register_delimited_view
+
+    path = tempfile.mkdtemp(prefix="it's-") + "/t"
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    write_delimited(spark.createDataFrame([("x", ""), ("y", None)], schema), path)
+    register_delimited_view(spark, "quoted_path_view", path, schema)
+    assert sorted(map(tuple, spark.sql("SELECT a, b FROM quoted_path_view").collect())) == [("x", ""), ("y", None)]

@@ -16,7 +16,8 @@ def _quoted(name: str) -> str:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace (schema) if it does not exist yet."""
-    where = f" LOCATION '{location}'" if location else ""
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'") if location else None
+    where = f" LOCATION '{quoted}'" if quoted else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}{where}")
 
 

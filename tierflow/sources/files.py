@@ -55,9 +55,10 @@ def register_delimited_view(spark: SparkSession, view: str, path: str, schema: T
     """Expose a delimited file to SQL as a temporary view named ``view``."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     sep_sql = sep.replace("\\", "\\\\").replace("'", "\\'").replace("\t", "\\t")
+    path_sql = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW `{view}` ({columns}) USING csv "
-        f"OPTIONS (path '{path}', header 'true', sep '{sep_sql}', quote '\"', escape '\"', "
+        f"OPTIONS (path '{path_sql}', header 'true', sep '{sep_sql}', quote '\"', escape '\"', "
         f"nullValue '\\\\N', emptyValue '', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     )
