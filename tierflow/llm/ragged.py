@@ -50,12 +50,12 @@ class PieceCache:
     after another, and the number of values of each.
     """
 
-    def __init__(self, encode_pieces: Callable[[list], tuple[np.ndarray, np.ndarray]]):
-        self.encode_pieces = encode_pieces
+    def __init__(self, encode_pieces: Callable[[list], tuple[np.ndarray, np.ndarray]], dtype: type = np.int32):
+        self.encode_pieces, self.dtype = encode_pieces, dtype
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.values, self.lengths = Numbered(), np.empty(0, np.int32), np.empty(0, np.int64)
+        self.known, self.values, self.lengths = Numbered(), np.empty(0, self.dtype), np.empty(0, np.int64)
 
     def encode(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The values of the texts, one text after another, and the number of values of each."""
@@ -66,7 +66,7 @@ class PieceCache:
         fresh = self.known.keys_seen[len(self.lengths):]
         if fresh:
             values, lengths = self.encode_pieces(fresh)
-            self.values = np.concatenate([self.values, values.astype(np.int32)])
+            self.values = np.concatenate([self.values, values.astype(self.dtype)])
             self.lengths = np.concatenate([self.lengths, lengths])
         return gather(self.values, self.lengths, numbers, counts)
 
