@@ -19,6 +19,8 @@ from tierflow.llm.storage import materialize, read_texts
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document's draw has two digits of this many bits; a source's sampling threshold is found digit by digit.
 DIGIT_BITS = 12
+#: How the sources of the documents table are mixed: weights in turn, and the wanted share of all words.
+SOURCE_WEIGHTS, TOTAL_SHARE = (5.0, 2.0, 1.0), 1.5
 
 
 def count_words(text: Column) -> Column:
@@ -143,7 +145,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float, max
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times all words takes of each document, with sources weighted 5, 2, 1 in turn."""
     sized = size_documents(read_texts(spark, folder, "documents"), "doc_id", "text", "source")
-    plan = plan_mix(sized, (5.0, 2.0, 1.0), 1.5).withColumnRenamed("source", "of")
+    plan = plan_mix(sized, SOURCE_WEIGHTS, TOTAL_SHARE).withColumnRenamed("source", "of")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                     (F.col("size") * repeats(F.col("draw"))).alias("taken")))

@@ -132,7 +132,7 @@ def rate(around: Element, text: str, linked: int) -> float:
         return INSIDE
     words = text.count(" ") + 1
     size = min(PLAIN_LIMIT, PER_WORD * words)
-    return -PLAIN_LIMIT if linked > LINK_SHARE_LIMIT * len(text) else size - 1.0
+    return -PLAIN_LIMIT if linked > LINK_SHARE_LIMIT * len(text) else size - 0.5
 
 
 def content_side(ratings: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

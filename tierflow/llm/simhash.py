@@ -118,7 +118,7 @@ def near_members(values: np.ndarray, sizes: np.ndarray, masks: np.ndarray, max_b
     room = np.repeat((starts + sizes)[small], sizes[small]) - left
     for step in range(1, int(sizes[small].max(initial=0))):
         a = left[room > step]
-        near = np.bitwise_count(values[a] ^ values[a + step]) <= max_bits
+        near = np.bitwise_count((values[a] ^ values[a + step]).view(np.uint64)) <= max_bits
         found.append(np.stack([values[a][near], values[a + step][near]]))
     for i in np.flatnonzero(~small):
         members = np.sort(values[starts[i] : starts[i] + sizes[i]])
