@@ -17,6 +17,7 @@ comparison per member instead of one per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,12 @@ WORD_BITS = 36
 CLASSES = 256
 #: Members of an index entry that are compared in one task; words that may have more are dealt over several.
 CHUNK = 50_000
-#: Index entries up to this size are compared pair by pair.
-PAIRWISE = 32
-#: Candidates proposed at once for a set, earliest first.
-PROPOSED = 4
+#: Index entries up to this size are compared together, pair by pair.
+PAIRWISE = 256
+#: Pairs of a larger entry that are looked at in one step.
+STEP_PAIRS = 1_000_000
+#: Candidates proposed for a set, earliest first: a few, more if none of them holds, and then all.
+PROPOSED = (4, 64, 1 << 62)
 
 
 def word_hashes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,47 +137,48 @@ class Members:
 
     def __init__(self, members: pa.StructArray, similarity: float):
         column = lambda name: members.field(name).to_numpy(zero_copy_only=False)
-        self.set, self.chunk, self.similarity = column("set"), column("chunk"), similarity
+        self.set, self.chunk, self.open, self.similarity = column("set"), column("chunk"), column("open").astype(bool), similarity
         self.size, self.place = column("size").astype(np.int64), column("place").astype(np.int64)
         self.sketch = np.stack([column("sketch_a"), column("sketch_b")], axis=1).view(np.uint64)
 
     def may_match(self, a: np.ndarray, b: np.ndarray, across: np.ndarray) -> np.ndarray:
-        """False only for pairs that cannot be similar, or that another task compares."""
+        """False only for pairs that cannot be similar, that another task compares, or whose later member is decided."""
         sizes = self.size[a] + self.size[b]
         overlap = needed_overlap(self.size[a], self.size[b], self.similarity)
         room = np.minimum(self.size[a] - self.place[a], self.size[b] - self.place[b])
         differ = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=1)
-        return (room >= overlap) & (differ <= sizes - 2 * overlap) & (~across | (self.chunk[a] != self.chunk[b]))
+        return (room >= overlap) & (differ <= sizes - 2 * overlap) & (~across | (self.chunk[a] != self.chunk[b])) & self.open[b]
 
     def propose(self, sizes: np.ndarray, across: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of a later and an earlier member that may be similar, and whether the later one may have more.
+        """Pairs of a later and an earlier member that may be similar, and whether the later one has more.
 
-        Entries of up to ``PAIRWISE`` members yield all such pairs, larger
-        ones the ``most`` earliest for each member.
+        Each member gets its ``most`` earliest candidates of its entry.
         """
         starts, small = starts_of(sizes), sizes <= PAIRWISE
-        later, earlier, more = [], [], []
+        later, earlier = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         rows = positions(starts[small], sizes[small])
         room, apart = np.repeat((starts + sizes)[small], sizes[small]) - rows, np.repeat(across[small], sizes[small])
         for step in range(1, int(sizes[small].max(initial=0))):
-            a, cross = rows[room > step], apart[room > step]
-            hit = self.may_match(a, a + step, cross)
-            earlier.append(a[hit])
-            later.append(a[hit] + step)
-            more.append(np.zeros(hit.sum(), bool))
-        for i in np.flatnonzero(~small):
-            found, waiting = np.zeros(sizes[i], np.int64), np.arange(starts[i] + 1, starts[i] + sizes[i])
-            for t in range(starts[i], starts[i] + sizes[i] - 1):
-                waiting = waiting[(waiting > t) & (found[waiting - starts[i]] < most)]
-                if not len(waiting):
-                    break
-                hits = waiting[self.may_match(np.full(len(waiting), t), waiting, across[i])]
-                found[hits - starts[i]] += 1
-                later.append(hits)
-                earlier.append(np.full(len(hits), t))
-                more.append(found[hits - starts[i]] == most)
-        join = lambda parts, kind: np.concatenate([*parts, np.empty(0, kind)])
-        return join(later, np.int64), join(earlier, np.int64), join(more, bool)
+            rows, apart, room = rows[room > step], apart[room > step], room[room > step]
+            hit = self.may_match(rows, rows + step, apart)
+            earlier.append(rows[hit])
+            later.append(rows[hit] + step)
+        for start, end, apart in zip(starts[~small], (starts + sizes)[~small], across[~small]):
+            found, waiting, t = np.zeros(end - start, np.int64), np.arange(start, end)[self.open[start:end]], start
+            while len(waiting := waiting[(waiting > t) & (found[waiting - start] <= most)]):
+                heads = np.arange(t, min(end, t + max(1, STEP_PAIRS // len(waiting))))
+                a, b = np.repeat(heads, len(waiting)), np.tile(waiting, len(heads))
+                hit = (a < b) & self.may_match(a, b, apart)
+                earlier.append(a[hit])
+                later.append(b[hit])
+                found += np.bincount(b[hit] - start, minlength=end - start)
+                t = heads[-1] + 1
+        later, earlier = np.concatenate(later), np.concatenate(earlier)
+        order = np.lexsort((earlier, later))
+        later, earlier = later[order], earlier[order]
+        _, first, count = np.unique(later, return_index=True, return_counts=True)
+        early = np.arange(len(later)) - np.repeat(first, count) < most
+        return later[early], earlier[early], np.repeat(count > most, count)[early]
 
 
 def propose_pairs(sets: DataFrame, similarity: float, most: int) -> DataFrame:
@@ -186,7 +190,7 @@ def propose_pairs(sets: DataFrame, similarity: float, most: int) -> DataFrame:
     tiles = F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     entries = (sets.where(F.col("size") >= 1 / (1 / similarity - 1) - 1e-9)
                .select("*", F.posexplode("prefix").alias("place", "word")).where(word_class > 0)
-               .select("word", F.inline(tiles), F.struct("id", "doc", "line", "set", own.alias("chunk"), "size", "place", "sketch_a", "sketch_b").alias("member"))
+               .select("word", F.inline(tiles), F.struct("id", "doc", "line", "set", own.alias("chunk"), "open", "size", "place", "sketch_a", "sketch_b").alias("member"))
                .groupBy("word", "low", "high").agg(F.sort_array(F.collect_list("member")).alias("members"))
                .where(F.size("members") > 1).select((F.col("low") != F.col("high")).alias("across"), "members"))
 
@@ -235,15 +239,17 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, similar
 
 def similar_to_earlier(sets: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The sets (``set``) that are similar to a set that appears earlier."""
-    checked = materialize(verify_pairs(materialize(propose_pairs(sets, similarity, PROPOSED), "line-pairs"), texts, rarity, similarity), "line-checks")
-    each = checked.groupBy(F.col("later").alias("set")).agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
-    similar = each.where("similar").select("set")
-    undecided = each.where("not similar and more").select(F.col("set").alias("later"))
-    if undecided.isEmpty():
-        return similar
-    # None of the first proposals held, so these sets are compared with every other candidate.
-    rest = materialize(propose_pairs(sets, similarity, np.iinfo(np.int64).max).join(undecided, "later", "left_semi"), "line-pairs")
-    return similar.unionAll(verify_pairs(rest, texts, rarity, similarity).where("similar").select(F.col("later").alias("set"))).distinct()
+    found, waiting = [], sets.withColumn("open", F.lit(True))
+    for most in PROPOSED:
+        pairs = materialize(propose_pairs(waiting, similarity, most), "line-pairs")
+        checked = materialize(verify_pairs(pairs, texts, rarity, similarity), "line-checks")
+        each = checked.groupBy(F.col("later").alias("set")).agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
+        found.append(each.where("similar").select("set"))
+        undecided = each.where("not similar and more").select("set", F.lit(True).alias("open"))
+        if undecided.isEmpty():
+            break
+        waiting = sets.join(undecided, "set", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    return reduce(DataFrame.unionAll, found)
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float = 0.8) -> DataFrame:
