@@ -133,7 +133,8 @@ def test_run_log_changes_date_at_sixteen_utc(spark):
 
 
 def test_versions_come_from_a_literal_map_without_a_join(spark):
-    tagged = V.number_batches(prices.conformed_batches(extracts(spark)), prices.BATCH_COLUMN, COMMIT)
+    tagged = V.number_batches(prices.conformed_batches(extracts(spark)), prices.BATCH_COLUMN, COMMIT,
+                              ["2025-01", "2025-02", "2025-03"])
     assert "Join" not in tagged._jdf.queryExecution().optimizedPlan().toString()
     assert {(r.extract_month, r._commit_version) for r in tagged.collect()} == {
         ("2025-01", 0), ("2025-02", 1), ("2025-03", 2)}

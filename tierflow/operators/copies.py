@@ -44,9 +44,8 @@ def expand(chunked: DataFrame, columns: Sequence[str], count_col: str = CHUNK_CO
 
 
 def _dealt(counted: DataFrame, chunk: int) -> DataFrame:
-    """Chunked counts dealt round-robin over all cores (a shuffle of chunk rows only)."""
-    cores = counted.sparkSession.sparkContext.defaultParallelism
-    return split_counts(counted, chunk).repartition(cores)
+    """Chunked counts dealt evenly over as many tasks as adaptive execution finds right for their size."""
+    return split_counts(counted, chunk).hint("rebalance")
 
 
 def sort_rows(df: DataFrame, order: Sequence[Column], chunk: int = DEFAULT_CHUNK) -> DataFrame:

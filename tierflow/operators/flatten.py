@@ -22,15 +22,27 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into ``schema`` plus a ``_corrupt_record`` field.
 
     Keys match case-sensitively; missing keys and JSON nulls give NULL.
-    ``_corrupt_record`` holds the text when it did not parse cleanly, either
-    because it is not well-formed or because a value has another type.
+    ``_corrupt_record`` holds the wrapped text when it did not parse cleanly,
+    either because it is not well-formed or because a value has another type.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(
-        t,
-        with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+    return unwrapped(parse_wrapped(text, schema), schema)
+
+
+def wrapped(text: Column | str) -> Column:
+    """The text as the value of a one-field object, so that anything after its end breaks the object."""
+    return F.concat(F.lit('{"v":'), F.col(text) if isinstance(text, str) else text, F.lit("}"))
+
+
+def parse_wrapped(text: Column | str, schema: T.StructType) -> Column:
+    outer = with_corrupt_field(T.StructType([T.StructField("v", schema)]))
+    return F.from_json(wrapped(text), outer, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def unwrapped(parsed: Column, schema: T.StructType) -> Column:
+    fields = [parsed["v"][f.name].alias(f.name) for f in schema.fields]
+    return F.when(parsed.isNotNull(), F.struct(*fields, parsed[CORRUPT].alias(CORRUPT)))
 
 
 def with_parsed(df: DataFrame, text: str, schema: T.StructType, alias: str) -> DataFrame:
@@ -41,7 +53,8 @@ def with_parsed(df: DataFrame, text: str, schema: T.StructType, alias: str) -> D
     the parse into every pushed-down condition and parse each body several
     times.
     """
-    return df.select("*", F.explode(F.array(parse_json(text, schema))).alias(alias))
+    parsed = df.select("*", F.explode(F.array(parse_wrapped(text, schema))).alias("_parsed"))
+    return parsed.select(*df.columns, unwrapped(F.col("_parsed"), schema).alias(alias))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -66,7 +79,7 @@ def is_well_formed(text: Column | str, parsed: Column) -> Column:
     Cleanly parsed text is well-formed; only texts flagged as corrupt are
     parsed a second time to tell a type mismatch from broken JSON.
     """
-    t = F.col(text) if isinstance(text, str) else text
+    t = wrapped(text)
     return (
         F.when(t.isNull() | parsed.isNull(), F.lit(False))
         .when(parsed[CORRUPT].isNull(), F.lit(True))

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def keys_present(keys: Sequence[str]) -> Column:
@@ -89,9 +90,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """A dataset that may not exist yet: a missing target counts as empty."""
-    return spark.read.format(fmt).load(path) if path_exists(spark, path) else None
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A dataset that may not exist yet: a missing target counts as empty.
+
+    With a ``schema``, a folder to which only empty batches were written can
+    be read as well.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path) if path_exists(spark, path) else None
 
 
 PRUNE_VALUES_LIMIT = 1000
@@ -113,7 +119,8 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, ba
     statistics skip files.  A batch with more distinct values than
     :data:`PRUNE_VALUES_LIMIT` reads the whole target, which is equally exact.
     """
-    existing = read_or_none(spark, target_path)
+    stored = T.StructType([f for f in batch.schema.fields if f.name != batch_col]).add(batch_col, T.LongType())
+    existing = read_or_none(spark, target_path, stored)
     target_keys = None
     if existing is not None:
         target = existing.where(F.col(batch_col) != batch_id)

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.operators.merge import path_exists
+
 VERSION = "_commit_version"
 COMMIT_TS = "_commit_timestamp"
 CHANGE_TYPE = "_change_type"
@@ -73,33 +75,42 @@ def change_feed(versions: DataFrame, starting_version: int = 0) -> DataFrame:
             .select(*data, F.lit("insert").alias(CHANGE_TYPE), VERSION, COMMIT_TS))
 
 
-MAX_LITERAL_BATCHES = 10_000
-
+def register_batches(df: DataFrame, batch_col: str, registry: str) -> list[str]:
+    """Every batch id in version order, those new in ``df`` last; the list is kept at ``registry``.
 
-def number_batches(df: DataFrame, batch_col: str, commit_time: dt.datetime,
-                   known_batches: list[str] | None = None) -> DataFrame:
+    Each batch id is one load, so the list is as short as the dataset's list
+    of version folders.  New ids are stored before their rows are written, so
+    a load that failed half-way finds its number again.
+    """
+    spark = df.sparkSession
+    known = {r.batch: r.version for r in spark.read.parquet(registry).collect()} if path_exists(spark, registry) else {}
+    present = {r[0] for r in df.select(F.col(batch_col).cast("string")).distinct().collect()}
+    if None in present:
+        raise ValueError(f"rows without a batch id in {batch_col!r}")
+    fresh = sorted(present - known.keys())
+    if fresh:
+        added = [(batch, len(known) + i) for i, batch in enumerate(fresh)]
+        spark.createDataFrame(added, "batch string, version long").coalesce(1).write.mode("append").parquet(registry)
+        known.update(added)
+    return sorted(known, key=known.get)
+
+
+def number_batches(df: DataFrame, batch_col: str, commit_time: dt.datetime, known_batches: list[str]) -> DataFrame:
     """Tag rows with a version and the commit time of their load.
 
-    With ``known_batches`` (every batch id in load order) a batch's version
-    is its position there, so replaying a single batch keeps its number; a
-    row of an unlisted batch fails the load.  Otherwise versions are the
-    ranks of the batch ids present in ``df``, which is right when all batches
-    load together.
-
-    Batch ids are few (one per load), so the mapping becomes a literal map
-    expression evaluated in place: no join, and no shuffle of the rows by
-    their (few, large) batch.  Beyond :data:`MAX_LITERAL_BATCHES` ids the
-    mapping is joined instead.
+    A batch's version is its position in ``known_batches``, so replaying a
+    batch keeps its number.  A row of an unlisted batch, or without a batch
+    id, fails the load.  The list becomes a literal map, so numbering needs no
+    join and no shuffle of the rows by their (few, large) batch.
     """
-    if known_batches is None:
-        found = [r[0] for r in df.select(batch_col).distinct().limit(MAX_LITERAL_BATCHES + 1).collect()]
-        if len(found) > MAX_LITERAL_BATCHES:
-            ranked = df.select(batch_col).distinct().select(
-                batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1).cast("bigint").alias(VERSION))
-            return df.join(ranked, batch_col).withColumn(COMMIT_TS, F.lit(commit_time).cast("timestamp"))
-        known_batches = sorted(b for b in found if b is not None) + ([None] if None in found else [])
-    pairs = [x for i, b in enumerate(known_batches) if b is not None for x in (F.lit(b), F.lit(i))]
+    pairs = [x for i, b in enumerate(known_batches) for x in (F.lit(b), F.lit(i))]
     version = F.create_map(*pairs)[F.col(batch_col)] if pairs else F.lit(None)
-    unlisted = F.raise_error(F.concat(F.lit("batch not in the version list: "), F.col(batch_col).cast("string")))
+    named = F.coalesce(F.col(batch_col).cast("string"), F.lit("NULL"))
+    unlisted = F.raise_error(F.concat(F.lit("batch not in the version list: "), named))
     return (df.withColumn(VERSION, F.coalesce(version.cast("bigint"), unlisted.cast("bigint")))
             .withColumn(COMMIT_TS, F.lit(commit_time).cast("timestamp")))
+
+
+def clear_version(rows: DataFrame, path: str, version: int) -> None:
+    """Replace one stored version by no rows; ``rows`` gives the columns."""
+    rows.drop(VERSION).limit(0).write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")

@@ -31,8 +31,8 @@ BATCH_COLUMN = "extract_month"
 
 
 def extract_rows(extracts: DataFrame) -> DataFrame:
-    """Extract rows with ``date`` text turned into a timestamp at midnight UTC."""
-    return extracts.withColumn("date", iso_date_to_utc_midnight("date"))
+    """Extract rows with ``date`` text, if the extract has it, turned into a timestamp at midnight UTC."""
+    return extracts.withColumn("date", iso_date_to_utc_midnight("date")) if "date" in extracts.columns else extracts
 
 
 def conformed_batches(extracts: DataFrame) -> DataFrame:
@@ -40,10 +40,18 @@ def conformed_batches(extracts: DataFrame) -> DataFrame:
     return V.conform(extract_rows(extracts), PRICE_SCHEMA, carry=[BATCH_COLUMN])
 
 
-def load_versions(extracts: DataFrame, path: str, commit_time: dt.datetime) -> None:
-    """Append every extract as a version (month order gives 0, 1, ...)."""
-    batches = V.number_batches(conformed_batches(extracts), BATCH_COLUMN, commit_time).drop(BATCH_COLUMN)
+def load_versions(extracts: DataFrame, path: str, commit_time: dt.datetime, months: list[str] | None = None) -> None:
+    """Append every extract as the next version; an extract loaded before replaces its own version.
+
+    ``months`` names the extracts that are delivered.  One of them that has
+    been stored before and now holds no rows leaves an empty version.
+    """
+    known = V.register_batches(extracts, BATCH_COLUMN, f"{path}_batches")
+    batches = V.number_batches(conformed_batches(extracts), BATCH_COLUMN, commit_time, known).drop(BATCH_COLUMN)
     V.append_versions(batches, path)
+    for month in set(months or []) & set(known):
+        if extracts.where(F.col(BATCH_COLUMN) == month).isEmpty():
+            V.clear_version(batches, path, known.index(month))
 
 
 def periods(current_rows: DataFrame) -> DataFrame:
@@ -121,13 +129,10 @@ def price_key_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def price_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all extracts as versions (twice: the replay must add nothing),
-    write the period list, and return the default key's history."""
+    """Load all extracts as versions, write the period list, and return the default key's history."""
     root = run_folder(spark, "prices")
     path = f"{root}/prices_versioned"
-    commit_time = dt.datetime.now(dt.timezone.utc)
-    for _ in range(2):
-        load_versions(_extracts(spark, sf_dir), path, commit_time)
+    load_versions(_extracts(spark, sf_dir), path, dt.datetime.now(dt.timezone.utc))
     versions = V.read_versions(spark, path)
     periods(V.current(versions)).write.mode("overwrite").parquet(f"{root}/price_periods")
     return key_history(V.change_feed(versions, 0))

@@ -3,7 +3,7 @@ WITH dated AS (
   SELECT vin, sellingprice,
          CASE WHEN regexp_full_match(substr(saledate, 5, 11), '[A-Za-z]{3} [0-9]{2} [0-9]{4}')
               THEN CAST(try_strptime(substr(saledate, 5, 11), '%b %d %Y') AS DATE) END AS sale_date
-  FROM car_sales
+  FROM (SELECT DISTINCT * FROM car_sales)
 ),
 per_vin AS (
   SELECT vin, count(*) AS n_sales,

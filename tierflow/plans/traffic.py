@@ -213,10 +213,10 @@ def traffic_silver_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all landed batches into an empty silver; record per-batch counts beside it."""
     root = run_folder(spark, "traffic")
     responses = _responses(spark, sf_dir)
-    readings = bronze_readings(responses)
-    silver_first_arrival(readings).write.mode("append").parquet(f"{root}/silver")
-    merge_counts(responses, readings).write.mode("overwrite").parquet(f"{root}/silver_merge_counts")
-    return spark.read.parquet(f"{root}/silver")
+    silver_first_arrival(bronze_readings(responses)).write.mode("append").parquet(f"{root}/silver")
+    silver = spark.read.parquet(f"{root}/silver")
+    counts_per_reply(responses, silver).write.mode("overwrite").parquet(f"{root}/silver_merge_counts")
+    return silver
 
 
 def traffic_merge_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

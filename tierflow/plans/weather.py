@@ -21,7 +21,6 @@ from tierflow.functions.conditional import day_or_night
 from tierflow.functions.naming import display_name, gold_display_name, qcol, snake_name
 from tierflow.functions.temporal import epoch_seconds_date, parse_wall_clock
 from tierflow.operators import profiling
-from tierflow.operators.copies import sort_rows
 from tierflow.operators.flatten import is_well_formed, leaf_columns, leaf_paths, spread, with_parsed
 from tierflow.session import run_folder
 from tierflow.sinks import jdbc
@@ -243,15 +242,12 @@ def publish_gold_table(gold: DataFrame, path: str) -> None:
 def read_published_gold(spark: SparkSession, path: str) -> DataFrame:
     """A gold dataset written by :func:`publish_gold_table`, in its published order.
 
-    Publishing range-partitions and sorts, and each task writes its range to
-    one part file numbered by the task, so the order is (part number, row
-    position in the file).  Sorting by those two unique, narrow keys restores
-    it with one balanced shuffle instead of sorting the values again.
+    File name and row position break ties, so rows of one local time keep
+    their order and spread over tasks, however many files a task has written.
     """
     df = spark.read.parquet(path)
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long")
-    return (df.select("*", part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
-            .orderBy("_part", "_row").select(*df.columns))
+    return (df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+            .orderBy(F.col("localtime").asc_nulls_first(), "_file", "_row").select(*df.columns))
 
 
 def publish_gold(silver: DataFrame, metric_path: str, imperial_path: str) -> None:
@@ -288,14 +284,11 @@ def refresh_weather_layers(spark: SparkSession, responses: DataFrame, root: str)
 def in_local_time_order(gold: DataFrame) -> DataFrame:
     """Ascending local time, NULLs first.
 
-    The other columns break ties: a global sort range-partitions on its
-    keys, and without them every NULL (or popular) local time would land
-    in one task.  Exact copies are counted and chunked before the sort
-    (:func:`tierflow.operators.copies.sort_rows`), so even a row repeated
-    many times spreads over tasks.
+    A row number taken before the sort breaks ties.  The sort partitions by
+    ranges of its keys, so even exact copies of a row spread over many tasks.
     """
-    rest = [F.col(c).asc_nulls_first() for c in gold.columns if c != "localtime"]
-    return sort_rows(gold, [F.col("localtime").asc_nulls_first(), *rest])
+    numbered = gold.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.orderBy(F.col("localtime").asc_nulls_first(), "_row").drop("_row")
 
 
 # ---------------------------------------------------------------- analytics

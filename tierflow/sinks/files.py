@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 RUN_DATE = "run_date"
 
@@ -14,11 +13,9 @@ def write_snapshot(df: DataFrame, layer_path: str, run_date: dt.date) -> None:
     """Write ``df`` as the ``run_date`` snapshot of a layer.
 
     Snapshots are partitions of one dataset; rerunning a date replaces that
-    date's partition only, so no row doubles and other dates stay.
+    date's folder, also by no rows, and other dates stay.
     """
-    (df.withColumn(RUN_DATE, F.lit(run_date).cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RUN_DATE).parquet(layer_path))
+    df.drop(RUN_DATE).write.mode("overwrite").parquet(f"{layer_path}/{RUN_DATE}={run_date.isoformat()}")
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:

@@ -36,13 +36,14 @@ def _batch_folder(root: str, layer: str, batch_id: int) -> str:
     return f"{root}/{layer}/{BATCH}={batch_id}"
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, columns: list[str] | None = None) -> DataFrame | None:
+def read_layer(spark: SparkSession, root: str, layer: str, columns: list[str] | None = None,
+               schema: T.StructType | None = None) -> DataFrame | None:
     """All batches of a layer written by a refresh, without the batch column.
 
     ``columns`` puts the columns in a given order (folder partition columns
     are read last otherwise).
     """
-    df = read_or_none(spark, f"{root}/{layer}")
+    df = read_or_none(spark, f"{root}/{layer}", schema)
     if df is None:
         return None
     df = df.drop(BATCH)
@@ -72,7 +73,8 @@ def compact_layer(spark: SparkSession, root: str, layer: str, target: str,
 
 def read_traffic_silver(spark: SparkSession, root: str) -> DataFrame | None:
     """Silver written by the traffic refresh, columns in reading order."""
-    return read_layer(spark, root, "silver", traffic.READING_COLUMNS)
+    bronze = read_or_none(spark, f"{root}/bronze")
+    return read_layer(spark, root, "silver", traffic.READING_COLUMNS, bronze.schema) if bronze else None
 
 
 # ---------------------------------------------------------------- traffic
@@ -87,7 +89,7 @@ def traffic_batch(root: str):
         bronze = spark.read.parquet(_batch_folder(root, "bronze", batch_id))
         merge_batch_into(spark, bronze, f"{root}/silver", batch_id, traffic.MERGE_KEY,
                          [*traffic.BATCH_ORDER, "UpdateTime"], BATCH, prune_on="date", partition_by=["date"])
-        silver_batch = spark.read.parquet(_batch_folder(root, "silver", batch_id))
+        silver_batch = spark.read.schema(bronze.schema).parquet(_batch_folder(root, "silver", batch_id))
         (traffic.counts_per_reply(batch, silver_batch)
          .write.mode("overwrite").parquet(_batch_folder(root, "merge_counts", batch_id)))
 
