@@ -21,11 +21,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.ragged import PieceCache, kept_in_worker, positions, starts_of
+from tierflow.llm.ragged import positions, starts_of
 from tierflow.llm.storage import bound_batches, materialize, read_texts
 
 #: Word counts are kept by this many bits of the words' hashes, so the table has a bound.
@@ -43,17 +42,59 @@ STEP_PAIRS = 1_000_000
 PROPOSED = (4, 64, 1 << 62)
 
 
-def word_hashes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter((xxhash.xxh64_intdigest(p) for p in pieces), np.uint64, len(pieces)), np.ones(len(pieces), np.int64)
+def mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
+    return values ^ (values >> np.uint64(33))
 
 
-def hashed_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all lines with a word: their words' hashes one after another, word counts, and the text and line they are."""
-    cache = kept_in_worker("line-words", lambda: PieceCache(word_hashes, np.uint64))
-    lines = [[line.split() for line in text.encode().lower().split(b"\n")] for text in texts]
-    found = [(i, k, words) for i, rows in enumerate(lines) for k, words in enumerate(rows) if words]
-    hashes, counts = cache.encode([words for _, _, words in found])
-    return hashes, counts, np.array([i for i, _, _ in found], np.int64), np.array([k for _, k, _ in found], np.int32)
+WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: What a byte adds to the hash of its word: nothing for white space, the same for A-Z as for a-z.
+BYTE_VALUES = np.where(WHITE_SPACE, np.uint64(0), mix(np.frombuffer(bytes(range(256)).lower(), np.uint8) + np.uint64(1)))
+#: Bytes hashed in one step, and the powers of an odd number that tell their places apart.
+STEP_BYTES = 1 << 16
+BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = (np.cumprod(np.full(STEP_BYTES, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the word that begins at each of ``starts`` and ends at white space or at the next start.
+
+    Every byte's value is multiplied by a power for its place.  The sum over a
+    word, divided by the power of the word's own place, depends on the word alone.
+    """
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = int(np.searchsorted(starts, starts[at] + STEP_BYTES))
+        part = data[starts[at] : starts[to] if to < len(starts) else len(data)]
+        # Only a very long word reaches beyond the prepared powers.
+        powers = POWERS[: len(part)] if len(part) <= STEP_BYTES else np.cumprod(np.full(len(part), BASE, np.uint64))
+        places = starts[at:to] - starts[at]
+        hashes[at:to] = np.add.reduceat(BYTE_VALUES[part] * powers, places) * INVERSES[places]
+        at = to
+    return mix(hashes)
+
+
+def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all lines with a word: their words' hashes one after another, word counts, and the text and line they are.
+
+    ``texts`` holds no nulls.
+    """
+    texts = texts.cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    first = ends[:-1] - ends[0]
+    space = WHITE_SPACE[data]
+    begins = np.append(True, space)[:-1]
+    begins[first] = True
+    words = np.flatnonzero(begins & ~space)
+    breaks = np.flatnonzero(data == 0x0A)
+    lines = np.sort(np.concatenate([first, breaks + 1]))
+    counts = np.diff(np.append(np.searchsorted(words, lines), len(words)))
+    lines, counts = lines[counts > 0], counts[counts > 0]
+    text = np.searchsorted(first, lines, "right") - 1
+    number = np.searchsorted(breaks, lines) - np.searchsorted(breaks, first)[text]
+    return word_hashes(data, words), counts, text, number.astype(np.int32)
 
 
 def line_sets(hashes: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +113,6 @@ def line_sets(hashes: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> tup
     return np.concatenate(sets), np.concatenate(sizes)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
-    return values ^ (values >> np.uint64(33))
-
-
 def needed_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Words that sets of these sizes share at least if they are similar."""
     return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
@@ -92,7 +127,7 @@ def count_words(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            hashes = hashed_lines(batch.column("text").to_pylist())[0]
+            hashes = hashed_lines(batch.column("text"))[0]
             counts += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
@@ -109,7 +144,7 @@ def index_lines(texts: DataFrame, rarity: np.ndarray, similarity: float, id_type
     """One row per line with a word: its place, its set's hash and size, and its prefix and sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, counts, doc, line = hashed_lines(batch.column("text").to_pylist())
+            hashes, counts, doc, line = hashed_lines(batch.column("text"))
             words, sizes = line_sets(hashes, counts, rarity)
             starts = starts_of(sizes)
             if not len(sizes):
@@ -218,7 +253,7 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, similar
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, counts, _, _ = hashed_lines(batch.column("text").to_pylist())
+            hashes, counts, _, _ = hashed_lines(batch.column("text"))
             words, sizes = line_sets(hashes, counts, rarity)
             if not len(sizes):
                 continue
