@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ CHUNK = 50_000
 PAIRWISE = 256
 #: Pairs of a larger entry that are looked at in one step.
 STEP_PAIRS = 1_000_000
+#: Rows of the index that a task looks at together, or one entry if that has more.
+GATHERED = 100_000
 #: Candidates proposed for a set, earliest first: a few, more if none of them holds, and then all.
 PROPOSED = (4, 64, 1 << 62)
 
@@ -170,9 +173,9 @@ def index_lines(texts: DataFrame, rarity: np.ndarray, similarity: float, id_type
 class Members:
     """Members of index entries, those of one entry together and sorted by their place in the corpus."""
 
-    def __init__(self, members: pa.StructArray, similarity: float):
-        column = lambda name: members.field(name).to_numpy(zero_copy_only=False)
-        self.set, self.chunk, self.open, self.similarity = column("set"), column("chunk"), column("open").astype(bool), similarity
+    def __init__(self, members: pa.Table, similarity: float):
+        column = lambda name: members[name].to_numpy()
+        self.rank, self.chunk, self.open, self.similarity = column("rank"), column("chunk"), column("open").astype(bool), similarity
         self.size, self.place = column("size").astype(np.int64), column("place").astype(np.int64)
         self.sketch = np.stack([column("sketch_a"), column("sketch_b")], axis=1).view(np.uint64)
 
@@ -216,25 +219,54 @@ class Members:
         return later[early], earlier[early], np.repeat(count > most, count)[early]
 
 
-def propose_pairs(sets: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Pairs of sets ``later`` and ``earlier`` that share a prefix word and may be similar."""
-    word_class = F.shiftright("word", WORD_BITS)
-    # Words seen once are in no other line.  A class bounds the count of its words, and so the members of an entry.
-    chunks = F.ceil(F.pow(F.lit(2.0), word_class / 6) / CHUNK).cast("int")
-    own = F.pmod("set", chunks).cast("int")
+def whole_entries(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Join sorted batches into tables that end with the last row of an index entry, and give the entries' sizes.
+
+    An entry is a run of rows that agree in ``columns``.
+    """
+    held, rows = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            rows += len(batch)
+        if not rows or batch is not None and rows < GATHERED:
+            continue
+        table = pa.Table.from_batches(held)
+        changes = [np.diff(table[c].to_numpy()) != 0 for c in columns]
+        starts = np.flatnonzero(np.append(True, np.logical_or.reduce(changes)))
+        if batch is None:
+            starts = np.append(starts, rows)
+        if len(starts) > 1:
+            yield table.slice(0, starts[-1]), np.diff(starts)
+        held, rows = table.slice(starts[-1]).to_batches(), rows - int(starts[-1])
+
+
+def prefix_words(sets: DataFrame, similarity: float) -> DataFrame:
+    """One row per set and prefix word; without the sets that are too small to be similar to a different one."""
+    # Words seen once are in no other line.
+    return (sets.where(F.col("size") >= 1 / (1 / similarity - 1) - 1e-9)
+            .select("rank", "open", "size", "sketch_a", "sketch_b", F.posexplode("prefix").alias("place", "word"))
+            .where(F.shiftright("word", WORD_BITS) > 0))
+
+
+def propose_pairs(words: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Pairs of sets ``later`` and ``earlier``, by rank, that share a prefix word and may be similar.
+
+    Only ``open`` sets are looked at as the later one.
+    """
+    # A class bounds the count of its words, and so the members of an entry.
+    chunks = F.ceil(F.pow(F.lit(2.0), F.shiftright("word", WORD_BITS) / 6) / CHUNK).cast("int")
+    own = F.pmod(F.xxhash64("rank"), chunks).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    entries = (sets.where(F.col("size") >= 1 / (1 / similarity - 1) - 1e-9)
-               .select("*", F.posexplode("prefix").alias("place", "word")).where(word_class > 0)
-               .select("word", F.inline(tiles), F.struct("id", "doc", "line", "set", own.alias("chunk"), "open", "size", "place", "sketch_a", "sketch_b").alias("member"))
-               .groupBy("word", "low", "high").agg(F.sort_array(F.collect_list("member")).alias("members"))
-               .where(F.size("members") > 1).select((F.col("low") != F.col("high")).alias("across"), "members"))
+    key = ["word", "low", "high"]
+    entries = (words.select("*", own.alias("chunk"), F.inline(tiles))
+               .repartition(*key).sortWithinPartitions(*key, "rank"))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("members")
-            members = Members(lists.flatten(), similarity)
-            later, earlier, more = members.propose(np.diff(lists.offsets.to_numpy()), batch.column("across").to_numpy(zero_copy_only=False), most)
-            yield pa.RecordBatch.from_arrays([pa.array(members.set[later]), pa.array(members.set[earlier]), pa.array(more)], ["later", "earlier", "more"])
+        for table, sizes in whole_entries(batches, key):
+            members, across = Members(table, similarity), table["low"].to_numpy() != table["high"].to_numpy()
+            later, earlier, more = members.propose(sizes, across[starts_of(sizes)], most)
+            yield pa.RecordBatch.from_arrays([pa.array(members.rank[later]), pa.array(members.rank[earlier]), pa.array(more)], ["later", "earlier", "more"])
 
     return (entries.mapInArrow(propose, "later long, earlier long, more boolean")
             .groupBy("later", "earlier").agg(F.max("more").alias("more")))
@@ -274,16 +306,22 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, similar
 
 def similar_to_earlier(sets: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The sets (``set``) that are similar to a set that appears earlier."""
-    found, waiting = [], sets.withColumn("open", F.lit(True))
+    found, words = [], prefix_words(sets.withColumn("open", F.lit(True)), similarity)
     for most in PROPOSED:
-        pairs = materialize(propose_pairs(waiting, similarity, most), "line-pairs")
+        ranked = propose_pairs(words, similarity, most)
+        for end in ("later", "earlier"):
+            ranked = ranked.join(sets.select(F.col("rank").alias(end), F.col("set").alias(f"{end}_set")), end)
+        pairs = materialize(ranked.select(F.col("later_set").alias("later"), F.col("earlier_set").alias("earlier"), "more"), "line-pairs")
         checked = materialize(verify_pairs(pairs, texts, rarity, similarity), "line-checks")
         each = checked.groupBy(F.col("later").alias("set")).agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
         found.append(each.where("similar").select("set"))
         undecided = each.where("not similar and more").select("set", F.lit(True).alias("open"))
         if undecided.isEmpty():
             break
-        waiting = sets.join(undecided, "set", "left").withColumn("open", F.coalesce("open", F.lit(False)))
+        words = prefix_words(sets.join(undecided, "set", "left").withColumn("open", F.coalesce("open", F.lit(False))), similarity)
+        # An index entry without an undecided set has nothing more to propose.
+        asked = materialize(words.where("open").select("word").distinct(), "line-asked")
+        words = words.join(asked, "word", "left_semi")
     return reduce(DataFrame.unionAll, found)
 
 
@@ -295,7 +333,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity: floa
     lines = materialize(index_lines(texts, rarity, similarity, docs.schema[id_col].dataType.simpleString()), "lines")
     place = F.struct("id", "doc", "line")
     sets = materialize(lines.groupBy("set").agg(F.min(F.struct("id", "doc", "line", "size", "prefix", "sketch_a", "sketch_b")).alias("first"), F.count(F.lit(1)).alias("n"))
-                       .select("set", "n", "first.*"), "line-sets")
+                       .select("set", "n", "first.*").orderBy("id", "doc", "line").withColumn("rank", F.monotonically_increasing_id()), "line-sets")
     similar = similar_to_earlier(sets, texts, rarity, similarity).withColumn("similar", F.lit(True))
     doubtful = (sets.join(similar, "set", "left").where((F.col("n") > 1) | F.col("similar"))
                 .select("set", F.when(F.col("similar").isNull(), place).alias("kept")))
