@@ -10,7 +10,7 @@ from types import ModuleType
 import numpy as np
 
 #: Distinct pieces whose values a task keeps; beyond that it forgets them between batches.
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 500_000
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,9 +75,12 @@ def kept_in_worker(key: Hashable, make: Callable):
     """An object that later tasks of the same Python worker find again, such as a cache of encoded words.
 
     Spark reuses its workers, but hands each task fresh copies of the code's
-    globals, so the object lives in a module of its own.
+    globals, so the object lives in a module of its own.  A worker keeps one
+    object; asking for another lets go of it, so that the caches of successive
+    jobs do not add up.
     """
     state = sys.modules.setdefault("_tierflow_worker", ModuleType("_tierflow_worker")).__dict__
-    if key not in state:
-        state[key] = make()
-    return state[key]
+    if state.get("kept_key") != key:
+        state.pop("kept", None)
+        state["kept_key"], state["kept"] = key, make()
+    return state["kept"]
