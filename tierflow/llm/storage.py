@@ -8,7 +8,7 @@ from tierflow.session import run_folder
 from tierflow.tables import read_table
 
 #: Arrow batches handed to Python hold about this much text, so a run of very long rows stays small in memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
