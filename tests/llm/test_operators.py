@@ -211,6 +211,19 @@ def test_quality_rules_reject_boilerplate_only(spark):
     assert found[69]["n_repeat_words"] == 30_000
 
 
+def test_quality_rules_take_out_frequent_lines(spark):
+    rng = random.Random(6)
+    own = [words(rng, 80) for _ in range(30)]
+    texts = [f"{text}\n\n  Shared LINE of this host\nlast {i}\nshared line of this host" for i, text in enumerate(own)]
+    found = {r["id"]: r for r in rules.judge_documents(frame(spark, texts), "doc_id", "text", "source").collect()}
+    for i, text in enumerate(own):
+        left = f"{text}\n\nlast {i}"
+        assert found[i]["text"] == left and found[i]["kept"]
+        assert found[i]["boilerplate_share"] == pytest.approx(1 - len(left) / len(texts[i]))
+    few = rules.judge_documents(frame(spark, texts[:20]), "doc_id", "text", "source").collect()
+    assert {r["id"]: r["text"] for r in few} == dict(enumerate(texts[:20]))
+
+
 def test_embedding_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CHUNK", 20)
     rng = np.random.default_rng(5)

@@ -2,9 +2,9 @@
 
 Word and repetition counts come from each text alone.  The cross-document
 rule hashes normalised lines, counts the distinct documents of a host that
-hold each line, and treats lines in more than ``max_docs`` of them as
-boilerplate.  A document is depleted if boilerplate lines hold more than
-``max_share`` of its characters.  Copies of one text count as one document, so
+hold each line, and removes lines in more than ``max_docs`` of them as
+boilerplate.  A document is depleted if that removes more than ``max_share``
+of its characters.  Copies of one text count as one document, so
 being copied does not make a text boilerplate.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
@@ -56,11 +56,21 @@ def normalised(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
 
 
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(normalised(line))
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines whose hashes are in ``removed``; unchanged if that is null."""
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(removed, line_hash(line)))
+    return F.when(removed.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
 def measure_texts(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """One narrow row per document: id, host, a hash of the text, and the counts of its own rules.
+    """One row per document: id, host, text, a hash of the text, and the counts of its own rules.
 
-    Null texts count as empty.  ``lines`` holds a hash and a length for
-    each distinct normalised line with a word.
+    Null texts count as empty.  ``lines`` holds the hashes of the distinct
+    normalised lines with a word.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     split = texts.select(
@@ -68,51 +78,49 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("full_lines"))
     split = split.withColumn("windows", window_hashes(F.col("words")))
     split = split.withColumn("places", sorted_repeats(F.col("windows")))
-    entries = F.array_distinct(F.transform(
-        F.transform("full_lines", normalised),
-        lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("length"))))
     return split.select(
-        "id", "host", F.xxhash64("text").alias("text_hash"), F.length("text").alias("n_chars"),
+        "id", "host", "text", F.xxhash64("text").alias("text_hash"), F.length("text").alias("n_chars"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("windows"), F.col("places")).cast("long").alias("n_repeat_words"),
-        entries.alias("lines"))
+        F.array_distinct(F.transform("full_lines", line_hash)).alias("lines"))
 
 
 def frequent_lines(measured: DataFrame, max_docs: int) -> DataFrame:
     """Lines (``host``, ``line``) that more than ``max_docs`` different texts of a host hold."""
-    lines = measured.select("host", "text_hash", F.explode("lines.line").alias("line"))
+    lines = measured.select("host", "text_hash", F.explode("lines").alias("line"))
     return (lines.groupBy("host", "line").agg(F.countDistinct("text_hash").alias("n_docs"))
             .where(F.col("n_docs") > max_docs).select("host", "line"))
 
 
 def judge_documents(docs: DataFrame, id_col: str, text_col: str, host_col: str, min_words: int = 50,
                     max_repeated_pct: int = 50, max_docs: int = 20, max_share: float = 0.5) -> DataFrame:
-    """Return the counts of every document, ``base_failed``, ``boilerplate_share`` and ``kept``.
+    """Return the counts of every document, ``base_failed``, ``boilerplate_share``, ``kept`` and the ``text`` without boilerplate.
 
-    Rows without a host form one host.  Repeated rows each get a row.  A text
-    without words fails the base rules and has a share of zero.
+    The counts are those of the whole text.  Rows without a host form one
+    host.  Repeated rows each get a row.  A text without words fails the base
+    rules and has a share of zero.
     """
-    measured = materialize(measure_texts(docs, id_col, text_col, host_col), "text-measures")
-    boilerplate = frequent_lines(measured, max_docs).select(F.col("host").alias("of"), F.col("line").alias("common"))
-    held = measured.select("host", "text_hash", F.inline("lines")).join(
+    measured = measure_texts(docs, id_col, text_col, host_col)
+    lines = materialize(measured.select("host", "text_hash", "lines"), "text-lines")
+    boilerplate = frequent_lines(lines, max_docs).select(F.col("host").alias("of"), F.col("line").alias("common"))
+    held = lines.select("host", "text_hash", F.explode("lines").alias("line")).join(
         boilerplate, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-    # Copies of a text within a host hold the same lines, so each line counts once for all of them.
-    per_line = held.groupBy("host", "text_hash", "line").agg(F.max("length").alias("length"))
-    depleted = per_line.groupBy("host", "text_hash").agg(F.sum("length").alias("common_chars"))
-    depleted = depleted.select(F.col("host").alias("of"), F.col("text_hash").alias("text_of"), "common_chars")
+    # Copies of a text within a host hold the same lines, so one list serves all of them.
+    removed = held.groupBy(F.col("host").alias("of"), F.col("text_hash").alias("text_of")).agg(F.collect_set("line").alias("removed"))
     joined = measured.drop("lines").join(
-        depleted, F.col("host").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("text_of")), "left")
-    share = F.coalesce(F.col("common_chars") / F.greatest("n_chars", F.lit(1)), F.lit(0.0))
+        removed, F.col("host").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("text_of")), "left")
+    left = joined.withColumn("text", without_lines(F.col("text"), F.col("removed")))
+    share = (F.col("n_chars") - F.length("text")) / F.greatest("n_chars", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
-    return joined.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & (share <= max_share)).alias("kept"),
-                         share.alias("boilerplate_share"))
+    return left.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       failed.alias("base_failed"), (~failed & (share <= max_share)).alias("kept"),
+                       share.alias("boilerplate_share"), "text")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document by its own counts and by the lines it shares with others of its source."""
+    """Judge every document by its own counts and take out the lines it shares with many others of its source."""
     judged = judge_documents(read_texts(spark, folder, "documents"), "doc_id", "text", "source")
     return judged.withColumnRenamed("id", "doc_id")
