@@ -162,6 +162,12 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>a</nav>") == ""
 
 
+def test_page_text_keeps_what_follows_icons_and_lies_in_formulas():
+    page = """<body><svg class="icon" viewBox='0 0 1 1'/><math/><article><p>Before <svg><path d="M0"/><text>icon</text></svg>the sum</p>
+      <p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><object data="a.pdf"><p>Read the file.</p></object></article></body>"""
+    assert pages.main_text(page) == "Before the sum\nSo x=2 holds.\nRead the file."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
