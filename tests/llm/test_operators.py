@@ -162,6 +162,20 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=widget", "div class='top banner'"])
+def test_page_text_overrules_a_single_mark(wrapper):
+    rng = random.Random(7)
+    texts = [words(rng, n) for n in (6, 60, 45, 12, 70)]
+    body = "".join(f"<p>{t}</p>" for t in texts)
+    menu = "<nav><a href=a>Home</a></nav>"
+    end = f"<footer>{words(rng, 40)}</footer>"
+    for inner in (body, f"<article>{body}</article>"):
+        assert pages.main_text(f"<body>{menu}<{wrapper}>{inner}</{wrapper.split()[0]}>{end}") == "\n".join(texts)
+    links = "<ul>" + "".join(f"<li><a href={i}>Other story {i}</a></li>" for i in range(5)) + "</ul>"
+    assert pages.main_text(f"<article>{body}{links}{body}</article>") == "\n".join(texts * 2)
+    assert pages.main_text(f"<article>{body}<div class=ad>{words(rng, 12)}</div><{wrapper}>Sign up</{wrapper.split()[0]}>{body}</article>") == "\n".join(texts * 2)
+
+
 def test_page_text_keeps_what_follows_icons_and_lies_in_formulas():
     page = """<body><svg class="icon" viewBox='0 0 1 1'/><math/><article><p>Before <svg><path d="M0"/><text>icon</text></svg>the sum</p>
       <p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><object data="a.pdf"><p>Read the file.</p></object></article></body>"""

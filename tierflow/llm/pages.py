@@ -1,8 +1,8 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
 A page is cut into blocks of text.  A linear classifier rates each block by
-the elements around it, the share of its text in links and its length.  The
-rating becomes the block's capacity to the content or the boilerplate
+the elements around it, the share of its text in links and its length, which
+add up: no single tag or class name decides.  The rating becomes the block's capacity to the content or the boilerplate
 terminal.  Smoothness edges join blocks that follow each other and blocks of
 one parent element, so weakly rated blocks side with their surroundings.
 Maximum flow finds the cheapest separation; the blocks on the content side,
@@ -46,18 +46,25 @@ OUTSIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
 CONTENT_TAGS = frozenset(("article", "main"))
 CONTENT_NAMES = frozenset("article content main post entry story".split())
 
-#: Ratings of a block inside marked elements, and the limit and slope for unmarked ones.
-OUTSIDE, INSIDE, PLAIN_LIMIT, PER_WORD = -60.0, 8.0, 4.0, 0.2
+#: What an element marked as content adds to the rating of its blocks.
+CONTENT = 4.0
+#: What a class name or a tag of other matter adds.  Tags say it more surely.
+OUTSIDE_NAME, OUTSIDE_TAG = -5.0, -10.0
+#: Forms and these names often stand around a whole page or article, so they say little unless content surrounds them.
+WRAPPER_NAMES, WRAPPER = frozenset("banner search share skip social toolbar widget".split()), -2.0
+#: Comments read like content and are often marked as articles.
+COMMENTS_NAMES, COMMENTS = frozenset(("comment", "comments", "related")), -10.0
+#: What text adds: this much per word up to a limit, less a little, or the cost of links if they hold most of it.
+PER_WORD, LENGTH_LIMIT, SHORT, LINKS = 0.15, 7.0, 0.5, -5.5
 LINK_SHARE_LIMIT = 0.5
-NEXT_TO, SAME_PARENT = 1.0, 1.0
+NEXT_TO, SAME_PARENT = 1.0, 2.0
 
 
 @dataclass
 class Element:
     tag: str
     number: int
-    outside: bool
-    content: bool
+    mark: float
 
 
 @dataclass
@@ -69,7 +76,7 @@ class Block:
 
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page with their ratings; references are decoded and white space is joined."""
-    root = Element("", 0, False, False)
+    root = Element("", 0, 0.0)
     stack, blocks, texts, linked, in_link, count = [root], [], [], 0, False, 0
 
     def finish() -> None:
@@ -119,24 +126,31 @@ def blocks_of(page: str) -> list[Block]:
 def open_element(tag: str, attributes: str, parent: Element, number: int) -> Element:
     """What an element says about the blocks in it; paragraphs and list items count as part of their parent."""
     if tag in ("html", "body"):
-        return Element(tag, number, False, False)
+        return Element(tag, number, 0.0)
     names = {w for found in NAMES.findall(attributes) for w in WORD.findall("".join(found).lower())} if "=" in attributes else set()
     content = tag in CONTENT_TAGS or bool(names & CONTENT_NAMES)
-    outside = tag in OUTSIDE_TAGS or bool(names & OUTSIDE_NAMES) and not (content and tag not in OUTSIDE_TAGS and not names & {"comment", "comments", "related"})
-    outside |= (tag == "header" or "header" in names) and not parent.content
+    within = parent.mark > 0
+    outside = names & OUTSIDE_NAMES | ({"header"} & names if not within else set())
+    mark = CONTENT if content else 0.0
+    if tag == "form" and not within:
+        mark += WRAPPER
+    elif tag in OUTSIDE_TAGS or tag == "header" and not within:
+        mark += OUTSIDE_TAG
+    elif names & COMMENTS_NAMES:
+        mark += COMMENTS
+    elif outside and not content:
+        mark += WRAPPER if outside <= WRAPPER_NAMES and not within else OUTSIDE_NAME
+    # Other matter within content is no better for it, and content within content no surer.
+    mark = min(parent.mark, 0.0) + mark if mark < 0 else min(parent.mark + mark, CONTENT)
     own = number if tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else parent.number
-    return Element(tag, own, parent.outside or outside, parent.content or content)
+    return Element(tag, own, mark)
 
 
 def rate(around: Element, text: str, linked: int) -> float:
     """How much a block looks like content (above zero) or boilerplate (below)."""
-    if around.outside:
-        return OUTSIDE
-    if around.content:
-        return INSIDE
-    words = text.count(" ") + 1
-    size = min(PLAIN_LIMIT, PER_WORD * words)
-    return -PLAIN_LIMIT if linked > LINK_SHARE_LIMIT * len(text) else size - 0.5
+    if linked > LINK_SHARE_LIMIT * len(text):
+        return around.mark + LINKS
+    return around.mark + min(LENGTH_LIMIT, PER_WORD * (text.count(" ") + 1)) - SHORT
 
 
 def content_side(ratings: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
