@@ -154,6 +154,31 @@ def test_url_rules_and_model(spark):
     assert (found[900]["verdict"], found[901]["verdict"]) == ("block", "allow")
 
 
+def test_url_scores_use_exact_counts(spark):
+    rng = random.Random(8)
+    given = [f"http://{''.join(rng.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=30))}.{end}" for end in ("com/", "net/es/") for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
+    judged = urls.judge_urls(rows, "page_id", "url", urls.PAGE_RULES)
+    seen = {v: (Counter(), Counter()) for v in (urls.ALLOW, urls.BLOCK)}
+    text = F.concat("host", "path")
+    found = judged.select("*", text.alias("text"), (F.pmod(F.xxhash64(text), F.lit(urls.CALIBRATION_PARTS)) == 0).alias("kept_out")).collect()
+    padded = lambda r: b"\0" * urls.ORDER + r["text"].encode() + b"\0"
+    for r in found:
+        for at in range(urls.ORDER, len(padded(r)) if not r["kept_out"] else 0):
+            for k in range(urls.ORDER + 1):
+                seen[r["verdict"]][0][padded(r)[at - k : at + 1]] += 1
+                seen[r["verdict"]][1][padded(r)[at - k : at]] += 1
+    for r in found:
+        total = 0.0
+        for at in range(urls.ORDER, len(padded(r))):
+            for verdict, sign in ((urls.ALLOW, 1), (urls.BLOCK, -1)):
+                chance = 1 / 256
+                for k in range(urls.ORDER + 1):
+                    chance = (seen[verdict][0][padded(r)[at - k : at + 1]] + urls.BACK_OFF * chance) / (seen[verdict][1][padded(r)[at - k : at]] + urls.BACK_OFF)
+                total += sign * np.log(chance)
+        assert r["score"] == pytest.approx(total / (len(padded(r)) - urls.ORDER), abs=1e-9)
+
+
 def test_page_text():
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div><div id=wrap><div class="post">
       <h2>Title</h2><p>One &lt;two&gt; a < b\n three.</p><div class="ad">Buy</div><p>Short<p>Next <a href=x>link</a> word</div><aside>More</aside>
