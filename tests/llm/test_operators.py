@@ -140,6 +140,18 @@ def test_forward_pass_sums_all_segmentations():
     assert np.exp(model.score_words([b"abc"])[0, 0]) == pytest.approx(0.001 + 0.01 + 0.01 + 0.1)
 
 
+def test_language_of_a_text_with_a_long_run_of_unknown_characters(spark):
+    pieces = language.public_pieces(f"{TOKENIZERS}/piece_bpe_32k.model")
+    run = "\U00013000" * 40
+    assert not any(run[0].encode() in p for p in pieces)
+    learned = spark.createDataFrame([("the cat and the dog " + run, "en"), ("der hund und die katze", "de")], "text string, lang string")
+    for known in (learned, learned.withColumn("text", F.replace("text", F.lit(run), F.lit("")))):
+        model = language.learn_languages(known, "text", "lang", pieces)
+        assert np.isfinite(model.chances).all()
+        found = frame(spark, [f"the dog and the cat {run} and the dog"]).select(language.predict_language(F.col("text"), model).alias("p")).first()["p"]
+        assert found["lang_pred"] == "en" and 0.5 < found["score"] <= 1
+
+
 def test_url_rules_and_model(spark):
     given = [("https://A.Example.com/en/x?q", "a.example.com", "/en/x", "example.com/en/", "block"), ("http://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
              ("http://xcom/", "xcom", "/", None, None), ("http://b.com", "b.com", "", None, None), ("http://s.net/es/", "s.net", "/es/", "net/es/", "block"),

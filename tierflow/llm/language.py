@@ -14,6 +14,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,6 @@ UNKNOWN = "und"
 LONGEST_PIECE = 16
 #: Longer runs without white space are scored in parts of this many bytes.
 LONGEST_WORD = 128
-#: Each byte's probability is multiplied by this, and the logarithm taken off again, so that long words do not underflow.
-BYTE_SCALE = 8.0
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
 
@@ -75,12 +74,17 @@ class Vocabulary:
 
 
 def forward(spans: list[tuple[int, int, np.ndarray, np.ndarray]], chances: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Summed probability of all segmentations up to each byte, by word and language."""
-    sums = np.zeros((words.shape[1] + 1, len(words), chances.shape[1]))
-    sums[0] = 1.0
-    for i, j, rows, pieces in spans:
-        sums[j, rows] += sums[i, rows] * chances[pieces] * BYTE_SCALE ** (j - i)
-    return sums
+    """Logarithm of the summed probability of all segmentations up to each byte, by word and language.
+
+    Sums are taken relative to the byte before, so that no run of rare bytes underflows.
+    """
+    logs = np.zeros((words.shape[1] + 1, len(words), chances.shape[1]))
+    for j, ending in groupby(spans, key=lambda span: span[1]):
+        total = np.zeros(logs.shape[1:])
+        for i, _, rows, pieces in ending:
+            total[rows] += np.exp(logs[i, rows] - logs[j - 1, rows]) * chances[pieces]
+        logs[j] = logs[j - 1] + np.log(total)
+    return logs
 
 
 def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -111,9 +115,7 @@ class LanguageModel:
         """Log-probability of every word in every language."""
         scores = np.empty((len(words), len(self.languages)))
         for places, rows in by_length(words):
-            n = rows.shape[1]
-            total = forward(self.vocabulary.spans(rows), self.chances, rows)[n]
-            scores[places] = np.log(total) - n * np.log(BYTE_SCALE)
+            scores[places] = forward(self.vocabulary.spans(rows), self.chances, rows)[-1]
         return scores
 
 
@@ -163,12 +165,13 @@ def expected_pieces(vocabulary: Vocabulary, words: list[bytes], counts: np.ndarr
     expected, even = np.zeros(vocabulary.size), np.full((vocabulary.size, 1), 1 / vocabulary.size)
     for places, words_here in by_length(words):
         n, spans = words_here.shape[1], vocabulary.spans(words_here)
-        before, after = forward(spans, even, words_here)[:, :, 0], np.zeros((n + 1, len(words_here)))
-        after[n] = counts[places] / before[n]
+        logs, reached = forward(spans, even, words_here)[:, :, 0], np.zeros((n + 1, len(words_here)))
+        # How often a piece is expected to end at each byte, shared out among the pieces that can end there.
+        reached[n] = counts[places]
         for i, j, rows, pieces in reversed(spans):
-            through = after[j, rows] * BYTE_SCALE ** (j - i) / vocabulary.size
-            after[i, rows] += through
-            expected += np.bincount(pieces, before[i, rows] * through, vocabulary.size)
+            through = reached[j, rows] * np.exp(logs[i, rows] - logs[j, rows]) / vocabulary.size
+            reached[i, rows] += through
+            expected += np.bincount(pieces, through, vocabulary.size)
     return expected
 
 
