@@ -166,13 +166,22 @@ def test_url_rules_and_model(spark):
     assert (found[900]["verdict"], found[901]["verdict"]) == ("block", "allow")
 
 
+def test_url_evidence_in_queries_and_without_scheme(spark):
+    given = [f"http://site{i}.{end}" for i in range(80) for end in (f"com/show?id={i}&kind=recipe", f"net/es/show?id={i}&kind=casino")]
+    odd = ["http://other.org/show?id=7&kind=recipe", "http://other.org/show?id=7&kind=casino", "other.org/show?id=7&kind=recipe", "other.org/show?id=7&kind=casino"]
+    rows = spark.createDataFrame(list(enumerate(odd + given)), "page_id long, url string")
+    found = {r["id"]: r for r in urls.judge_urls(rows, "page_id", "url", urls.PAGE_RULES).where("id < 4").collect()}
+    assert found[0]["score"] > found[1]["score"] and found[2]["score"] > found[3]["score"]
+    assert [found[i]["host"] for i in range(4)] == ["other.org", "other.org", "", ""]
+
+
 def test_url_scores_use_exact_counts(spark):
     rng = random.Random(8)
     given = [f"http://{''.join(rng.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=30))}.{end}" for end in ("com/", "net/es/") for _ in range(400)]
     rows = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
     judged = urls.judge_urls(rows, "page_id", "url", urls.PAGE_RULES)
     seen = {v: (Counter(), Counter()) for v in (urls.ALLOW, urls.BLOCK)}
-    text = F.concat("host", "path")
+    text = F.element_at(F.array(*map(F.lit, given)), F.col("id").cast("int") + 1)
     found = judged.select("*", text.alias("text"), (F.pmod(F.xxhash64(text), F.lit(urls.CALIBRATION_PARTS)) == 0).alias("kept_out")).collect()
     padded = lambda r: b"\0" * urls.ORDER + r["text"].encode() + b"\0"
     for r in found:

@@ -155,12 +155,12 @@ def best_threshold(decided: DataFrame) -> float:
 def judge_urls(pages: DataFrame, id_col: str, url_col: str, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Return id, host, path, the rule that fits, the verdict and the models' score for every row.
 
-    The models see host and path only.  Null URLs and URLs without ``://``
-    have neither and are judged as an empty string.
+    The models see the whole URL.  URLs without ``://`` have neither host nor
+    path, so no rule fits them; null URLs are judged as an empty string.
     """
     host, path = split_url(F.col(url_col))
-    parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    found = parts.withColumn("url", F.concat("host", "path")).withColumn("found", match_rule(F.col("host"), F.col("path"), rules))
+    parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), F.col(url_col).alias("url"))
+    found = parts.withColumn("url", F.coalesce(F.col("url"), F.lit(""))).withColumn("found", match_rule(F.col("host"), F.col("path"), rules))
     judged = materialize(found.select("id", "host", "path", "url", "found.rule", "found.verdict",
                                       F.shiftright(F.monotonically_increasing_id(), GROUP_BITS).alias("group")), "url-rules")
     decided, kept_out = F.col("verdict").isNotNull(), F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_PARTS)) == 0
