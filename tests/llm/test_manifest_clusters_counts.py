@@ -97,8 +97,8 @@ def test_token_counts_match_the_tokenizer(spark, folder, monkeypatch):
     for r in rows:
         n = len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)
         expected[r.doc_id] = (len((r.text or "").encode()), n, n > 2048)
-    for common in (token_counts.COMMON, 10):
-        monkeypatch.setattr(token_counts, "COMMON", common)
+    for common in (token_counts.COMMON_BYTES, 320):
+        monkeypatch.setattr(token_counts, "COMMON_BYTES", common)
         found = token_counts.document_token_counts(spark, folder).collect()
         assert len(found) == len(rows) and {r[0]: tuple(r)[1:] for r in found} == expected
 

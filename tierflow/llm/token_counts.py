@@ -25,10 +25,10 @@ from tokenizers import Tokenizer
 
 from tierflow.llm.storage import bound_batches, materialize, read_texts
 
-#: A word is common if it is at least one in so many; so there are no more common words than this.
-COMMON = 1 << 17
-#: Common words are no longer than this in bytes, which bounds what every task receives.
-COMMON_BYTES = 64
+#: Every task receives the common words: 16 MB at most, however large the table is.
+COMMON_BYTES = 16 << 20
+#: A word of up to this many bytes is common if its share of all words pays for that many of the common bytes; a longer one pays for its length.
+WORD_BYTES = 32
 
 
 def word_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -79,8 +79,8 @@ def count_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: st
     counts = word_counts(docs, id_col, text_col)
     words = counts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("uses"))
     words = materialize(word_tokens(words, tokenizer_json), "word-tokens")
-    uses = words.agg(F.sum("uses")).first()[0] or 0
-    is_common = (F.col("uses") * COMMON >= uses) & (F.length("word") <= COMMON_BYTES)
+    uses = float(words.agg(F.sum("uses")).first()[0] or 1)
+    is_common = F.col("uses") / uses * COMMON_BYTES >= F.greatest(F.length("word"), F.lit(WORD_BYTES))
     common = F.broadcast(words.where(is_common).select("word", "n_tokens"))
     sized = counts.where(F.col("word").isNull()).select("id", F.col("n").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
     weighed = ("id", F.lit(0).cast("long").alias("n_bytes"), (F.col("n") * F.col("n_tokens")).alias("n_tokens"))
