@@ -69,9 +69,13 @@ def test_malformed_bodies_are_rejected(spark, sf0001):
     good = spark.read.parquet(f"{sf0001}/weather_responses.parquet").where("http_status = 200 and body like '%}' and body like '%\"cloud\"%'")
     body = good.select("body").first()[0]
     bodies = [body, body.replace('"', "'"), body.replace('"cloud":', '"cloud":NaN,"x":'), body + " trailing", body + body, None]
+    # What follows the first value would complete the text that the parser wraps around a body.
+    bodies += [body + end for end in (', "x": 2', ',"v":' + body, '],"v":[' + body, "]}", '],"x":[1', "}")]
+    mistyped = body.replace('"cloud":', '"cloud":"many","x":')
+    bodies += [mistyped, "5", '"text"', "[1, 2]", "{}", mistyped + ', "x": 2', mistyped + "]}", " "]
     rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
     parsed = with_parsed(rows, "body", weather.REPLY_SCHEMA, "reply").select("i", is_well_formed("body", F.col("reply")).alias("ok"))
-    assert [r.ok for r in parsed.orderBy("i").collect()] == [True, False, False, False, False, False]
+    assert [r.ok for r in parsed.orderBy("i").collect()] == [True] + [False] * 11 + [True] * 5 + [False] * 3
 
 
 def test_published_gold_keeps_its_order_over_several_files_per_task(spark):

@@ -22,27 +22,42 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into ``schema`` plus a ``_corrupt_record`` field.
 
     Keys match case-sensitively; missing keys and JSON nulls give NULL.
-    ``_corrupt_record`` holds the wrapped text when it did not parse cleanly,
-    either because it is not well-formed or because a value has another type.
+    ``_corrupt_record`` is NULL only when the text parsed cleanly: it is well-formed
+    and every value has the declared type.
     """
     return unwrapped(parse_wrapped(text, schema), schema)
 
 
+#: Field that marks both ends of a wrapped text.
+MARK = "_mark"
+
+
 def wrapped(text: Column | str) -> Column:
-    """The text as the value of a one-field object, so that anything after its end breaks the object."""
-    return F.concat(F.lit('{"v":'), F.col(text) if isinstance(text, str) else text, F.lit("}"))
+    """The text as the middle one of three list elements.
+
+    Its neighbours hold the text's own size.  Whatever follows the end of the
+    text's first value, be it junk, more keys or closing brackets, breaks the
+    list or moves the marks apart.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    mark = F.concat(F.lit(f'{{"{MARK}":'), F.octet_length(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit('{"v":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
 
 def parse_wrapped(text: Column | str, schema: T.StructType) -> Column:
-    outer = with_corrupt_field(T.StructType([T.StructField("v", schema)]))
+    element = T.StructType([T.StructField(MARK, T.LongType()), *schema.fields])
+    outer = with_corrupt_field(T.StructType([T.StructField("v", T.ArrayType(element))]))
     return F.from_json(wrapped(text), outer, {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def unwrapped(parsed: Column, schema: T.StructType) -> Column:
-    fields = [parsed["v"][f.name].alias(f.name) for f in schema.fields]
-    return F.when(parsed.isNotNull(), F.struct(*fields, parsed[CORRUPT].alias(CORRUPT)))
+    first, value, last = (F.get(parsed["v"], F.lit(i)) for i in range(3))
+    intact = (F.size(parsed["v"]) == 3) & (first[MARK] == last[MARK])
+    corrupt = F.when(parsed[CORRUPT].isNull() & ~F.coalesce(intact, F.lit(False)), F.lit("")).otherwise(parsed[CORRUPT])
+    fields = [value[f.name].alias(f.name) for f in schema.fields]
+    return F.when(parsed.isNotNull(), F.struct(*fields, corrupt.alias(CORRUPT)))
 
 
 def with_parsed(df: DataFrame, text: str, schema: T.StructType, alias: str) -> DataFrame:
@@ -79,11 +94,12 @@ def is_well_formed(text: Column | str, parsed: Column) -> Column:
     Cleanly parsed text is well-formed; only texts flagged as corrupt are
     parsed a second time to tell a type mismatch from broken JSON.
     """
-    t = wrapped(text)
+    again = F.try_parse_json(wrapped(text))
+    first, last = (F.try_variant_get(again, f"$.v[{i}].{MARK}", "bigint") for i in (0, 2))
     return (
-        F.when(t.isNull() | parsed.isNull(), F.lit(False))
+        F.when(parsed.isNull(), F.lit(False))
         .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(t).isNotNull())
+        .otherwise(F.coalesce(first == last, F.lit(False)))
     )
 
 
