@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -142,22 +143,65 @@ def test_batch_merge_replay_is_idempotent(spark):
     folder = tempfile.mkdtemp(prefix="merge-")
     first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
     second = spark.createDataFrame([(2, 99), (3, 30), (3, 31)], "k int, v int")
-    assert merge.merge_batch_into(spark, first, f"{folder}/t", 0, ["k"], ["v"]) == 2
-    assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, ["k"], ["v"]) == 1
-    assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, ["k"], ["v"]) == 1
+    assert merge.merge_batch_into(spark, first, f"{folder}/t", 0, ["k"], ["v"]).count() == 2
+    assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, ["k"], ["v"]).count() == 1
+    assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, ["k"], ["v"]).count() == 1
     rows = sorted((r.k, r.v) for r in spark.read.parquet(f"{folder}/t").collect())
     assert rows == [(1, 10), (2, 20), (3, 30)]
 
 
-def test_batch_merge_prunes_target_by_partition(spark):
-    import os
-
+def test_batch_merge_opens_only_the_dates_of_the_batch(spark):
     folder = tempfile.mkdtemp(prefix="merge-")
     first = spark.createDataFrame([("2025-01-01", 1, 10), ("2025-01-02", 1, 11)], "d string, k int, v int")
     second = spark.createDataFrame([("2025-01-02", 1, 99), ("2025-01-03", 1, 12)], "d string, k int, v int")
-    args = dict(keys=["d", "k"], order=["v"], prune_on="d", partition_by=["d"])
-    assert merge.merge_batch_into(spark, first, f"{folder}/t", 0, **args) == 2
-    assert merge.merge_batch_into(spark, second, f"{folder}/t", 1, **args) == 1
-    assert [f for f in os.listdir(f"{folder}/t/_batch=1") if f.startswith("d=")] == ["d=2025-01-03"]
-    rows = sorted((str(r.d), r.k, r.v) for r in spark.read.parquet(f"{folder}/t").collect())
-    assert rows == [("2025-01-01", 1, 10), ("2025-01-02", 1, 11), ("2025-01-03", 1, 12)]
+    args = dict(keys=["d", "k"], order=["v"], partition="d")
+    assert merge.merge_batch_into(spark, first, f"{folder}/t", 0, **args).count() == 2
+    # A file that nobody can read shows that the other date stays closed.
+    with open(f"{folder}/t/d=2025-01-01/_batch=0/part-broken.parquet", "w") as broken:
+        broken.write("made up")
+    for _ in range(2):
+        assert [tuple(r) for r in merge.merge_batch_into(spark, second, f"{folder}/t", 1, **args).collect()] == [("2025-01-03", 1, 12)]
+    rows = merge.read_partitions(spark, f"{folder}/t", second.schema, "d", ["2025-01-02", "2025-01-03", "2025-01-04"])
+    assert sorted(map(tuple, rows.collect())) == [("2025-01-02", 1, 11), ("2025-01-03", 1, 12)]
+
+
+def files_of(folder):
+    return {str(f.relative_to(folder)): f.stat().st_mtime_ns for f in Path(folder).rglob("part-*.parquet")}
+
+
+def test_silver_update_changes_only_dates_with_changes(spark):
+    silver = tempfile.mkdtemp(prefix="update-") + "/silver"
+    responses = sample(spark)
+    # The next day brings one new minute; one minute of the sample is revised, another polled again unchanged.
+    later = [poll(7, 1500, [reading(1440)]), poll(8, 1510, [reading(1440), reading(5, travel=3.3), reading(0)]),
+             poll(9, 5000, [reading(2880, travel=None)])]
+    traffic.silver_first_arrival(traffic.bronze_readings(responses)).write.partitionBy("date").parquet(silver)
+    before = files_of(silver)
+
+    def run(replies):
+        return {str(r.date): tuple(r)[1:] for r in traffic.update_silver(spark, replies, silver).collect()}
+
+    everything = responses.unionByName(spark.createDataFrame(later, RESPONSES))
+    counts = run(everything)
+    fields = [*traffic.MERGE_KEY, *traffic.RECORD_SCHEMA.names]
+    expected = traffic.silver_latest(traffic.bronze_readings(everything))
+    stored = traffic.read_silver(spark, silver)
+    assert drop_pos(stored.select(*fields).collect()) == drop_pos(expected.select(*fields).collect())
+    # Revised: minutes 5 and 15; the late reading of days before lies alone on its date.
+    assert counts == {"2025-01-24": (0, 0, 1, 0, 0), "2025-01-27": (0, 2, 5, 2, 0), "2025-01-28": (1, 0, 0, 1, 0), "2025-01-29": (1, 0, 0, 1, 0)}
+    after = files_of(silver)
+    assert {f for f in before if f in after} == {f for f in before if f.startswith("date=2025-01-24")} != set()
+    assert {k: (0, 0, sum(v[:3]), 0, 0) for k, v in counts.items()} == run(everything) == run(responses)
+    assert files_of(silver) == after
+    assert {r.response_id for r in stored.where("minute(UpdateTime) = minute(timestamp_millis(%d))" % BASE_MS).collect()} >= {1}
+
+
+def test_silver_upsert_into_a_stored_table(spark):
+    silver = tempfile.mkdtemp(prefix="upsert-") + "/silver"
+    responses = sample(spark)
+    everything = [c for c in traffic.READING_COLUMNS if c not in traffic.MERGE_KEY]
+    # The later half comes first: what is stored already must win over older batches.
+    for ids in ([3, 4, 5, 6], [1, 2], [2]):
+        traffic.update_silver(spark, responses.where(F.col("response_id").isin(ids)), silver, everything)
+    expected = traffic.silver_latest(traffic.bronze_readings(responses))
+    assert drop_pos(traffic.read_silver(spark, silver).collect()) == drop_pos(expected.collect())

@@ -1,4 +1,4 @@
-"""Insert-only merges, upserts and their batch counts, without a table format.
+"""Insert-only merges, upserts and updates in place, without a table format.
 
 A merge is an anti join of a batch against the keys already in the target
 followed by an append, so existing rows never change.  Ordering inside a
@@ -10,17 +10,21 @@ task holds many keys), and no window over whole key groups.
 Writers must be single: the anti join and the append are two steps, not
 one transaction.  Replaying a batch is safe when each batch is written to
 its own folder and the anti join excludes that folder (see
-:func:`merge_batch_into`).
+:func:`merge_batch_into`).  Tables that change in place are stored in
+folders by date, and only the dates that change are written
+(:func:`update_partitions`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.session import run_folder
+
 
 def keys_present(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -71,18 +75,6 @@ def insert_unmatched(batch: DataFrame, target_keys: DataFrame | None, keys: Sequ
     return batch.join(existing, cond, "left_anti")
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """New target contents: per key the latest row of target and batch together.
-
-    NULL-key batch rows are dropped.  ``order`` must rank batch rows after
-    the target rows they replace (for example a batch sequence number).
-    """
-    rows = batch.where(keys_present(keys))
-    if target is not None:
-        rows = target.unionByName(rows)
-    return last_per_key(rows, keys, order)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -100,38 +92,96 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path) if path_exists(spark, path) else None
 
 
-PRUNE_VALUES_LIMIT = 1000
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: Iterable) -> DataFrame:
+    """The rows of a stored table that lie in the ``column=value`` folders of some values.
+
+    Other folders are not even listed, so the cost follows the values asked
+    for and not the whole table.  A missing table or folder counts as empty.
+    Values are dates, or text that needs no escaping in a path.
+    """
+    wanted, found = {f"{column}={v}" for v in values}, []
+    if path_exists(spark, path):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        found = [f"{path}/{name}" for name in (entry.getPath().getName() for entry in listed) if name in wanted]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*schema.names)
+
+
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The distinct non-NULL values of a partition column, such as the dates of a batch."""
+    return [r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().collect()]
 
 
 def merge_batch_into(spark: SparkSession, batch: DataFrame, target_path: str, batch_id: int,
                      keys: Sequence[str], order: Sequence[str], batch_col: str = "_batch",
-                     prune_on: str | None = None, partition_by: Sequence[str] = ()) -> int:
-    """Insert a batch's new keys into a target folder; return rows inserted.
-
-    Each batch lands in its own ``<batch_col>=<id>`` partition, overwritten
-    on replay, and the anti join ignores that partition, so a replayed
-    batch recomputes the same rows instead of inserting nothing or twice.
-
-    ``prune_on`` names a key column (such as a date) whose values in a batch
-    are few: the target is then read only for those values, so the cost of a
-    batch does not grow with the whole target.  Writing with ``partition_by``
-    set to that column makes the read skip whole folders; otherwise Parquet
-    statistics skip files.  A batch with more distinct values than
-    :data:`PRUNE_VALUES_LIMIT` reads the whole target, which is equally exact.
+                     partition: str | None = None) -> DataFrame:
+    """Insert a batch's new keys into a stored table; return the rows inserted, as stored.
+
+    Each batch's rows lie in ``<batch_col>=<id>`` folders of their own.  A
+    replayed batch overwrites them, and the anti join ignores them, so it
+    stores the same rows again instead of inserting nothing or twice.  A
+    replay must bring the rows of the first attempt.
+
+    ``partition`` names a key column with few values in a batch, such as a
+    date.  Its folders come first, with the batches inside them, and a batch
+    reads only the folders of its own values.
+    """
+    schema = T.StructType([f for f in batch.schema.fields if f.name != batch_col]).add(batch_col, T.LongType())
+    values = partition_values(batch, partition) if partition else []
+
+    def stored() -> DataFrame | None:
+        return read_partitions(spark, target_path, schema, partition, values) if partition else read_or_none(spark, target_path, schema)
+
+    existing = stored()
+    target_keys = existing.where(F.col(batch_col) != batch_id).select(*keys) if existing is not None else None
+    inserted = insert_new(batch.drop(batch_col), target_keys, keys, order).withColumn(batch_col, F.lit(batch_id).cast("long"))
+    (inserted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*[partition] if partition else [], batch_col).parquet(target_path))
+    return stored().where(F.col(batch_col) == batch_id).drop(batch_col)
+
+
+def update_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      compare: Sequence[str], partition: str) -> DataFrame:
+    """Update matched rows of a stored table and insert new ones, in place.
+
+    ``rows`` has one row per key.  A row whose key is not stored is inserted.
+    It replaces the stored row if it comes later in ``order`` and differs in
+    one of the ``compare`` columns (NULL equals NULL).  Everything else is
+    unchanged.
+
+    The table is stored in folders by ``partition``, a key column such as a
+    date.  Only folders with a change are rewritten, and they are swapped in
+    when all of them are written; the others keep their files.  Returns for
+    every folder ``num_inserted_rows``, ``num_updated_rows`` and
+    ``num_unchanged_rows``.
     """
-    stored = T.StructType([f for f in batch.schema.fields if f.name != batch_col]).add(batch_col, T.LongType())
-    existing = read_or_none(spark, target_path, stored)
-    target_keys = None
-    if existing is not None:
-        target = existing.where(F.col(batch_col) != batch_id)
-        if prune_on is not None:
-            values = [r[0] for r in batch.select(prune_on).where(F.col(prune_on).isNotNull()).distinct()
-                      .limit(PRUNE_VALUES_LIMIT + 1).collect()]
-            if len(values) <= PRUNE_VALUES_LIMIT:
-                target = target.where(F.col(prune_on).isin(values))
-        target_keys = target.select(*keys)
-    inserted = insert_new(batch, target_keys, keys, order)
-    counts = Observation(f"merge_{batch_id}")
-    (inserted.observe(counts, F.count(F.lit(1)).alias("num_inserted_rows")).drop(batch_col)
-     .write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target_path}/{batch_col}={batch_id}"))
-    return int(counts.get["num_inserted_rows"])
+    scratch, schema = run_folder(spark, "update"), rows.schema
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.schema(schema).parquet(f"{scratch}/rows")
+
+    def meet(values: list) -> DataFrame:
+        """Rows and stored rows side by side, with the change that a row brings."""
+        pack = F.struct(*schema.names)
+        new = rows.where(F.col(partition).isin(values)).select(*keys, pack.alias("_new"))
+        old = read_partitions(spark, path, schema, partition, values).select(*keys, pack.alias("_old"))
+        fields = lambda side, names: F.struct(*[F.col(f"{side}.{c}") for c in names])
+        revised = (fields("_new", order) > fields("_old", order)) & ~fields("_new", compare).eqNullSafe(fields("_old", compare))
+        change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNotNull() & revised, "updated")
+        return new.join(old, list(keys), "full_outer").withColumn("_change", change)
+
+    counts = [F.count_if(F.col("_change") == kind).alias(f"num_{kind}_rows") for kind in ("inserted", "updated")]
+    (meet(partition_values(rows, partition)).where(F.col("_change").isNotNull()).groupBy(partition).agg(*counts)
+     .write.parquet(f"{scratch}/changes"))
+    changes = spark.read.parquet(f"{scratch}/changes")
+    changed = partition_values(changes, partition)
+    if changed:
+        kept = F.when(F.col("_change").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
+        (meet(changed).select(kept.alias("_kept")).select("_kept.*").hint("rebalance", partition)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    totals = spark.read.schema(schema).parquet(path).groupBy(partition).agg(F.count(F.lit(1)).alias("_n"))
+    inserted, updated = (F.coalesce(f"num_{kind}_rows", F.lit(0).cast("long")) for kind in ("inserted", "updated"))
+    return totals.join(changes, partition, "left").select(
+        partition, inserted.alias("num_inserted_rows"), updated.alias("num_updated_rows"),
+        (F.col("_n") - inserted - updated).alias("num_unchanged_rows"))

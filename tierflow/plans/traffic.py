@@ -16,6 +16,8 @@ really arrive one after another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from tierflow.functions.temporal import (
     epoch_ms_to_timestamp, epoch_seconds_date, epoch_seconds_hour, epoch_seconds_minute)
 from tierflow.operators.copies import COPIES, count_copies, spread_copies
 from tierflow.operators.flatten import is_well_formed, spread, with_parsed
-from tierflow.operators.merge import first_per_key, keys_present, upsert
+from tierflow.operators.merge import first_per_key, keys_present, last_per_key, update_partitions
 from tierflow.session import run_folder, run_namespace
 from tierflow.sinks import tables
 from tierflow.tables import read_table
@@ -90,12 +92,31 @@ def silver_first_arrival(readings: DataFrame) -> DataFrame:
                          MERGE_KEY, [*BATCH_ORDER, "UpdateTime"])
 
 
-def silver_latest(readings: DataFrame, silver: DataFrame | None = None) -> DataFrame:
-    """Silver after upserting every batch in order: per key the latest batch's
-    reading, the largest ``UpdateTime`` within it; matched keys are updated,
-    new keys inserted, NULL-key readings dropped.  ``silver`` is the current
-    table (``None`` when it does not exist yet)."""
-    return upsert(silver, readings.select(*READING_COLUMNS), MERGE_KEY, [*BATCH_ORDER, "UpdateTime"])
+def silver_latest(readings: DataFrame) -> DataFrame:
+    """Per key the reading of the latest batch holding it, and of those the one with
+    the largest ``UpdateTime``; NULL-key readings are dropped."""
+    return last_per_key(readings.where(keys_present(MERGE_KEY)).select(*READING_COLUMNS),
+                        MERGE_KEY, [*BATCH_ORDER, "UpdateTime"])
+
+
+def update_silver(spark: SparkSession, responses: DataFrame, silver_path: str,
+                  compare: Sequence[str] = tuple(RECORD_SCHEMA.names)) -> DataFrame:
+    """Bring the silver table at ``silver_path`` up to date; return the changes per date.
+
+    New minute keys are inserted, and a stored reading is replaced when a
+    later batch brought other values of the ``compare`` columns.  Silver is
+    stored by date, dates without a change keep their files, and a missing
+    table counts as empty.
+    """
+    changes = update_partitions(spark, silver_path, silver_latest(bronze_readings(responses)), MERGE_KEY,
+                                [*BATCH_ORDER, "UpdateTime"], compare, "date")
+    affected = (F.col("num_inserted_rows") + F.col("num_updated_rows")).alias("num_affected_rows")
+    return changes.select("*", affected, F.lit(0).cast("bigint").alias("num_deleted_rows"))
+
+
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """A silver table stored by date, columns in reading order."""
+    return spark.read.parquet(silver_path).select(*READING_COLUMNS)
 
 
 def silver_plain_merge(readings_with_position: DataFrame) -> DataFrame:
@@ -229,10 +250,11 @@ def traffic_plain_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def traffic_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert all batches in order into silver (written) and return it."""
+    """Upsert all batches into silver, each reading with the batch that brought it last, and return silver."""
     path = run_folder(spark, "traffic") + "/silver_latest"
-    silver_latest(bronze_readings(_responses(spark, sf_dir))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    everything = [c for c in READING_COLUMNS if c not in MERGE_KEY]
+    update_silver(spark, _responses(spark, sf_dir), path, everything)
+    return read_silver(spark, path)
 
 
 def traffic_late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:

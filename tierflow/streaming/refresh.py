@@ -2,7 +2,8 @@
 
 Landed reply files are read as a stream; each micro-batch runs the batch
 transforms inside ``foreachBatch`` and writes every layer's rows for that
-batch into a ``_batch=<id>`` folder, replaced if the batch is replayed.
+batch into ``_batch=<id>`` folders, replaced if the batch is replayed.
+Traffic silver is stored by date first, so a batch opens only its own dates.
 Progress lives in the checkpoint, so a stopped job resumes where it
 stopped: a batch that failed half-way is recomputed and overwrites its own
 folders, and no landed file is processed into the output twice.
@@ -87,10 +88,9 @@ def traffic_batch(root: str):
         readings = traffic.bronze_readings(batch)
         readings.write.mode("overwrite").parquet(_batch_folder(root, "bronze", batch_id))
         bronze = spark.read.parquet(_batch_folder(root, "bronze", batch_id))
-        merge_batch_into(spark, bronze, f"{root}/silver", batch_id, traffic.MERGE_KEY,
-                         [*traffic.BATCH_ORDER, "UpdateTime"], BATCH, prune_on="date", partition_by=["date"])
-        silver_batch = spark.read.schema(bronze.schema).parquet(_batch_folder(root, "silver", batch_id))
-        (traffic.counts_per_reply(batch, silver_batch)
+        inserted = merge_batch_into(spark, bronze, f"{root}/silver", batch_id, traffic.MERGE_KEY,
+                                    [*traffic.BATCH_ORDER, "UpdateTime"], BATCH, partition="date")
+        (traffic.counts_per_reply(batch, inserted)
          .write.mode("overwrite").parquet(_batch_folder(root, "merge_counts", batch_id)))
 
     return run
