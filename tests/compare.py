@@ -15,7 +15,7 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     # A zone other than UTC, so reference SQL that silently depended on the session zone fails here.
     con.execute("SET TimeZone = 'America/Los_Angeles'")
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, "weather_history_replies"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(base_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

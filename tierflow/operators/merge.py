@@ -176,7 +176,7 @@ def update_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: Seq
      .write.parquet(f"{scratch}/changes"))
     changes = spark.read.parquet(f"{scratch}/changes")
     changed = partition_values(changes, partition)
-    if changed:
+    if changed or not path_exists(spark, path):
         kept = F.when(F.col("_change").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
         (meet(changed).select(kept.alias("_kept")).select("_kept.*").hint("rebalance", partition)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))

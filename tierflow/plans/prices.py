@@ -96,6 +96,23 @@ def item_monthly_change(extracts: DataFrame) -> DataFrame:
             .select("item_code", BATCH_COLUMN, "n_prices", "avg_price", "prev_avg_price", "change"))
 
 
+def premise_index(extracts: DataFrame) -> DataFrame:
+    """Each premise's prices relative to the mean price of the same item in the same month; 1 is average.
+
+    Prices are summed per premise, item and month first.  These sums, joined
+    to the short list of item means, give the index, so an item that most
+    rows hold is spread over its premises.
+    """
+    item = ["item_code", BATCH_COLUMN]
+    sums = extracts.groupBy("premise_code", *item).agg(F.sum("price").alias("total"), F.count("price").alias("n"))
+    means = sums.groupBy(*item).agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean_price"))
+    usable = F.col("mean_price") != 0
+    n_prices = F.coalesce(F.sum(F.when(usable, F.col("n"))), F.lit(0).cast("long"))
+    ratios = F.sum(F.when(usable, F.try_divide("total", "mean_price")))
+    return (sums.join(means, item).groupBy("premise_code").agg(n_prices.alias("n_prices"), ratios.alias("ratios"))
+            .select("premise_code", "n_prices", F.try_divide("ratios", "n_prices").alias("price_index")))
+
+
 # ---------------------------------------------------------------- jobs over an input folder
 
 def _extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,3 +169,7 @@ def price_batch_conform(spark: SparkSession, sf_dir: str, month: str = "2025-02"
 
 def price_item_monthly_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     return item_monthly_change(_extracts(spark, sf_dir))
+
+
+def price_premise_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return premise_index(_extracts(spark, sf_dir))

@@ -44,11 +44,11 @@ POLL_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(RECORD_SCHEMA)), T
 
 MERGE_KEY = ["feed_code", "date", "hour", "minute"]
 BATCH_ORDER = ["fetched_at", "response_id"]
-READING_COLUMNS = [
-    "response_id", "feed_code", "fetched_at", "JamsDelay", "TrafficIndexLive", "JamsLength", "JamsCount",
-    "TrafficIndexWeekAgo", "UpdateTimeWeekAgo", "TravelTimeLive", "TravelTimeHistoric", "UpdateTime",
-    "date", "hour", "minute",
-]
+SILVER_SCHEMA = T.StructType(
+    [T.StructField("response_id", L), T.StructField("feed_code", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+     *[T.StructField(f.name, T.TimestampType() if f.name.startswith("UpdateTime") else f.dataType) for f in RECORD_SCHEMA.fields],
+     T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType()), T.StructField("minute", T.IntegerType())])
+READING_COLUMNS = SILVER_SCHEMA.names
 POSITION = "_position"
 
 
@@ -116,7 +116,7 @@ def update_silver(spark: SparkSession, responses: DataFrame, silver_path: str,
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """A silver table stored by date, columns in reading order."""
-    return spark.read.parquet(silver_path).select(*READING_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*READING_COLUMNS)
 
 
 def silver_plain_merge(readings_with_position: DataFrame) -> DataFrame:
@@ -184,6 +184,40 @@ def daily_coverage(silver: DataFrame) -> DataFrame:
                  F.max("UpdateTime").alias("last_reading")))
 
 
+def jam_episodes(silver: DataFrame, lowest_index: int = 50, longest_pause_minutes: int = 15) -> DataFrame:
+    """Each feed's traffic jams: unbroken runs of readings with a high traffic index.
+
+    A lower or NULL index ends a run, and so does a pause that is too long.
+    Runs are found within each day of a feed, which has at most one reading a
+    minute, and then joined across midnight.  That second step sees only the
+    runs at the edges of a day, so even a feed that holds most readings never
+    meets in one task.
+    """
+    rows = silver.select("feed_code", "date", "UpdateTime", "TrafficIndexLive", "JamsLength",
+                         F.coalesce(F.col("TrafficIndexLive") >= lowest_index, F.lit(False)).alias("high"))
+    in_reach = lambda since: F.coalesce(F.unix_micros("UpdateTime") - F.unix_micros(since) <= longest_pause_minutes * 60_000_000, F.lit(False))
+    # What the day before ended with; one row per feed and day.
+    days = rows.groupBy("feed_code", "date").agg(F.max(F.struct("UpdateTime", "high")).alias("last"))
+    days = days.select("feed_code", "date", F.lag("last").over(Window.partitionBy("feed_code").orderBy("date")).alias("before"))
+    day = Window.partitionBy("feed_code", "date").orderBy("UpdateTime")
+    near = (rows.withColumns({"previous": F.lag(F.struct("UpdateTime", "high")).over(day), "is_last": F.lead("UpdateTime").over(day).isNull()})
+            .join(days, ["feed_code", "date"]))
+    joined = near.select("*", (F.col("previous.high") & in_reach("previous.UpdateTime")).alias("goes_on"),
+                         (F.col("previous").isNull() & F.col("before.high") & in_reach("before.UpdateTime")).alias("from_before"))
+    run = F.sum(F.when(F.coalesce("goes_on", F.lit(False)), 0).otherwise(1)).over(day)
+    pieces = joined.withColumn("run", run).where("high").groupBy("feed_code", "date", "run").agg(
+        F.min("UpdateTime").alias("started_at"), F.max("UpdateTime").alias("ended_at"), F.count(F.lit(1)).alias("n_readings"),
+        F.max("TrafficIndexLive").alias("peak_index"), F.max("JamsLength").alias("max_jam_length_km"),
+        F.max(F.coalesce("from_before", F.lit(False))).alias("from_before"), F.max("is_last").alias("is_last"))
+    edge = F.col("from_before") | F.col("is_last")
+    own_start = F.when(~F.col("from_before"), F.col("started_at"))
+    in_order = Window.partitionBy("feed_code").orderBy("started_at")
+    across = pieces.where(edge).withColumn("started_at", F.last(own_start, ignorenulls=True).over(in_order))
+    return (across.unionByName(pieces.where(~edge)).groupBy("feed_code", "started_at")
+            .agg(F.max("ended_at").alias("ended_at"), F.sum("n_readings").alias("n_readings"),
+                 F.max("peak_index").alias("peak_index"), F.max("max_jam_length_km").alias("max_jam_length_km")))
+
+
 def gold_hourly(silver: DataFrame) -> DataFrame:
     """Hour-of-day profile per feed, all dates pooled."""
     return (silver.groupBy("feed_code", "hour")
@@ -265,6 +299,10 @@ def traffic_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily_coverage(_silver(spark, sf_dir))
 
 
+def traffic_jam_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return jam_episodes(_silver(spark, sf_dir))
+
+
 def traffic_gold_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the managed gold table with the hourly profile; return it ordered."""
     root = run_folder(spark, "traffic")

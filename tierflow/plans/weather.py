@@ -12,6 +12,10 @@ into one Spark job; the ``publish_*``/``land_*`` functions write a layer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,18 +121,20 @@ def column_lineage() -> list[tuple[int, str, str, str | None, str | None]]:
 
 # ---------------------------------------------------------------- bronze
 
-def classify_replies(responses: DataFrame) -> DataFrame:
+def classify_replies(responses: DataFrame, schema: T.StructType = REPLY_SCHEMA,
+                     parts: Sequence[str] = ("reply.location", "reply.current")) -> DataFrame:
     """Add ``reply`` (parsed body) and ``outcome`` to landed replies.
 
     ``outcome`` is ``accepted`` for a 200 reply whose body is a JSON object
-    holding a location object and a current object, else the reason it is
-    rejected: ``status``, ``malformed`` or ``error_document``.
+    holding all ``parts`` (by default a location object and a current
+    object), else the reason it is rejected: ``status``, ``malformed`` or
+    ``error_document``.
     """
-    return with_parsed(spread(responses), "body", REPLY_SCHEMA, "reply").withColumn(
+    return with_parsed(spread(responses), "body", schema, "reply").withColumn(
         "outcome",
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(~is_well_formed("body", F.col("reply")), F.lit("malformed"))
-        .when(F.col("reply.location").isNull() | F.col("reply.current").isNull(), F.lit("error_document"))
+        .when(reduce(or_, [F.col(part).isNull() for part in parts]), F.lit("error_document"))
         .otherwise(F.lit(ACCEPTED)),
     )
 
@@ -336,6 +342,34 @@ def latest_rows(gold_metric: DataFrame, n: int = 5) -> DataFrame:
     return top.orderBy(*order)
 
 
+PLACE = ["location", "region", "country"]
+
+
+def current_board(spark: SparkSession, gold_metric: DataFrame, path: str, hours: int = 24) -> DataFrame:
+    """Replace the dashboard table at ``path``: each place's latest conditions and recent temperature range.
+
+    The range covers the ``hours`` up to the place's own latest row, so a
+    place that has been silent for long keeps its last day.  Rows are first
+    reduced to one per place and minute, where partial aggregation absorbs
+    repeated polls; no place is sorted.
+    """
+    rest = [c for c in gold_metric.columns if c not in ("localtime", *PLACE)]
+    minutes = (gold_metric.where(F.col("localtime").isNotNull()).groupBy(*PLACE, "localtime")
+               .agg(F.max(F.struct(*rest)).alias("row"), F.min("temperature_c").alias("low"), F.max("temperature_c").alias("high")))
+    scratch = run_folder(spark, "weather-minutes")
+    minutes.write.parquet(scratch)
+    minutes = spark.read.parquet(scratch)
+    latest = minutes.groupBy(*PLACE).agg(F.max(F.struct("localtime", "row")).alias("latest"))
+    recent = F.col("localtime") > F.col("latest.localtime") - F.make_dt_interval(hours=F.lit(hours))
+    (minutes.join(latest, PLACE).where(recent).groupBy(*PLACE)
+     .agg(F.max("latest").alias("latest"), F.min("low").alias("min_temperature_c"), F.max("high").alias("max_temperature_c"))
+     .select(*PLACE, "latest.localtime",
+             *[f"latest.row.{c}" for c in ("is_day_or_night", "condition", "temperature_c", "humidity_pct", "wind_speed_kph")],
+             "min_temperature_c", "max_temperature_c")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
 def observation_dedup(responses: DataFrame) -> DataFrame:
     """One row per (location, provider update time): the first landed reply.
 
@@ -408,25 +442,36 @@ def rejection_summary(responses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("response_id").alias("n_replies")))
 
 
-def location_coverage(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per listed location: days with an accepted observation, first and last
-    observation, and the longest gap between consecutive observations in hours.
+def observation_spans(responses: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per location: days with an accepted observation, first and last observation and longest gap in seconds.
 
-    Observations are first reduced to distinct provider update times per
-    location (a partial aggregation), so the ordered window runs over at most
-    one row per update slot of a location, however many replies repeat it.
+    With ``start`` and ``end``, both inclusive UTC dates, only observations
+    between them count.  Observations are first reduced to distinct provider
+    update times per location (a partial aggregation), so the ordered window
+    runs over at most one row per update slot of a location, however many
+    replies repeat it.
     """
     times = (accepted_replies(responses)
              .select("location_id", F.col("reply.current.last_updated_epoch").alias("epoch"))
              .where(F.col("epoch").isNotNull())
              .distinct())
+    day = epoch_seconds_date(F.col("epoch"))
+    if start is not None and end is not None:
+        times = times.where(day.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     gap = F.col("epoch") - F.lag("epoch").over(Window.partitionBy("location_id").orderBy("epoch"))
-    per_location = (times.withColumn("gap_s", gap)
-                    .groupBy("location_id")
-                    .agg(F.count_distinct(epoch_seconds_date(F.col("epoch"))).alias("n_days"),
-                         F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"),
-                         F.max("gap_s").alias("max_gap_s")))
-    return (locations.select("location_id", "city").join(per_location, "location_id", "left")
+    return (times.withColumn("gap_s", gap).groupBy("location_id")
+            .agg(F.count_distinct(day).alias("n_days"), F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"),
+                 F.max("gap_s").alias("max_gap_s")))
+
+
+def location_coverage(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per listed location: days with an accepted observation, first and last
+    observation, and the longest gap between consecutive observations in hours."""
+    return location_coverage_columns(locations, observation_spans(responses))
+
+
+def location_coverage_columns(locations: DataFrame, spans: DataFrame) -> DataFrame:
+    return (locations.select("location_id", "city").join(spans, "location_id", "left")
             .select("location_id", "city",
                     F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"),
                     F.timestamp_seconds("first_epoch").alias("first_observation"),
@@ -434,6 +479,15 @@ def location_coverage(responses: DataFrame, locations: DataFrame) -> DataFrame:
                     (F.col("max_gap_s") / 3600.0).alias("max_gap_hours")))
 
 
+def location_coverage_window(responses: DataFrame, locations: DataFrame, start: str = "2025-01-01",
+                             end: str = "2025-03-31") -> DataFrame:
+    """Per listed location: how many days of a date range have an observation, how many have none, and the longest gap."""
+    covered = location_coverage_columns(locations, observation_spans(responses, start, end))
+    n_days = F.date_diff(F.to_date(F.lit(end)), F.to_date(F.lit(start))).cast("bigint") + 1
+    return covered.select("location_id", "city", F.col("n_days").alias("days_observed"), (n_days - F.col("n_days")).alias("days_missing"),
+                          "first_observation", "last_observation", F.col("max_gap_hours").alias("longest_gap_hours"))
+
+
 def request_fanout(locations: DataFrame, start: str = "2025-01-01", end: str = "2025-03-31") -> DataFrame:
     """One history request per location and day, with URL-encoded parameters.
 
@@ -583,6 +637,10 @@ def weather_latest_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_rows(_gold_metric(spark, sf_dir))
 
 
+def weather_current_board(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return current_board(spark, _gold_metric(spark, sf_dir), run_folder(spark, "weather") + "/dashboard")
+
+
 def weather_observation_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return observation_dedup(_responses(spark, sf_dir))
 
@@ -603,5 +661,9 @@ def weather_location_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return location_coverage(_responses(spark, sf_dir), read_table(spark, sf_dir, "weather_locations"))
 
 
+def weather_location_coverage_window(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return location_coverage_window(_responses(spark, sf_dir), read_table(spark, sf_dir, "weather_locations"))
+
+
 def weather_request_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_fanout(read_table(spark, sf_dir, "weather_locations"))
