@@ -3,6 +3,9 @@
 import json
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tierflow.plans import weather
 from tierflow.sinks import jdbc
 from tierflow.sources import http
@@ -36,6 +39,30 @@ def test_append_creates_then_appends(spark):
         assert total.rows_written == expected_total
 
 
+def test_a_repeated_task_adds_no_row_twice(spark):
+    url = derby_url()
+    rows = spark.createDataFrame([(i % 3, None if i % 4 else f"text {i % 3}") for i in range(20)], "id bigint, `my note` string").repartition(4)
+    path = tempfile.mkdtemp(prefix="load-") + "/rows"
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    jdbc.append_rows(rows, url, "RAW", DERBY)
+    # Tasks that fail after their commit leave their rows in the loading table and write them again.
+    jdbc.stage_rows(rows, url, "RAW_LOAD", DERBY)
+    jdbc.stage_rows(rows, url, "RAW_LOAD", DERBY)
+    assert jdbc.move_rows(spark, rows.columns, url, "RAW_LOAD", "RAW", DERBY) == 20
+    stored = spark.read.format("jdbc").options(url=url, dbtable="RAW", **DERBY).load()
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect() * 2))
+
+
+def test_a_failed_load_leaves_the_table_as_it_was(spark):
+    url = derby_url()
+    jdbc.append_rows(spark.createDataFrame([(1, "a")], "id bigint, note string"), url, "RAW", DERBY)
+    broken = spark.range(8, numPartitions=4).select("id", F.when(F.col("id") == 7, F.raise_error(F.lit("made up"))).cast("string").alias("note"))
+    with pytest.raises(Exception, match="made up"):
+        jdbc.append_rows(broken, url, "RAW", DERBY)
+    assert jdbc.count_rows(spark, url, "RAW", DERBY).first()[0] == 1
+
+
 class FlakyService:
     """A made-up service: fails each URL's first call with 503, then answers."""
 
