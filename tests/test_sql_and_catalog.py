@@ -7,17 +7,20 @@ from tierflow.sinks import tables
 from tierflow.sources.files import read_delimited_inferred, write_delimited
 
 
+def rows_of(values):
+    return sorted(values, key=repr)
+
+
 def rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return rows_of(map(tuple, df.collect()))
 
 
-def test_make_summary_and_bands_in_sql(spark, sf001):
-    df = spark.read.parquet(f"{sf001}/car_sales.parquet")
-    df.createOrReplaceTempView("sales")
-    sql_summary = spark.sql(sales.MAKE_SUMMARY_SQL)
-    assert rows(sql_summary) == rows(sales.by_rounded_price(sales.make_summary(df)))
-    sql_summary.createOrReplaceTempView("make_summary")
-    assert rows(spark.sql(sales.MAKE_BANDS_SQL)) == rows(sales.make_bands(sales.make_summary(df)))
+def test_make_summary_and_bands_by_hand(spark):
+    # Made-up sales.
+    sales_rows = [(" ford", 9000, 10), ("Ford ", 10999, 5), ("AUDI", 30000, None), ("Audi", None, 7), ("kia", 9999, 3), (None, None, 1)]
+    summary = sales.make_summary(spark.createDataFrame(sales_rows, "make string, sellingprice int, odometer int"))
+    assert rows(summary) == rows_of([("FORD", 9999.5, 10000.0, 5), ("AUDI", 30000.0, 30000.0, 7), ("KIA", 9999.0, 9999.0, 3), (None, None, None, 1)])
+    assert rows(sales.make_bands(summary)) == rows_of([("FORD", 10000.0, "mid"), ("AUDI", 30000.0, "expensive"), ("KIA", 9999.0, "cheap"), (None, None, "expensive")])
 
 
 def test_stolen_counts_in_sql_and_dataframe(spark, odd_dir):

@@ -68,22 +68,20 @@ def test_weather_refresh_equals_batch_gold(spark, sf0001):
     assert got == sorted(map(tuple, batch.collect()), key=repr)
 
 
-def test_hourly_windows_drop_repeats_and_late_readings(spark):
+def test_hourly_windows_report_every_hour_and_drop_repeats(spark):
     from tests.test_traffic_merge import RESPONSES, poll, reading
 
     root = tempfile.mkdtemp(prefix="stream-")
-    # A poll six hours later moves the watermark past the sample's windows, so they are emitted.
-    later = spark.createDataFrame([poll(9, 400, [reading(400)])], RESPONSES)
-    responses = traffic_sample(spark).unionByName(later)
+    responses = traffic_sample(spark).unionByName(spark.createDataFrame([poll(9, 400, [reading(400)])], RESPONSES))
     landing = arrival_files(responses, f"{root}/landing", ["fetched_at", "response_id"])
-    query = windows.start_hourly_windows(spark, landing, f"{root}/out", f"{root}/ckpt", responses.schema,
-                                         max_files_per_trigger=1)
-    refresh.run_to_end(query)
-    rows = spark.read.parquet(f"{root}/out").collect()
-    assert rows and all(r.window_end - r.window_start == dt.timedelta(hours=1) for r in rows)
-    assert all(r.window_start >= dt.datetime(2025, 1, 27) for r in rows)
-    first = min(rows, key=lambda r: r.window_start)
-    assert first.n_readings == 3  # minutes 0, 5 and 10 of the first hour, each once despite repeats
+    args = (spark, landing, f"{root}/out", f"{root}/ckpt", responses.schema)
+    refresh.run_to_end(windows.start_hourly_windows(*args, max_files_per_trigger=1))
+    # The next run brings a reading that is hours late, and another one of the last hour.
+    spark.createDataFrame([poll(10, 410, [reading(2, travel=9.0), reading(402, travel=2.5)])], RESPONSES).write.mode("append").parquet(landing)
+    refresh.run_to_end(windows.start_hourly_windows(*args, max_files_per_trigger=1))
+    found = {(r.feed_code, r.window_start.hour): (r.n_readings, r.avg_time_per_km)
+             for r in windows.read_hourly_windows(spark, f"{root}/out").collect() if r.window_start >= dt.datetime(2025, 1, 27)}
+    assert found == {("F1", 17): (3, 1.5), ("F1", 18): (3, 1.5), ("F2", 17): (1, 1.5), ("F1", 0): (2, 2.0)}
 
 
 def test_scheduled_traffic_runs_equal_the_one_pass_silver(spark):

@@ -135,14 +135,6 @@ def test_latest_rows_are_the_tail_of_the_order(spark, sf001):
     assert weather.earliest_rows(gold, 5).collect() == everything[:5]
 
 
-def test_column_report_lists_all_bronze_columns(spark, sf001):
-    rows = weather.weather_column_names(spark, sf001).collect()
-    assert [r.position for r in rows] == list(range(1, 40))
-    assert rows[0].bronze_name == "location.name" and rows[0].gold_name == "location"
-    assert sum(r.gold_tables == "both" for r in rows) == 9
-    assert sum(r.gold_name is None for r in rows) == 18
-
-
 def test_request_fanout_encodes_like_form_encoding(spark):
     from urllib.parse import quote_plus
 

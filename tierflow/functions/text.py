@@ -18,11 +18,6 @@ def clean_key(c: Column | str) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-def strip_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (tabs included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 _MONTHLY_RENT = r"^RM (\d+(?: \d+)*) per month$"
 
 

@@ -108,17 +108,6 @@ def gold_display_names(columns: list[str]) -> list[str]:
     return [by_snake[c] for c in columns]
 
 
-def column_lineage() -> list[tuple[int, str, str, str | None, str | None]]:
-    """(position, bronze path, silver name, gold name, gold tables) per bronze column."""
-    rows = []
-    for i, (path, silver, disp) in enumerate(zip(BRONZE_PATHS, silver_columns(), silver_display_names()), 1):
-        gold = gold_name_of(disp)
-        in_metric, in_imperial = gold in METRIC_COLUMNS, gold in IMPERIAL_COLUMNS
-        tables = "both" if in_metric and in_imperial else "metric" if in_metric else "imperial" if in_imperial else None
-        rows.append((i, path, silver, gold if tables else None, tables))
-    return rows
-
-
 # ---------------------------------------------------------------- bronze
 
 def classify_replies(responses: DataFrame, schema: T.StructType = REPLY_SCHEMA,
@@ -532,11 +521,6 @@ def load_raw_to_database(spark: SparkSession, responses: DataFrame, landing_path
     return jdbc.append_rows(spark.read.parquet(landing_path), url, table, properties)
 
 
-def lineage_frame(spark: SparkSession) -> DataFrame:
-    schema = "position int, bronze_name string, silver_name string, gold_name string, gold_tables string"
-    return spark.createDataFrame(column_lineage(), schema)
-
-
 # ---------------------------------------------------------------- jobs over an input folder
 #
 # Each job takes the session and the folder holding the input tables.  Jobs
@@ -597,14 +581,6 @@ def weather_gold_imperial(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_published_gold(spark, path)
 
 
-def weather_column_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How each bronze column is named in silver and gold, and which gold tables keep it."""
-    bronze = _bronze(spark, sf_dir)
-    if bronze.columns != BRONZE_COLUMNS:
-        raise ValueError("bronze columns differ from the declared reply schema")
-    return lineage_frame(spark)
-
-
 def weather_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.completeness(_bronze(spark, sf_dir))
 

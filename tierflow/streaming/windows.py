@@ -4,7 +4,11 @@ Readings repeat across consecutive polls, so each (feed, reading time) is
 kept once with ``dropDuplicatesWithinWatermark``; the watermark bounds both
 that de-duplication state and the window state.  A reading older than the
 watermark (the latest reading time seen minus the allowed lateness) is
-dropped, and a window is emitted once the watermark passes its end.
+dropped.
+
+Every micro-batch stores the windows that it changed, with their figures so
+far.  The newest figures of a window count, so the last hours of a finished
+run are there as well, although no later reading ever closes them.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tierflow.operators.merge import last_per_key
 from tierflow.plans import traffic
-from tierflow.streaming.refresh import reply_stream
+from tierflow.streaming.refresh import BATCH, reply_stream
 
 
 def hourly_windows(readings: DataFrame, lateness: str = "2 hours", window: str = "1 hour") -> DataFrame:
@@ -33,8 +38,17 @@ def hourly_windows(readings: DataFrame, lateness: str = "2 hours", window: str =
 def start_hourly_windows(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                          schema: T.StructType, lateness: str = "2 hours",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append finished windows to Parquet files in ``out_dir`` (exactly once via the file sink log)."""
+    """Store changed windows in ``out_dir``, one folder per micro-batch; a replayed batch replaces its own."""
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
+
     readings = traffic.bronze_readings(reply_stream(spark, landing_dir, schema, max_files_per_trigger))
-    return (hourly_windows(readings, lateness).writeStream.outputMode("append").format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (hourly_windows(readings, lateness).writeStream.outputMode("update").foreachBatch(store)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest figures of every window that a stream has stored."""
+    stored = spark.read.parquet(out_dir)
+    return last_per_key(stored, ["feed_code", "window_start", "window_end"], [BATCH]).drop(BATCH)
