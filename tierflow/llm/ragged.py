@@ -9,8 +9,10 @@ from types import ModuleType
 
 import numpy as np
 
-#: Distinct pieces whose values a task keeps; beyond that it forgets them between batches.
-KNOWN_PIECES = 500_000
+#: Memory for distinct pieces and their values that a task keeps; beyond that it forgets them between batches.
+KNOWN_BYTES = 64 << 20
+#: What a piece takes beside its own characters: an object, a place in a table and one in a list.
+PIECE_BYTES = 160
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,10 +58,11 @@ class PieceCache:
 
     def forget(self) -> None:
         self.known, self.values, self.lengths = Numbered(), np.empty(0, self.dtype), np.empty(0, np.int64)
+        self.held = 0
 
     def encode(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The values of the texts, one text after another, and the number of values of each."""
-        if len(self.known) > KNOWN_PIECES:
+        if self.held + self.values.nbytes + self.lengths.nbytes > KNOWN_BYTES:
             self.forget()
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, counts.sum())
@@ -68,6 +71,7 @@ class PieceCache:
             values, lengths = self.encode_pieces(fresh)
             self.values = np.concatenate([self.values, values.astype(self.dtype)])
             self.lengths = np.concatenate([self.lengths, lengths])
+            self.held += sum(map(len, fresh)) + PIECE_BYTES * len(fresh)
         return gather(self.values, self.lengths, numbers, counts)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from tierflow.llm.ragged import PieceCache, kept_in_worker, starts_of
+from tierflow.llm.ragged import PieceCache, gather, kept_in_worker, starts_of
 from tierflow.llm.storage import bound_batches, read_texts
 from tierflow.session import run_folder
 
@@ -40,6 +40,8 @@ BLOCK = 256
 ZEROS = bytes(BLOCK)
 HEAD, TAIL = 12, 4
 READ_BYTES = 16 << 20
+#: Runs of letters or signs that the tokenizer gets in one call.
+RUNS_TOGETHER = 200
 #: Words of ASCII signs and composed Latin letters, whose lower case needs no context.
 PLAIN = re.compile(r"[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
 
@@ -123,21 +125,37 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[list[str]], tuple[np.nda
     tokenizer itself keeps apart, so each distinct run is encoded only once.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    added = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
+    has_added = re.compile("|".join(re.escape(t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]) or r"(?!)").search
     runs = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+").findall
 
-    def encode_runs(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()), lengths
+    def encode_runs(fresh: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of runs, many in one call, and of whole pieces (kept apart by a tuple), one by one."""
+        whole = [i for i, run in enumerate(fresh) if isinstance(run, tuple)]
+        plain = [run for run in fresh if isinstance(run, str)]
+        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for at in range(0, len(plain), RUNS_TOGETHER):
+            part = plain[at : at + RUNS_TOGETHER]
+            found = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+        ids, counts = np.concatenate(ids), np.concatenate(counts)
+        if whole:
+            found = [e.ids for e in tokenizer.encode_batch_fast([fresh[i][0] for i in whole], add_special_tokens=False)]
+            own = np.fromiter(map(len, found), np.int64, len(found))
+            ids, counts = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.int32, own.sum())]), np.concatenate([counts, own])
+            place = np.empty(len(fresh), np.int64)
+            place[np.setdiff1d(np.arange(len(fresh)), whole)] = np.arange(len(plain))
+            place[whole] = np.arange(len(plain), len(fresh))
+            ids, counts = gather(ids, counts, place, np.ones(len(fresh), np.int64))
+        return ids, counts
 
     known_runs = PieceCache(encode_runs)
 
-    def cut(piece: bytes) -> list[str]:
+    def cut(piece: bytes) -> list[str | tuple[str]]:
         text = piece.decode()
-        if (text.isascii() and text.isprintable() or PLAIN(text)) and not any(t in text for t in added):
+        if (text.isascii() and text.isprintable() or PLAIN(text)) and not has_added(text):
             return runs(text.lower())
-        return [text]
+        return [(text,)]
 
     pieces = PieceCache(lambda fresh: known_runs.encode(list(map(cut, fresh))))
     return lambda texts: pieces.encode([t.encode().split() for t in texts])
@@ -202,7 +220,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     columns = index.columns
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, root), crc = open_folder(folder), Crc32c()
+        # Keeping the checksum tables lets go of the word caches of the tasks that wrote.
+        (system, root), crc = open_folder(folder), kept_in_worker("crc", Crc32c)
         for batch in batches:
             files, offsets = batch.column("file").to_numpy(zero_copy_only=False), batch.column("offset").to_numpy()
             lengths = batch.column("payload_bytes").to_numpy()
