@@ -28,9 +28,8 @@ from tierflow.llm.ragged import PieceCache, kept_in_worker, starts_of
 from tierflow.llm.storage import bound_batches, read_texts
 
 UNKNOWN = "und"
-LONGEST_PIECE = 16
-#: Longer runs without white space are scored in parts of this many bytes.
-LONGEST_WORD = 128
+#: Runs without white space that are longer than this in bytes are cut where no piece of the vocabulary crosses.
+LONG_WORD = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
 
@@ -40,7 +39,8 @@ class Vocabulary:
 
     def __init__(self, pieces: list[bytes]):
         # Every single byte is a piece, so every word has a segmentation.
-        pieces = sorted({bytes([b]) for b in range(256)} | {p for p in pieces if 0 < len(p) <= LONGEST_PIECE})
+        pieces = sorted({bytes([b]) for b in range(256)} | {p for p in pieces if p})
+        self.sizes = sorted(set(map(len, pieces)))
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.size = hashes[order], len(pieces)
@@ -54,24 +54,56 @@ class Vocabulary:
             value = (value * int(BASE) + byte + 1) % 2**64
         return value
 
+    def pieces_in(self, prefix: np.ndarray, start: np.ndarray | int, end: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which spans of ``size`` bytes are pieces, and which pieces, from the hashes before ``start`` and ``end``."""
+        value = prefix[end] - prefix[start] * np.uint64(pow(int(BASE), size, 1 << 64))
+        rows = np.flatnonzero(self.present[value >> np.uint64(64 - FILTER_BITS)])
+        at = np.minimum(np.searchsorted(self.hashes, value[rows]), self.size - 1)
+        hit = self.hashes[at] == value[rows]
+        return rows[hit], at[hit]
+
     def spans(self, words: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """Where pieces lie in words of one length: start, end, the words that have one there, and the pieces."""
         n = words.shape[1]
-        prefix, power = np.zeros((n + 1, len(words)), np.uint64), np.cumprod(np.full(LONGEST_PIECE, BASE))
+        prefix = np.zeros((n + 1, len(words)), np.uint64)
         for i in range(n):
             prefix[i + 1] = prefix[i] * BASE + words[:, i] + np.uint64(1)
         found = []
         for j in range(1, n + 1):
-            for i in range(max(0, j - LONGEST_PIECE), j):
-                value = prefix[j] - prefix[i] * power[j - i - 1]
-                rows = np.flatnonzero(self.present[value >> np.uint64(64 - FILTER_BITS)])
-                value = value[rows]
-                at = np.minimum(np.searchsorted(self.hashes, value), self.size - 1)
-                hit = self.hashes[at] == value
-                if hit.any():
-                    found.append((i, j, rows[hit], at[hit]))
+            for size in reversed(self.sizes):
+                if size <= j:
+                    rows, pieces = self.pieces_in(prefix, j - size, j, size)
+                    if len(rows):
+                        found.append((j - size, j, rows, pieces))
         return found
 
+    def cut(self, word: bytes) -> list[bytes]:
+        """Cut a long run of bytes wherever no piece crosses.
+
+        Every segmentation has a border there, so the parts' probabilities
+        multiply to that of the whole run: nothing is lost.  Scripts without
+        spaces fall into parts of a few characters.
+        """
+        data, prefix = np.frombuffer(word, np.uint8), np.zeros(len(word) + 1, np.uint64)
+        # The hash of a run's first bytes is a sum of powers, so all of them come from one running sum.
+        powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(word), b, np.uint64))) for b in (int(BASE), pow(int(BASE), -1, 1 << 64)))
+        prefix[1:] = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * inverses[1:]) * powers[1:]
+        crossed = np.zeros(len(word) + 1, np.int64)
+        for size in self.sizes[1:]:
+            if size <= len(word):
+                starts = self.pieces_in(prefix, np.arange(len(word) - size + 1), np.arange(size, len(word) + 1), size)[0]
+                crossed[starts + 1] += 1
+                crossed[starts + size] -= 1
+        borders = [*np.flatnonzero(np.cumsum(crossed)[:-1] == 0).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(borders, borders[1:])]
+
+    def words_of(self, text: str) -> list[bytes]:
+        """Lower-cased words, each with a leading space; very long ones in parts."""
+        words = [b" " + w for w in text.lower().encode().split()]
+        if max(map(len, words), default=0) <= LONG_WORD:
+            return words
+        return [part for w in words for part in (self.cut(w) if len(w) > LONG_WORD else (w,))]
+
 
 def forward(spans: list[tuple[int, int, np.ndarray, np.ndarray]], chances: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Logarithm of the summed probability of all segmentations up to each byte, by word and language.
@@ -97,14 +129,6 @@ def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield part, data[starts[part][:, None] + np.arange(n)]
 
 
-def words_of(text: str) -> list[bytes]:
-    """Lower-cased words, each with a leading space; very long ones in parts."""
-    words = [b" " + w for w in text.lower().encode().split()]
-    if max(map(len, words), default=0) <= LONGEST_WORD:
-        return words
-    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -147,7 +171,7 @@ def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, pieces: l
         seen: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                seen.setdefault(lang, Counter()).update(words_of(text))
+                seen.setdefault(lang, Counter()).update(vocabulary.words_of(text))
         for lang, words in seen.items():
             expected = expected_pieces(vocabulary, list(words), np.fromiter(words.values(), float, len(words)))
             used = np.flatnonzero(expected)
@@ -196,7 +220,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
             known = np.array([bool(t) and width > 0 and letter.search(t) is not None for t in texts], bool)
             best, share = np.full(len(texts), width), np.zeros(len(texts))
             if known.any():
-                values, lengths = cache.encode([words_of(t) for t in texts[known]])
+                values, lengths = cache.encode([model.vocabulary.words_of(t) for t in texts[known]])
                 totals = np.add.reduceat(values.reshape(-1, width), starts_of(lengths) // width, axis=0, dtype=float)
                 best[known] = totals.argmax(axis=1)
                 share[known] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
