@@ -116,6 +116,18 @@ def test_record_checksums_are_standard_and_notice_damage():
         records.unframe(data[:-9] + b"y" + data[-8:], [2, 0, 1000], crc)
 
 
+def test_other_columns_may_have_any_name(spark):
+    names = ["threshold", "epochs", "target", "row", "of", "source_size", "lines", "_lines", "doc", "a.b"]
+    rows = [(i, text, "s", *[f"{name} {i}" for name in names]) for i, text in enumerate(["one two three four five six\nx"] * 2 + ["seven"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    mixed = mixing.mix_documents(docs, (1.0,), 1.0)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == rows
+    cleaned = lines.drop_repeated_lines(docs, "doc_id", "text")
+    assert cleaned.columns == [*docs.columns, "n_removed_lines"]
+    expected = [(i, "" if i == 1 else text, *rest, 2 if i == 1 else 0) for i, text, *rest in rows]
+    assert sorted(map(tuple, cleaned.collect())) == expected
+
+
 def test_language_of_held_out_texts(spark, sf001):
     rows = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text"), "doc_id")
     held = rows.where("held_out and lang is not null and text is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
@@ -140,6 +152,18 @@ def test_forward_pass_sums_all_segmentations():
     assert np.exp(model.score_words([b"abc"])[0, 0]) == pytest.approx(0.001 + 0.01 + 0.01 + 0.1)
 
 
+def test_long_runs_score_like_one_forward_pass():
+    vocabulary = language.Vocabulary(language.public_pieces(f"{TOKENIZERS}/piece_bpe_32k.model"))
+    rng = np.random.default_rng(1)
+    model = language.LanguageModel(["x", "y"], vocabulary, rng.dirichlet(np.ones(vocabulary.size), 2).T)
+    chinese = "".join(map(chr, rng.integers(0x4E00, 0x4F00, 1500)))
+    for run in (chinese, "donaudampfschifffahrtskapitän" * 9, "словобезпробелов" * 9, "a" * 700):
+        parts = vocabulary.words_of(run)
+        assert b"".join(parts) == b" " + run.encode()
+        assert model.score_words(parts).sum(axis=0) == pytest.approx(model.score_words([b" " + run.encode()])[0])
+    assert max(map(len, vocabulary.words_of(chinese * 7))) < 20
+
+
 def test_language_of_a_text_with_a_long_run_of_unknown_characters(spark):
     pieces = language.public_pieces(f"{TOKENIZERS}/piece_bpe_32k.model")
     run = "\U00013000" * 40

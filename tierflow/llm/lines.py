@@ -351,14 +351,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, similarity:
     """Return ``docs`` with near-duplicate lines taken out of the text, and ``n_removed_lines``.
 
     Lines without a word stay, and so do null and empty texts and all rows and
-    other columns.  Of equal or similar lines the earliest stays.
+    other columns, whatever their names.  Of equal or similar lines the earliest stays.
     """
-    removed = repeated_lines(docs, id_col, text_col, similarity).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
-    joined = docs.join(removed, document_key(id_col, text_col) == F.col("_doc"), "left")
-    left = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(left)
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_removed_lines"))
+    # The documents travel as one column, so no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), document_key(id_col, text_col).alias("doc"))
+    joined = rows.join(repeated_lines(docs, id_col, text_col, similarity), "doc", "left")
+    old = F.col("row")[text_col]
+    left = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("lines", i)), "\n")
+    text = F.when(F.col("lines").isNull(), old).otherwise(left)
+    return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
+                         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_removed_lines"))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,15 +131,15 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...], share: float, max
     """Repeat every row of ``docs`` (``doc_id``, ``text``, ``source``, ...) as often as the mix takes it.
 
     Null texts have size zero; a null source is a source of its own.  Rows
-    with equal id and size are taken alike.  Only the plan is joined to the
-    texts, one row per source.
+    with equal id and size are taken alike.  Other columns may have any name
+    and stay as they are.  Only the plan is joined to the texts, one row per source.
     """
     plan = plan_mix(size_documents(docs, "doc_id", "text", "source", seed), weights, share, max_epochs)
-    plan = plan.select(F.col("source").alias("_of"), F.col("epochs"), F.col("threshold"))
-    times = repeats(draw(docs["doc_id"], count_words(docs["text"]), seed))
-    taken = docs.join(plan, docs["source"].eqNullSafe(plan["_of"]))
-    copies = F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("_copy")
-    return taken.select(*[docs[c] for c in docs.columns], copies).drop("_copy")
+    # The documents travel as one column, so no name of theirs can clash with the plan's.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    taken = rows.join(plan, F.col("row.source").eqNullSafe(F.col("source")))
+    times = repeats(draw(F.col("row.doc_id"), count_words(F.col("row.text")), seed))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
