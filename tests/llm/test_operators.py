@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -246,6 +247,25 @@ def test_page_text_overrules_a_single_mark(wrapper):
     assert pages.main_text(f"<article>{body}<div class=ad>{words(rng, 12)}</div><{wrapper}>Sign up</{wrapper.split()[0]}>{body}</article>") == "\n".join(texts * 2)
 
 
+@pytest.mark.parametrize("n", [25, 60, 100])
+def test_page_text_leaves_out_marked_blocks_of_any_length(n):
+    rng = random.Random(n)
+    article, other = words(rng, 70), "OTHER " * n
+    for mark in ("div class=ad", "div class='sidebar'", "div id=cookie-notice", "div class=header", "div class=footer", "form", "div class=comments"):
+        block = f"<{mark}><p>{other}</p></{mark.split()[0]}>"
+        # A header within an article belongs to it.
+        within = [] if "header" in mark else [f"<main><p>{article}</p>{block}</main>"]
+        for page in (f"{block}<article><p>{article}</p></article>", f"<article><p>{article}</p></article>{block}", *within):
+            assert pages.main_text(f"<body>{page}</body>") == article, mark
+
+
+@pytest.mark.parametrize("junk", ["<a ", '<a href="', "<a '", "<svg ", "<!x", "<!--", "<script ", "<div>", "<div></p>", "<p>one two</p><li><a>x</a></li>"])
+def test_page_text_of_large_broken_pages_takes_seconds(junk):
+    started = time.process_time()
+    assert pages.main_text("<article>Hello there you</article>" + junk * (600_000 // len(junk))).startswith("Hello there you")
+    assert time.process_time() - started < 10
+
+
 def test_page_text_keeps_what_follows_icons_and_lies_in_formulas():
     page = """<body><svg class="icon" viewBox='0 0 1 1'/><math/><article><p>Before <svg><path d="M0"/><text>icon</text></svg>the sum</p>
       <p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><object data="a.pdf"><p>Read the file.</p></object></article></body>"""
