@@ -107,6 +107,18 @@ def test_records_round_trip_in_id_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_every_column_of_the_token_records(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
+    rows = [(i * 31 % 101, text) for i, text in enumerate(ODD_TEXTS * 3)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected, start = [], 0
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, records.document_token_records(spark, str(tmp_path)).collect())) == expected
+
+
 def test_record_checksums_are_standard_and_notice_damage():
     crc = records.Crc32c()
     unmask = lambda m: ((m := (int(m) - records.MASK_DELTA) % 2**32) >> 17 | m << 15) % 2**32

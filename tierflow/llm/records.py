@@ -16,12 +16,10 @@ import json
 import os
 import re
 import uuid
-import zlib
 from collections.abc import Buffer, Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
@@ -212,10 +210,11 @@ def write_records(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: s
         "id", "file", "offset", "payload_bytes", "n_tokens", (F.col("before") + F.col("start_in_file")).alias("start"))
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, widen: bool = False) -> DataFrame:
     """Read the records that ``index`` lists and add ``payload``, after checking every checksum.
 
     Neighbouring records are read together, up to a bounded number of bytes.
+    With ``widen``, ids come as four bytes each, however they are stored.
     """
     columns = index.columns
 
@@ -233,7 +232,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     to += 1
                 with system.open_input_file(f"{root}/{files[at]}") as file:
                     data = file.read_at(int(ends[to - 1] - offsets[at]), int(offsets[at]))
-                binary = pa.array(unframe(data, lengths[at:to].tolist(), crc), pa.binary())
+                payloads = unframe(data, lengths[at:to].tolist(), crc)
+                if widen and lengths[at] == 2 * batch.column("n_tokens")[at].as_py():
+                    payloads = [np.frombuffer(p, "<u2").astype("<u4").tobytes() for p in payloads]
+                binary = pa.array(payloads, pa.binary())
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, to - at).columns, binary], [*columns, "payload"])
                 at = to
 
@@ -248,10 +250,6 @@ def document_token_records(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "token-records")
     index = write_records(read_texts(spark, folder, "documents"), "doc_id", "text", tokenizer, 1, target)
 
-    @F.pandas_udf("long")
-    def ids_crc32(payloads: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.frombuffer(p, "<u2").astype("<u4")) for p in payloads])
-
-    return read_records(index, target).select(
-        F.col("id").alias("doc_id"), "start", (F.length("payload") / 2).cast("long").alias("n_tokens"),
-        ids_crc32("payload").alias("ids_crc32"))
+    return read_records(index, target, widen=True).select(
+        F.col("id").alias("doc_id"), "start", (F.length("payload") / 4).cast("long").alias("n_tokens"),
+        F.crc32("payload").alias("ids_crc32"))
