@@ -84,9 +84,9 @@ def near_fingerprints(fingerprints: DataFrame, column: str, max_bits: int = 2) -
     value = F.col("fingerprint")
     keys = F.array(*[F.struct(F.lit(mask).alias("mask"), value.bitwiseAND(F.lit(mask)).alias("bytes"))
                      for mask in _masks(max_bits)])
-    # A fingerprint is 8 bytes and becomes many rows, so the few tasks that Spark would plan for the small input are not enough.
-    spread = fingerprints.select(F.col(column).alias("fingerprint")).where(value.isNotNull()).distinct().repartition(
-        int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # A fingerprint is small and becomes many rows, so the few tasks that Spark would plan for the small input are not enough.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select(F.col(column).alias("fingerprint")).where(value.isNotNull()).distinct().repartition(tasks)
     postings = (spread.select("fingerprint", F.inline(keys))
                 .groupBy("mask", "bytes").agg(F.collect_list("fingerprint").alias("members"))
                 .where(F.size("members") > 1))
