@@ -168,6 +168,8 @@ def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, pieces: l
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.element_at(shares, F.col("lang")))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps one object: this lets go of the caches of earlier jobs.
+        kept_in_worker("learning", dict)
         seen: dict[str, Counter] = {}
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
@@ -226,7 +228,8 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
                 share[known] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
             yield pd.DataFrame({"lang_pred": names[best], "score": share})
 
-    return predict(text)
+    # A filter on the result would otherwise make Spark copy the call and score every text twice.
+    return predict.asNondeterministic()(text)
 
 
 def is_held_out(doc_id: Column) -> Column:
