@@ -92,6 +92,16 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path) if path_exists(spark, path) else None
 
 
+def stored_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values for which a stored table has a ``column=value`` folder, as text."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = sorted(entry.getPath().getName() for entry in listed)
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: Iterable) -> DataFrame:
     """The rows of a stored table that lie in the ``column=value`` folders of some values.
 
@@ -99,11 +109,8 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column
     for and not the whole table.  A missing table or folder counts as empty.
     Values are dates, or text that needs no escaping in a path.
     """
-    wanted, found = {f"{column}={v}" for v in values}, []
-    if path_exists(spark, path):
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-        found = [f"{path}/{name}" for name in (entry.getPath().getName() for entry in listed) if name in wanted]
+    wanted = set(map(str, values))
+    found = [f"{path}/{column}={value}" for value in stored_values(spark, path, column) if value in wanted]
     if not found:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*schema.names)

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierflow.operators.merge import read_partitions, stored_values
 from tierflow.session import run_folder
 from tierflow.sinks.files import RUN_DATE, write_partitioned, write_snapshot
 from tierflow.sources.files import read_delimited, read_leaf, read_merged, read_partitioned
@@ -97,6 +99,55 @@ def response_rates(df: DataFrame) -> DataFrame:
             .withColumn("response_rate", F.col("responders") / F.col("customers")))
 
 
+def complaining_customers(df: DataFrame) -> DataFrame:
+    """IDs of the customers who have complained."""
+    return df.where((F.col("Complain") == 1) & F.col("ID").isNotNull()).select("ID").distinct()
+
+
+def erase_customers(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """Delete every row of the customers in ``ids`` from all dated snapshots of all layers.
+
+    Returns one row per layer and snapshot with what was there and what was
+    erased.  Snapshots that hold none of the customers keep their files, and
+    rows without an ID stay.  ``ids`` may have any length.  A run that was
+    broken off is finished by running it again.
+    """
+    report_path = run_folder(spark, "erasure")
+    ids.select("ID").dropna().distinct().write.parquet(f"{report_path}/ids")
+    ids = spark.read.parquet(f"{report_path}/ids")
+    reports = [_erasure_counts(spark, f"{root}/{layer}", ids).select(F.lit(layer).alias("layer"), "*") for layer in LAYERS]
+    reduce(DataFrame.unionByName, reports).write.parquet(f"{report_path}/report")
+    report = spark.read.parquet(f"{report_path}/report")
+    touched = report.where(F.col("rows_erased") > 0).select("layer", RUN_DATE, "rows_after").collect()
+    for layer in LAYERS:
+        path, dates = f"{root}/{layer}", [r[RUN_DATE] for r in touched if r["layer"] == layer]
+        if dates:
+            rows = read_partitions(spark, path, SNAPSHOT_SCHEMA, RUN_DATE, dates)
+            (rows.join(ids, "ID", "left_anti").select(*SNAPSHOT_SCHEMA.names)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_DATE).parquet(path))
+    # A snapshot that loses all of its rows gets no new file above, so its old ones would stay.
+    for row in touched:
+        if row["rows_after"] == 0:
+            write_snapshot(spark.createDataFrame([], CAMPAIGN_SCHEMA), f"{root}/{row['layer']}", row[RUN_DATE])
+    return report
+
+
+def _erasure_counts(spark: SparkSession, layer_path: str, ids: DataFrame) -> DataFrame:
+    """Rows and customers of each snapshot, and how many of them are to be erased.
+
+    Rows are first counted per customer, so one ID on very many rows is a single row in the join.
+    """
+    dates = spark.createDataFrame([(dt.date.fromisoformat(v),) for v in stored_values(spark, layer_path, RUN_DATE)], f"{RUN_DATE} date")
+    per_id = read_partitioned(spark, layer_path, SNAPSHOT_SCHEMA).groupBy(RUN_DATE, "ID").agg(F.count(F.lit(1)).alias("n"))
+    marked = per_id.join(ids.withColumn("erase", F.lit(True)), "ID", "left")
+    counts = marked.groupBy(RUN_DATE).agg(F.sum("n").alias("before"), F.sum(F.when(F.col("erase"), F.col("n"))).alias("erased"),
+                                          F.count("erase").alias("customers"))
+    before, erased, customers = (F.coalesce(c, F.lit(0).cast("long")) for c in ("before", "erased", "customers"))
+    return dates.join(counts, RUN_DATE, "left").select(
+        RUN_DATE, before.alias("rows_before"), erased.alias("rows_erased"), (before - erased).alias("rows_after"),
+        customers.alias("customers_erased"))
+
+
 # ---------------------------------------------------------------- jobs over an input folder
 
 def _campaign(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -113,6 +113,30 @@ def premise_index(extracts: DataFrame) -> DataFrame:
             .select("premise_code", "n_prices", F.try_divide("ratios", "n_prices").alias("price_index")))
 
 
+def inflation(extracts: DataFrame) -> DataFrame:
+    """Monthly price changes of unchanged offers, and the price level they add up to (100 in the first month).
+
+    An offer is one item at one premise; its price in a month is the mean of
+    its finite prices above 0.  Each month is compared with the extract
+    before it, over the offers that both have, so offers that come or go
+    change nothing.  The windows run over one row per offer and month, and
+    over one row per month.
+    """
+    offer = ["item_code", "premise_code"]
+    usable = (F.col("price") > 0) & (F.col("price") < float("inf"))
+    by_month = Window.orderBy(BATCH_COLUMN)
+    months = extracts.select(BATCH_COLUMN).distinct().withColumn("month_before", F.lag(BATCH_COLUMN).over(by_month))
+    prices = extracts.where(usable).groupBy(*offer, BATCH_COLUMN).agg(F.avg("price").alias("price"))
+    last = F.lag(F.struct(BATCH_COLUMN, F.col("price"))).over(Window.partitionBy(*offer).orderBy(BATCH_COLUMN))
+    steps = (prices.withColumn("last", last).where(F.col("last").isNotNull())
+             .groupBy(BATCH_COLUMN, F.col(f"last.{BATCH_COLUMN}").alias("month_before"))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.ln("price") - F.ln("last.price")).alias("log_ratio")))
+    level = 100 * F.exp(F.sum(F.coalesce("log_ratio", F.lit(0.0))).over(by_month))
+    return (months.join(steps, [BATCH_COLUMN, "month_before"], "left")
+            .select(BATCH_COLUMN, F.coalesce("n", F.lit(0).cast("long")).alias("n_offers"),
+                    F.exp("log_ratio").alias("price_ratio"), level.alias("price_level")))
+
+
 # ---------------------------------------------------------------- jobs over an input folder
 
 def _extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -173,3 +197,7 @@ def price_item_monthly_change(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_premise_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return premise_index(_extracts(spark, sf_dir))
+
+
+def price_inflation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return inflation(_extracts(spark, sf_dir))

@@ -25,6 +25,7 @@ from tierflow.functions.conditional import day_or_night
 from tierflow.functions.naming import display_name, gold_display_name, qcol, snake_name
 from tierflow.functions.temporal import epoch_seconds_date, parse_wall_clock
 from tierflow.operators import profiling
+from tierflow.operators.fields import field_inventory
 from tierflow.operators.flatten import is_well_formed, leaf_columns, leaf_paths, spread, with_parsed
 from tierflow.session import run_folder
 from tierflow.sinks import jdbc
@@ -149,6 +150,18 @@ def rejected_frame(responses: DataFrame) -> DataFrame:
                     F.col("outcome").alias("reason")))
 
 
+def reply_fields(responses: DataFrame) -> DataFrame:
+    """Every field that accepted replies hold, how often, in which types, and whether bronze reads it.
+
+    New, vanished and retyped fields of the service show up here.  Repeated
+    deliveries of a reply count once.
+    """
+    bodies = accepted_replies(responses).groupBy("response_id").agg(F.max(F.struct("landed_at", "body")).alias("reply"))
+    found = field_inventory(bodies.select("reply.*"), "body", "landed_at")
+    return found.select("path", F.col("n_documents").alias("n_replies"), "n_null", "json_types", F.col("first_seen").alias("first_landed_at"),
+                        F.col("last_seen").alias("last_landed_at"), F.col("path").isin(BRONZE_PATHS).alias("in_bronze"))
+
+
 def land_bronze(responses: DataFrame, bronze_path: str, quarantine_path: str, mode: str = "append") -> None:
     """Append accepted observations to bronze and rejected replies to quarantine.
 
@@ -643,3 +656,7 @@ def weather_location_coverage_window(spark: SparkSession, sf_dir: str) -> DataFr
 
 def weather_request_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return request_fanout(read_table(spark, sf_dir, "weather_locations"))
+
+
+def weather_field_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reply_fields(read_table(spark, sf_dir, "weather_responses"))
