@@ -362,6 +362,27 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     assert all(found[i]["component"] == i for i in range(130, 135))
 
 
+def test_only_pairs_with_enough_collisions_are_verified():
+    rng = np.random.default_rng(8)
+    units = rng.normal(size=(200, 16))
+    units[:20] = units[0] + 0.05 * rng.normal(size=(20, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    plan = embeddings.Projections.calibrate(200, 16, 0.95, 0.95, 0)
+    candidates = np.triu(plan.collisions(units) >= plan.needed, 1)
+    one_bucket = np.zeros((200, 2), np.int64)
+    link = lambda cosine, table: embeddings.link_bucket(units, np.ones(200), one_bucket, np.zeros(200, np.int32), table, plan, cosine)[0]
+    # With no bar on the cosine the links are the pairs that the count proposes; a later table proposes none of them again.
+    assert link(-2.0, 0).sum() == 2 * candidates.sum() and link(-2.0, 1).sum() == 0
+    assert candidates.sum() < 600 and (link(0.95, 0)[:20] >= 17).all()
+
+
+def test_equal_vectors_link_by_their_number(spark):
+    vectors = [(i, [1.0, 2.0, 3.0]) for i in range(3000)] + [(i, [1.0, 2.0, 3.1]) for i in range(3000, 3010)] + [(5000, [-1.0, 0.0, 0.0]), (5001, [-1.0, -0.0, 0.0])]
+    rows = spark.createDataFrame(vectors[::-1], "vec_id long, embedding array<float>")
+    found = Counter((r["n_links"], r["component"]) for r in embeddings.near_vectors(rows, "vec_id", "embedding").collect())
+    assert found == {(3009, 0): 3010, (1, 5000): 2}
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     spec = bpe.read_tokenizer(f"{TOKENIZERS}/byte_bpe_50k.json")

@@ -24,7 +24,7 @@ from math import ceil, comb, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.components import connected_components
@@ -32,6 +32,8 @@ from tierflow.llm.storage import bound_batches, materialize, read_texts
 
 #: Vectors of one chunk of a bucket.
 CHUNK = 1000
+#: Pairs that are verified at a time.
+VERIFIED = 1 << 15
 #: Unrelated vectors that an average bucket holds.
 STRAYS = 0.05
 COUNTED = 32
@@ -95,39 +97,47 @@ class Projections:
         return counts
 
 
-def unit_vectors(values: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of length one in double precision, and which rows have one."""
-    rows, usable = np.zeros((len(values), dimensions)), np.zeros(len(values), bool)
-    for i, value in enumerate(values.to_pylist()):
-        if value is not None and len(value) == dimensions and None not in value:
-            rows[i] = value
-            usable[i] = np.isfinite(rows[i]).all() and rows[i].any()
-    rows[~usable] = 1.0
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True), usable
+def unit_vectors(values: pa.Array) -> np.ndarray:
+    """Vectors of length one in double precision."""
+    rows = values.flatten().to_numpy().reshape(len(values), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def link_bucket(units: np.ndarray, keys: np.ndarray, chunk: np.ndarray, table: int, plan: Projections, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def link_bucket(units: np.ndarray, copies: np.ndarray, keys: np.ndarray, chunk: np.ndarray, table: int, plan: Projections,
+                cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Compare the vectors of one bucket; return each one's new links and the first vector it is connected to.
 
-    A pair that shares a bucket of an earlier table has been counted there.
-    If the rows come from two chunks, only pairs across them are compared.
+    Only pairs with enough collisions are verified, and each of them once: a
+    pair that shares a bucket of an earlier table was verified there.  If the
+    rows come from two chunks, only pairs across them are compared.
     """
-    near = (plan.collisions(units) >= plan.needed) & (units @ units.T >= cosine)
+    pairs = np.triu(plan.collisions(units) >= plan.needed, 1)
     if chunk[0] != chunk[-1]:
-        near &= chunk[:, None] != chunk
-    np.fill_diagonal(near, False)
-    fresh = near.copy()
+        pairs &= chunk[:, None] != chunk
     for earlier in keys[:, :table].T:
-        fresh &= earlier[:, None] != earlier
+        pairs &= earlier[:, None] != earlier
+    a, b = np.nonzero(pairs)
+    near = [np.einsum("nd,nd->n", units[a[i : i + VERIFIED]], units[b[i : i + VERIFIED]]) >= cosine for i in range(0, len(a), VERIFIED)]
+    near = np.concatenate([np.zeros(0, bool), *near])
+    a, b = a[near], b[near]
+    links = np.bincount(a, copies[b], len(units)) + np.bincount(b, copies[a], len(units))
     root = np.arange(len(units))
     while True:
-        lower = np.minimum(root, np.where(near, root, len(units)).min(axis=1))
+        lower = root.copy()
+        np.minimum.at(lower, a, root[b])
+        np.minimum.at(lower, b, root[a])
         if np.array_equal(lower, root):
-            return fresh.sum(axis=1), root
+            return links.astype(np.int64), root
         root = lower
 
 
+def is_usable(vector: Column, dimensions: int) -> Column:
+    """True for vectors of the given length that hold only finite numbers, not all of them zero."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return (F.size(vector) == dimensions) & finite & F.exists(vector, lambda x: x != 0)
+
+
 def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float = 0.95, recall: float = 0.95, seed: int = 0) -> DataFrame:
     """Return ``(id, n_links, component)``, one row per id.
 
@@ -136,6 +146,9 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float
     are null, zero, of another length than most, or that hold null or
     non-finite values link with nothing.  Of rows with equal ids the largest
     vector counts.
+
+    Equal vectors take part once, under their smallest id.  Their links to
+    each other, and those of others to them, follow from their number.
     """
     spark = vectors.sparkSession
     bound_batches(spark)
@@ -145,18 +158,20 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float
     if sizes is None:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     dimensions = sizes["size"]
-    plan = Projections.calibrate(rows.count(), dimensions, cosine, recall, seed)
+    rows = rows.select("id", F.when(F.col("id").isNotNull() & is_usable(F.col("vector"), dimensions), F.col("vector")).alias("vector"))
+    distinct = materialize(rows.where(F.col("vector").isNotNull()).groupBy("vector")
+                           .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    plan = Projections.calibrate(distinct.count(), dimensions, cosine, recall, seed)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, usable = unit_vectors(batch.column("vector"), dimensions)
+            units = unit_vectors(batch.column("vector"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").filter(pa.array(usable)), pa.array(list(units[usable]), pa.list_(pa.float64())),
-                 pa.array(list(plan.buckets(units[usable])), pa.list_(pa.int64()))], ["id", "unit", "keys"])
+                [batch.column("id"), batch.column("copies"), pa.array(list(units), pa.list_(pa.float64())),
+                 pa.array(list(plan.buckets(units)), pa.list_(pa.int64()))], ["id", "copies", "unit", "keys"])
 
-    placed = materialize(rows.where(F.col("id").isNotNull()).mapInArrow(place, f"id {id_type}, unit array<double>, keys array<long>"),
-                         "vector-buckets")
+    placed = materialize(distinct.mapInArrow(place, f"id {id_type}, copies long, unit array<double>, keys array<long>"), "vector-buckets")
     members = placed.select("id", F.posexplode("keys").alias("table", "bucket"))
     shared = members.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
@@ -166,7 +181,7 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float
     dealt = (members.join(shared, ["table", "bucket"]).select("id", "table", "bucket", own.alias("chunk"), F.inline(tiles))
              .join(placed, "id")
              .groupBy("table", "bucket", "low", "high")
-             .agg(F.sort_array(F.collect_list(F.struct("chunk", "id", "unit", "keys"))).alias("members"))
+             .agg(F.sort_array(F.collect_list(F.struct("chunk", "id", "copies", "unit", "keys"))).alias("members"))
              .select("table", "members"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,16 +191,17 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float
                 n = len(rows)
                 units = rows.field("unit").flatten().to_numpy().reshape(n, -1)
                 keys = rows.field("keys").flatten().to_numpy().reshape(n, -1)
-                links, root = link_bucket(units, keys, rows.field("chunk").to_numpy(), table, plan, cosine)
-                ids = rows.field("id")
-                linked = pa.array((links > 0) | (root != np.arange(n)))
+                links, root = link_bucket(units, rows.field("copies").to_numpy(), keys, rows.field("chunk").to_numpy(), table, plan, cosine)
+                ids, linked = rows.field("id"), pa.array(links > 0)
                 yield pa.RecordBatch.from_arrays([ids.filter(linked), ids.take(pa.array(root)).filter(linked), pa.array(links).filter(linked)],
                                                  ["id", "near", "n_links"])
 
     found = materialize(dealt.mapInArrow(link, f"id {id_type}, near {id_type}, n_links long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found, "id", "near").withColumnRenamed("node", "id")
-    return (rows.select("id").join(links, "id", "left").join(groups, "id", "left")
+    linked = distinct.join(links, "id", "left").join(groups, "id", "left").select(
+        "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    return (rows.join(linked, "vector", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")))
 
 
