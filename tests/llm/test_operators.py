@@ -368,12 +368,14 @@ def test_only_pairs_with_enough_collisions_are_verified():
     units[:20] = units[0] + 0.05 * rng.normal(size=(20, 16))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     plan = embeddings.Projections.calibrate(200, 16, 0.95, 0.95, 0)
-    candidates = np.triu(plan.collisions(units) >= plan.needed, 1)
-    one_bucket = np.zeros((200, 2), np.int64)
-    link = lambda cosine, table: embeddings.link_bucket(units, np.ones(200), one_bucket, np.zeros(200, np.int32), table, plan, cosine)[0]
+    a, b = np.triu_indices(200, 1)
+    near = np.abs((units[a] - units[b]) @ plan.counted) <= plan.half_width
+    candidates = (near.sum(axis=1) >= plan.needed).sum()
+    keys, chunk = np.zeros((200, 2), np.int64), np.zeros(200, np.int32)
+    link = lambda cosine, table: embeddings.link_buckets(units, np.ones(200), keys, chunk, np.array([200]), np.array([table]), plan, cosine)[0]
     # With no bar on the cosine the links are the pairs that the count proposes; a later table proposes none of them again.
-    assert link(-2.0, 0).sum() == 2 * candidates.sum() and link(-2.0, 1).sum() == 0
-    assert candidates.sum() < 600 and (link(0.95, 0)[:20] >= 17).all()
+    assert link(-2.0, 0).sum() == 2 * candidates and link(-2.0, 1).sum() == 0
+    assert candidates < 600 and (link(0.95, 0)[:20] >= 17).all()
 
 
 def test_equal_vectors_link_by_their_number(spark):

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.components import connected_components
+from tierflow.llm.ragged import positions
 from tierflow.llm.storage import bound_batches, materialize, read_texts
 
 #: Vectors of one chunk of a bucket.
@@ -85,15 +86,18 @@ class Projections:
             key ^= key >> np.uint64(31)
         return key.view(np.int64)
 
-    def collisions(self, units: np.ndarray) -> np.ndarray:
-        """How many windows centred on each vector hold each other vector."""
-        counts = np.zeros((len(units), len(units)), np.int8)
+    def collisions(self, units: np.ndarray, bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair, how many of the windows centred on its first vector hold the second."""
+        counts = np.zeros(len(a), np.int8)
         for values in (units @ self.counted).T:
+            # Buckets are set apart on the line, so one sort serves all of them.
+            values = values + bucket * (2 * np.abs(values).max() + 2 * self.half_width)
             order = np.argsort(values)
-            place = np.argsort(order)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
             first = np.searchsorted(values[order], values - self.half_width)
             last = np.searchsorted(values[order], values + self.half_width, "right")
-            counts += (place >= first[:, None]) & (place < last[:, None])
+            counts += (place[b] >= first[a]) & (place[b] < last[a])
         return counts
 
 
@@ -104,25 +108,32 @@ def unit_vectors(values: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def link_bucket(units: np.ndarray, copies: np.ndarray, keys: np.ndarray, chunk: np.ndarray, table: int, plan: Projections,
-                cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the vectors of one bucket; return each one's new links and the first vector it is connected to.
+def link_buckets(units: np.ndarray, copies: np.ndarray, keys: np.ndarray, chunk: np.ndarray, sizes: np.ndarray, tables: np.ndarray,
+                 plan: Projections, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the vectors within each bucket; return each one's new links and the first vector it is connected to.
 
-    Only pairs with enough collisions are verified, and each of them once: a
-    pair that shares a bucket of an earlier table was verified there.  If the
-    rows come from two chunks, only pairs across them are compared.
+    The buckets lie one after another.  Only pairs with enough collisions are
+    verified, and each of them once: a pair that shares a bucket of an
+    earlier table was verified there.  If a bucket's rows come from two
+    chunks, only pairs across them are compared.
     """
-    pairs = np.triu(plan.collisions(units) >= plan.needed, 1)
-    if chunk[0] != chunk[-1]:
-        pairs &= chunk[:, None] != chunk
-    for earlier in keys[:, :table].T:
-        pairs &= earlier[:, None] != earlier
-    a, b = np.nonzero(pairs)
-    near = [np.einsum("nd,nd->n", units[a[i : i + VERIFIED]], units[b[i : i + VERIFIED]]) >= cosine for i in range(0, len(a), VERIFIED)]
-    near = np.concatenate([np.zeros(0, bool), *near])
+    n, ends = len(units), np.cumsum(sizes)
+    bucket = np.repeat(np.arange(len(sizes)), sizes)
+    later = ends[bucket] - np.arange(n) - 1
+    a, b = np.repeat(np.arange(n), later), positions(np.arange(n) + 1, later)
+    across = (chunk[ends - sizes] != chunk[ends - 1])[bucket]
+    compared = ~across[a] | (chunk[a] != chunk[b])
+    a, b = a[compared], b[compared]
+    counted = plan.collisions(units, bucket, a, b) >= plan.needed
+    a, b = a[counted], b[counted]
+    near = np.zeros(len(a), bool)
+    for at in range(0, len(a), VERIFIED):
+        i, j = a[at : at + VERIFIED], b[at : at + VERIFIED]
+        new = np.flatnonzero((keys[i] == keys[j]).argmax(axis=1) == tables[bucket[i]])
+        near[at + new] = np.einsum("nd,nd->n", units[i[new]], units[j[new]]) >= cosine
     a, b = a[near], b[near]
-    links = np.bincount(a, copies[b], len(units)) + np.bincount(b, copies[a], len(units))
-    root = np.arange(len(units))
+    links = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
+    root = np.arange(n)
     while True:
         lower = root.copy()
         np.minimum.at(lower, a, root[b])
@@ -186,15 +197,14 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for table, members in zip(batch.column("table").to_pylist(), batch.column("members")):
-                rows = members.values
-                n = len(rows)
-                units = rows.field("unit").flatten().to_numpy().reshape(n, -1)
-                keys = rows.field("keys").flatten().to_numpy().reshape(n, -1)
-                links, root = link_bucket(units, rows.field("copies").to_numpy(), keys, rows.field("chunk").to_numpy(), table, plan, cosine)
-                ids, linked = rows.field("id"), pa.array(links > 0)
-                yield pa.RecordBatch.from_arrays([ids.filter(linked), ids.take(pa.array(root)).filter(linked), pa.array(links).filter(linked)],
-                                                 ["id", "near", "n_links"])
+            members = batch.column("members")
+            rows, sizes = members.flatten(), np.diff(members.offsets.to_numpy())
+            ids, copies, chunk = rows.field("id"), rows.field("copies").to_numpy(), rows.field("chunk").to_numpy()
+            units, keys = (rows.field(name).flatten().to_numpy().reshape(len(rows), -1) for name in ("unit", "keys"))
+            links, root = link_buckets(units, copies, keys, chunk, sizes, batch.column("table").to_numpy(), plan, cosine)
+            linked = pa.array(links > 0)
+            yield pa.RecordBatch.from_arrays([ids.filter(linked), ids.take(pa.array(root)).filter(linked), pa.array(links).filter(linked)],
+                                             ["id", "near", "n_links"])
 
     found = materialize(dealt.mapInArrow(link, f"id {id_type}, near {id_type}, n_links long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
