@@ -275,17 +275,26 @@ def propose_pairs(words: DataFrame, similarity: float, most: int) -> DataFrame:
 def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """Add ``similar`` to pairs, from the whole word sets of their lines.
 
-    A bitmap of fixed size tells which lines of the texts are needed; lines
-    that it names by chance are dropped by the join.
+    Bitmaps of fixed size tell which texts and which of their lines are
+    needed; lines that they name by chance are dropped by the join.
     """
     slot = lambda name: F.shiftrightunsigned(F.col(name), 64 - COUNT_BITS)
-    used = pairs.select(slot("later").alias("slot")).unionAll(pairs.select(slot("earlier"))).distinct().toArrow()
-    needed = np.zeros(1 << COUNT_BITS, bool)
-    needed[used["slot"].to_numpy()] = True
+
+    def bitmap(*names: str) -> np.ndarray:
+        used = pairs.select(F.explode(F.array(*map(slot, names))).alias("slot")).distinct().toArrow()
+        marked = np.zeros(1 << COUNT_BITS, bool)
+        marked[used["slot"].to_numpy()] = True
+        return marked
+
+    needed, needed_docs = bitmap("later", "earlier"), bitmap("later_doc", "earlier_doc")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, counts, _, _ = hashed_lines(batch.column("text"))
+            docs = batch.column("doc").to_numpy().view(np.uint64) >> np.uint64(64 - COUNT_BITS)
+            texts = batch.column("text").filter(pa.array(needed_docs[docs]))
+            if not len(texts):
+                continue
+            hashes, counts, _, _ = hashed_lines(texts)
             words, sizes = line_sets(hashes, counts, rarity)
             if not len(sizes):
                 continue
@@ -296,7 +305,7 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, similar
             values = words[positions(starts_of(sizes)[chosen], sizes[chosen])].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(whole[chosen].view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["set", "words"])
 
-    sets = texts.select("text").mapInArrow(whole_sets, "set long, words array<long>").groupBy("set").agg(F.max("words").alias("words"))
+    sets = texts.select("doc", "text").mapInArrow(whole_sets, "set long, words array<long>").groupBy("set").agg(F.max("words").alias("words"))
     sets = materialize(sets, "line-words")
     shared = F.size(F.array_intersect("a", "b"))
     return (pairs.join(sets.select(F.col("set").alias("later"), F.col("words").alias("a")), "later")
@@ -310,8 +319,9 @@ def similar_to_earlier(sets: DataFrame, texts: DataFrame, rarity: np.ndarray, si
     for most in PROPOSED:
         ranked = propose_pairs(words, similarity, most)
         for end in ("later", "earlier"):
-            ranked = ranked.join(sets.select(F.col("rank").alias(end), F.col("set").alias(f"{end}_set")), end)
-        pairs = materialize(ranked.select(F.col("later_set").alias("later"), F.col("earlier_set").alias("earlier"), "more"), "line-pairs")
+            ranked = ranked.join(sets.select(F.col("rank").alias(end), F.col("set").alias(f"{end}_set"), F.col("doc").alias(f"{end}_doc")), end)
+        pairs = materialize(ranked.select(F.col("later_set").alias("later"), F.col("earlier_set").alias("earlier"), "more",
+                                          "later_doc", "earlier_doc"), "line-pairs")
         checked = materialize(verify_pairs(pairs, texts, rarity, similarity), "line-checks")
         each = checked.groupBy(F.col("later").alias("set")).agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
         found.append(each.where("similar").select("set"))
