@@ -203,6 +203,16 @@ def test_url_rules_and_model(spark):
     assert (found[900]["verdict"], found[901]["verdict"]) == ("block", "allow")
 
 
+def test_url_counts_are_joined_without_broadcast(spark):
+    # Made-up URLs.
+    # A range, because Spark knows that it is small.
+    rows = spark.range(20).selectExpr("id", "concat('http://a.com/', id) AS url", "if(id % 2 = 1, 'allow', 'block') AS verdict", "id div 5 AS group")
+    scored = urls.score_urls(rows, urls.count_sequences(rows))
+    assert scored.count() == 20
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_url_evidence_in_queries_and_without_scheme(spark):
     given = [f"http://site{i}.{end}" for i in range(80) for end in (f"com/show?id={i}&kind=recipe", f"net/es/show?id={i}&kind=casino")]
     odd = ["http://other.org/show?id=7&kind=recipe", "http://other.org/show?id=7&kind=casino", "other.org/show?id=7&kind=recipe", "other.org/show?id=7&kind=casino"]

@@ -132,7 +132,8 @@ def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
         counts = np.stack([known["bad"].to_numpy(), known["good"].to_numpy()]).astype(float)
         return rows.append_column("score", pa.array(score_texts(rows["url"].to_pylist(), known["key"].to_numpy(), counts)))
 
-    known = urls.select("group", "url").mapInArrow(wanted, "group long, key long").join(counts, "key")
+    # Every URL asks for many keys, so this side is far larger than Spark takes it to be: never broadcast it.
+    known = urls.select("group", "url").mapInArrow(wanted, "group long, key long").join(counts.hint("merge"), "key")
     schema = StructType([*urls.schema.fields]).add("score", DoubleType())
     return urls.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(score, schema)
 
