@@ -189,6 +189,28 @@ def test_language_of_a_text_with_a_long_run_of_unknown_characters(spark):
         assert found["lang_pred"] == "en" and 0.5 < found["score"] <= 1
 
 
+def test_new_words_are_encoded_in_one_call(monkeypatch):
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    calls = []
+
+    class Watched:
+        def __init__(self, text):
+            self.inner = Tokenizer.from_str(text)
+
+        from_str = classmethod(lambda cls, text: cls(text))
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.inner, name)
+
+    monkeypatch.setattr(records, "Tokenizer", Watched)
+    text = words(random.Random(5), 2000) + " Caf\u00e9s, it's 12'd!"
+    ids, counts = records.piecewise_encoder(tokenizer_json)([text])
+    assert calls == ["encode_batch_fast"]
+    assert ids.tolist() == Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+
+
 def test_url_rules_and_model(spark):
     given = [("https://A.Example.com/en/x?q", "a.example.com", "/en/x", "example.com/en/", "block"), ("http://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
              ("http://xcom/", "xcom", "/", None, None), ("http://b.com", "b.com", "", None, None), ("http://s.net/es/", "s.net", "/es/", "net/es/", "block"),

@@ -121,22 +121,30 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[list[str]], tuple[np.nda
     White space always ends a token there, so the ids of a text are those of
     its pieces in order.  Plain pieces are cut further, into the runs that the
     tokenizer itself keeps apart, so each distinct run is encoded only once.
+    The runs are lower-cased and split already, so they skip the tokenizer's
+    own steps for that; the mark that it puts on a run's last token tells them
+    apart again.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    has_added = re.compile("|".join(re.escape(t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]) or r"(?!)").search
+    tokenizer, parts = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+    has_added = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)").search
+    as_bytes = [{"type": "WhitespaceSplit"}, *parts["pre_tokenizer"]["pretokenizers"][1:]]
+    split_tokenizer = Tokenizer.from_str(json.dumps(parts | {
+        "normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": as_bytes}}))
+    vocabulary, mark = parts["model"]["vocab"], parts["model"].get("end_of_word_suffix") or ""
+    ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_run[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
     runs = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+").findall
 
     def encode_runs(fresh: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of runs, many in one call, and of whole pieces (kept apart by a tuple), one by one."""
         whole = [i for i, run in enumerate(fresh) if isinstance(run, tuple)]
         plain = [run for run in fresh if isinstance(run, str)]
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for at in range(0, len(plain), RUNS_TOGETHER):
-            part = plain[at : at + RUNS_TOGETHER]
-            found = tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids.append(np.array(found.ids, np.int32))
-            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
-        ids, counts = np.concatenate(ids), np.concatenate(counts)
+        together = [" ".join(plain[at : at + RUNS_TOGETHER]) for at in range(0, len(plain), RUNS_TOGETHER)]
+        found = split_tokenizer.encode_batch_fast(together, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32)
+        counts = np.diff(np.flatnonzero(ends_run[ids]), prepend=-1)
+        if len(counts) != len(plain):
+            raise ValueError("the tokenizer does not mark the last token of every run")
         if whole:
             found = [e.ids for e in tokenizer.encode_batch_fast([fresh[i][0] for i in whole], add_special_tokens=False)]
             own = np.fromiter(map(len, found), np.int64, len(found))
@@ -149,13 +157,14 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[list[str]], tuple[np.nda
 
     known_runs = PieceCache(encode_runs)
 
-    def cut(piece: bytes) -> list[str | tuple[str]]:
-        text = piece.decode()
-        if (text.isascii() and text.isprintable() or PLAIN(text)) and not has_added(text):
-            return runs(text.lower())
-        return [(text,)]
+    def cut(fresh: list[bytes]) -> list[list[str | tuple[str]]]:
+        """The runs of every piece, or the whole piece if it is not plain."""
+        text = b" ".join(fresh).decode()
+        any_added = has_added(text)
+        return [runs(lower) if (piece.isascii() and piece.isprintable() or PLAIN(piece)) and not (any_added and has_added(piece)) else [(piece,)]
+                for piece, lower in zip(text.split(" "), text.lower().split(" "))]
 
-    pieces = PieceCache(lambda fresh: known_runs.encode(list(map(cut, fresh))))
+    pieces = PieceCache(lambda fresh: known_runs.encode(cut(fresh)))
     return lambda texts: pieces.encode([t.encode().split() for t in texts])
 
 
