@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,6 +85,36 @@ def test_line_dedup_matches_all_pairs(spark, monkeypatch, pairwise):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_word_hashes_depend_on_the_word_alone():
+    # Made-up words that cross the steps in which bytes are hashed, one of them longer than a step.
+    rng = random.Random(4)
+    pool = ["a", "A", "a\x00", "ab", "ba", "\x00", "É", "é", "x" * 200_000] + [words(rng, 1) for _ in range(300)]
+    chosen = pool + rng.choices(pool[:8] + pool[9:], k=60_000)
+    hashes, counts, *_ = lines.hashed_lines(pa.array([" ".join(chosen[:700]), "\t".join(chosen[700:])]))
+    assert counts.tolist() == [700, len(chosen) - 700]
+    lower = [w.encode().lower() for w in chosen]
+    assert len(set(zip(lower, hashes.tolist()))) == len(set(lower)) == len(set(hashes.tolist()))
+
+
+def test_line_index_travels_in_bulk_and_compares_every_pair_once(monkeypatch):
+    monkeypatch.setattr(lines, "CHUNK", 10)
+    n, frequent, rare = 60, (30 << lines.WORD_BITS) + 5, (6 << lines.WORD_BITS) + 7
+    sets = pa.table({"rank": range(n), "open": [True] * n, "size": pa.array([20] * n, pa.int32()), "sketch_a": [0] * n, "sketch_b": [0] * n,
+                     "prefix": [[3, rare, frequent]] * n}).to_batches()[0]
+    members = lines.index_members(sets, np.ones(1 << lines.COUNT_BITS, bool))
+    rows = lines.packed(members["word"] % 2 + members["low"] % 2, members)
+    assert rows.num_rows <= 3 and len(members) > 2 * n
+    back = np.frombuffer(b"".join(rows.column("records").to_pylist()), lines.MEMBER)
+    assert sorted(back.tolist()) == sorted(members.tolist())
+    pairs = {rare: Counter(), frequent: Counter()}
+    for word, low, high in {(m["word"], m["low"], m["high"]) for m in members}:
+        entry = np.sort(members[(members["word"] == word) & (members["low"] == low) & (members["high"] == high)], order="rank")
+        later, earlier, _ = lines.Members(entry, 0.8).propose(np.array([len(entry)]), np.array([low != high]), n)
+        pairs[word].update(zip(entry["rank"][later].tolist(), entry["rank"][earlier].tolist()))
+    every = Counter((a, b) for a in range(n) for b in range(a))
+    assert pairs == {rare: every, frequent: every}
+
+
 def test_bpe_equals_the_tokenizers_library_and_decodes_back(spark):
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
     spec, plain = bpe.read_tokenizer(path), Tokenizer.from_file(path)

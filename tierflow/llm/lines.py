@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +38,32 @@ CHUNK = 50_000
 PAIRWISE = 256
 #: Pairs of a larger entry that are looked at in one step.
 STEP_PAIRS = 1_000_000
-#: Rows of the index that a task looks at together, or one entry if that has more.
-GATHERED = 100_000
+#: Rows of the index that are looked at together, on average.
+GATHERED = 200_000
 #: Candidates proposed for a set, earliest first: a few, more if none of them holds, and then all.
 PROPOSED = (4, 64, 1 << 62)
+#: Small records travel in bulk: a row holds the bytes of all records that a batch has for one part of the work.
+PACKED = "part int, records binary"
+#: How often a slot of word hashes was seen.
+COUNT = np.dtype([("slot", np.int32), ("n", np.int64)])
+#: A set in the index entry of one of its prefix words; ``low`` and ``high`` are the chunks that the entry compares.
+MEMBER = np.dtype([("word", np.int64), ("rank", np.int64), ("sketch_a", np.uint64), ("sketch_b", np.uint64), ("size", np.int32),
+                   ("place", np.int32), ("low", np.int32), ("high", np.int32), ("open", np.bool_)])
+
+
+def ordered(records: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``records[order]``, moved as plain bytes, which is much faster than field by field."""
+    return records.view(np.dtype((np.void, records.itemsize)))[order].view(records.dtype)
+
+
+def packed(parts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its records."""
+    order = np.argsort(parts, kind="stable")
+    parts = parts[order]
+    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[:len(parts)])
+    offsets = np.append(starts, len(parts)) * records.itemsize
+    rows = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ordered(records, order).tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(parts[starts].astype(np.int32)), rows], ["part", "records"])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,16 +72,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: What a byte adds to the hash of its word: nothing for white space, the same for A-Z as for a-z.
-BYTE_VALUES = np.where(WHITE_SPACE, np.uint64(0), mix(np.frombuffer(bytes(range(256)).lower(), np.uint8) + np.uint64(1)))
+#: A zero byte takes the place of the blank, which no word holds.
+BYTE_VALUES = bytes(0 if chr(b) in " \t\n\v\f\r" else b or 0x20 for b in bytes(range(256)).lower())
 #: Bytes hashed in one step, and the powers of an odd number that tell their places apart.
+#: A step ends with a whole word, so there are powers for more bytes than that.
 STEP_BYTES = 1 << 16
 BASE = 0x9E3779B97F4A7C15
-POWERS, INVERSES = (np.cumprod(np.full(STEP_BYTES, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+POWERS, INVERSES = (np.cumprod(np.full(2 * STEP_BYTES, b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def word_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of the word that begins at each of ``starts`` and ends at white space or at the next start.
 
     Every byte's value is multiplied by a power for its place.  The sum over a
@@ -69,11 +91,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     hashes, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         to = int(np.searchsorted(starts, starts[at] + STEP_BYTES))
-        part = data[starts[at] : starts[to] if to < len(starts) else len(data)]
+        part = values[starts[at] : starts[to] if to < len(starts) else len(values)]
         # Only a very long word reaches beyond the prepared powers.
-        powers = POWERS[: len(part)] if len(part) <= STEP_BYTES else np.cumprod(np.full(len(part), BASE, np.uint64))
+        powers = POWERS[: len(part)] if len(part) <= len(POWERS) else np.cumprod(np.full(len(part), BASE, np.uint64))
         places = starts[at:to] - starts[at]
-        hashes[at:to] = np.add.reduceat(BYTE_VALUES[part] * powers, places) * INVERSES[places]
+        hashes[at:to] = np.add.reduceat(part * powers, places) * INVERSES[places]
         at = to
     return mix(hashes)
 
@@ -87,7 +109,8 @@ def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     first = ends[:-1] - ends[0]
-    space = WHITE_SPACE[data]
+    values = np.frombuffer(data.tobytes().translate(BYTE_VALUES), np.uint8)
+    space = values == 0
     begins = np.append(True, space)[:-1]
     begins[first] = True
     words = np.flatnonzero(begins & ~space)
@@ -97,7 +120,7 @@ def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     lines, counts = lines[counts > 0], counts[counts > 0]
     text = np.searchsorted(first, lines, "right") - 1
     number = np.searchsorted(breaks, lines) - np.searchsorted(breaks, first)[text]
-    return word_hashes(data, words), counts, text, number.astype(np.int32)
+    return word_hashes(values, words), counts, text, number.astype(np.int32)
 
 
 def line_sets(hashes: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,13 +154,23 @@ def count_words(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             hashes = hashed_lines(batch.column("text"))[0]
-            counts += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+            np.add.at(counts, (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+        seen = np.flatnonzero(counts)
+        records = np.empty(len(seen), COUNT)
+        records["slot"], records["n"] = seen, counts[seen]
+        yield packed(seen >> COUNT_BITS - 10, records)
 
-    counted = (texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-               .where(F.col("n") > 1).select("slot", F.least(F.ceil(F.log2("n") * 6), F.lit(CLASSES - 1)).cast("int").alias("class"))
-               .toArrow())
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for row in batch.column("records"):
+                records = np.frombuffer(row.as_buffer(), COUNT)
+                counts[records["slot"]] += records["n"]
+        slots = np.flatnonzero(counts > 1)
+        classes = np.minimum(np.ceil(np.log2(counts[slots]) * 6), CLASSES - 1)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(classes.astype(np.int32))], ["slot", "class"])
+
+    counted = texts.select("text").mapInArrow(count, PACKED).repartition("part").mapInArrow(add_up, "slot int, class int").toArrow()
     rarity = np.zeros(1 << COUNT_BITS, np.uint8)
     rarity[counted["slot"].to_numpy()] = counted["class"].to_numpy()
     return rarity
@@ -173,19 +206,23 @@ def index_lines(texts: DataFrame, rarity: np.ndarray, similarity: float, id_type
 class Members:
     """Members of index entries, those of one entry together and sorted by their place in the corpus."""
 
-    def __init__(self, members: pa.Table, similarity: float):
-        column = lambda name: members[name].to_numpy()
-        self.rank, self.chunk, self.open, self.similarity = column("rank"), column("chunk"), column("open").astype(bool), similarity
-        self.size, self.place = column("size").astype(np.int64), column("place").astype(np.int64)
-        self.sketch = np.stack([column("sketch_a"), column("sketch_b")], axis=1).view(np.uint64)
+    def __init__(self, members: np.ndarray, similarity: float):
+        self.rank, self.open, self.similarity = members["rank"].copy(), members["open"].copy(), similarity
+        self.size, self.place = members["size"].astype(np.int64), members["place"].astype(np.int64)
+        self.sketch_a, self.sketch_b = members["sketch_a"].copy(), members["sketch_b"].copy()
+        self.chunk = chunk_of(self.rank, chunks_of(members["word"]))
 
     def may_match(self, a: np.ndarray, b: np.ndarray, across: np.ndarray) -> np.ndarray:
-        """False only for pairs that cannot be similar, that another task compares, or whose later member is decided."""
+        """False only for pairs that cannot be similar, that another entry compares, or whose later member is decided."""
         sizes = self.size[a] + self.size[b]
         overlap = needed_overlap(self.size[a], self.size[b], self.similarity)
         room = np.minimum(self.size[a] - self.place[a], self.size[b] - self.place[b])
-        differ = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=1)
-        return (room >= overlap) & (differ <= sizes - 2 * overlap) & (~across | (self.chunk[a] != self.chunk[b])) & self.open[b]
+        match = (room >= overlap) & (~across | (self.chunk[a] != self.chunk[b])) & self.open[b]
+        left = np.flatnonzero(match)
+        a, b = a[left], b[left]
+        differ = np.bitwise_count(self.sketch_a[a] ^ self.sketch_a[b]).astype(np.int64) + np.bitwise_count(self.sketch_b[a] ^ self.sketch_b[b])
+        match[left] = differ <= (sizes - 2 * overlap)[left]
+        return match
 
     def propose(self, sizes: np.ndarray, across: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs of a later and an earlier member that may be similar, and whether the later one has more.
@@ -219,56 +256,71 @@ class Members:
         return later[early], earlier[early], np.repeat(count > most, count)[early]
 
 
-def whole_entries(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Join sorted batches into tables that end with the last row of an index entry, and give the entries' sizes.
+def chunks_of(words: np.ndarray) -> np.ndarray:
+    """Into how many chunks the members of each word are dealt; its class bounds the count of a word."""
+    return np.ceil(2.0 ** ((words >> WORD_BITS) / 6) / CHUNK).astype(np.int64)
 
-    An entry is a run of rows that agree in ``columns``.
-    """
-    held, rows = [], 0
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            held.append(batch)
-            rows += len(batch)
-        if not rows or batch is not None and rows < GATHERED:
-            continue
-        table = pa.Table.from_batches(held)
-        changes = [np.diff(table[c].to_numpy()) != 0 for c in columns]
-        starts = np.flatnonzero(np.append(True, np.logical_or.reduce(changes)))
-        if batch is None:
-            starts = np.append(starts, rows)
-        if len(starts) > 1:
-            yield table.slice(0, starts[-1]), np.diff(starts)
-        held, rows = table.slice(starts[-1]).to_batches(), rows - int(starts[-1])
-
-
-def prefix_words(sets: DataFrame, similarity: float) -> DataFrame:
-    """One row per set and prefix word; without the sets that are too small to be similar to a different one."""
-    # Words seen once are in no other line.
-    return (sets.where(F.col("size") >= 1 / (1 / similarity - 1) - 1e-9)
-            .select("rank", "open", "size", "sketch_a", "sketch_b", F.posexplode("prefix").alias("place", "word"))
-            .where(F.shiftright("word", WORD_BITS) > 0))
 
+def chunk_of(ranks: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    return (mix(ranks.view(np.uint64)) % chunks.view(np.uint64)).astype(np.int64)
 
-def propose_pairs(words: DataFrame, similarity: float, most: int) -> DataFrame:
+
+def word_slots(words: np.ndarray) -> np.ndarray:
+    return words >> WORD_BITS - COUNT_BITS & (1 << COUNT_BITS) - 1
+
+
+def index_members(sets: pa.RecordBatch, asked: np.ndarray) -> np.ndarray:
+    """The members that these sets are in the index: one for each prefix word, or for each pair of chunks of a frequent one.
+
+    Only words in a slot that is ``asked`` for are indexed.
+    """
+    column = lambda name: sets.column(name).to_numpy(zero_copy_only=False)
+    lengths = sets.column("prefix").value_lengths().to_numpy().astype(np.int64)
+    words, of = sets.column("prefix").flatten().to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(words)) - starts_of(lengths)[of]
+    # Words seen once are in no other line.
+    chosen = np.flatnonzero((words >> WORD_BITS > 0) & asked[word_slots(words)])
+    words, of, place = words[chosen], of[chosen], place[chosen]
+    chunks = chunks_of(words)
+    copies = np.repeat(np.arange(len(words)), chunks)
+    own, other = chunk_of(column("rank")[of], chunks)[copies], np.arange(len(copies)) - starts_of(chunks)[copies]
+    members = np.empty(len(copies), MEMBER)
+    members["word"], members["place"] = words[copies], place[copies]
+    members["low"], members["high"] = np.minimum(own, other), np.maximum(own, other)
+    for name in ("rank", "size", "open"):
+        members[name] = column(name)[of][copies]
+    for name in ("sketch_a", "sketch_b"):
+        members[name] = column(name).view(np.uint64)[of][copies]
+    return members
+
+
+def propose_pairs(sets: DataFrame, asked: np.ndarray, parts: int, similarity: float, most: int) -> DataFrame:
     """Pairs of sets ``later`` and ``earlier``, by rank, that share a prefix word and may be similar.
 
-    Only ``open`` sets are looked at as the later one.
+    Only ``open`` sets are looked at as the later one.  The index is dealt by
+    word into ``parts`` of about equal size, and a part is compared at a time.
     """
-    # A class bounds the count of its words, and so the members of an entry.
-    chunks = F.ceil(F.pow(F.lit(2.0), F.shiftright("word", WORD_BITS) / 6) / CHUNK).cast("int")
-    own = F.pmod(F.xxhash64("rank"), chunks).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    key = ["word", "low", "high"]
-    entries = (words.select("*", own.alias("chunk"), F.inline(tiles))
-               .repartition(*key).sortWithinPartitions(*key, "rank"))
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, sizes in whole_entries(batches, key):
-            members, across = Members(table, similarity), table["low"].to_numpy() != table["high"].to_numpy()
-            later, earlier, more = members.propose(sizes, across[starts_of(sizes)], most)
-            yield pa.RecordBatch.from_arrays([pa.array(members.rank[later]), pa.array(members.rank[earlier]), pa.array(more)], ["later", "earlier", "more"])
-
-    return (entries.mapInArrow(propose, "later long, earlier long, more boolean")
+    # Smaller sets are similar to equal ones only.
+    sets = (sets.where(F.col("size") >= 1 / (1 / similarity - 1) - 1e-9)
+            .select("rank", "open", "size", "sketch_a", "sketch_b", "prefix"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = index_members(batch, asked)
+            entry = mix(members["word"].astype(np.uint64)) + members["low"].astype(np.uint64)
+            yield packed((mix(mix(entry) + members["high"].astype(np.uint64)) % np.uint64(parts)).astype(np.int64), members)
+
+    def propose(part: pa.Table) -> pa.Table:
+        members = np.frombuffer(b"".join(part["records"].to_pylist()), MEMBER)
+        members = ordered(members, np.lexsort([members[name].copy() for name in ("rank", "high", "low", "word")]))
+        changes = np.logical_or.reduce([np.diff(members[name]) != 0 for name in ("word", "low", "high")])
+        starts = np.flatnonzero(np.append(True, changes))
+        across = (members["low"] != members["high"])[starts]
+        sizes, members = np.diff(np.append(starts, len(members))), Members(members, similarity)
+        later, earlier, more = members.propose(sizes, across, most)
+        return pa.table({"later": members.rank[later], "earlier": members.rank[earlier], "more": more})
+
+    return (sets.mapInArrow(deal, PACKED).groupBy("part").applyInArrow(propose, "later long, earlier long, more boolean")
             .groupBy("later", "earlier").agg(F.max("more").alias("more")))
 
 
@@ -315,9 +367,11 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, similar
 
 def similar_to_earlier(sets: DataFrame, texts: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The sets (``set``) that are similar to a set that appears earlier."""
-    found, words = [], prefix_words(sets.withColumn("open", F.lit(True)), similarity)
+    found, indexed, asked = [], sets.withColumn("open", F.lit(True)), np.ones(1 << COUNT_BITS, bool)
+    prefixes = sets.agg(F.sum(F.col("size") * (1 - similarity) + 1)).first()[0] or 0
+    parts = int(prefixes // GATHERED) + 1
     for most in PROPOSED:
-        ranked = propose_pairs(words, similarity, most)
+        ranked = propose_pairs(indexed, asked, parts, similarity, most)
         for end in ("later", "earlier"):
             ranked = ranked.join(sets.select(F.col("rank").alias(end), F.col("set").alias(f"{end}_set"), F.col("doc").alias(f"{end}_doc")), end)
         pairs = materialize(ranked.select(F.col("later_set").alias("later"), F.col("earlier_set").alias("earlier"), "more",
@@ -328,10 +382,12 @@ def similar_to_earlier(sets: DataFrame, texts: DataFrame, rarity: np.ndarray, si
         undecided = each.where("not similar and more").select("set", F.lit(True).alias("open"))
         if undecided.isEmpty():
             break
-        words = prefix_words(sets.join(undecided, "set", "left").withColumn("open", F.coalesce("open", F.lit(False))), similarity)
+        indexed = sets.join(undecided, "set", "left").withColumn("open", F.coalesce("open", F.lit(False)))
         # An index entry without an undecided set has nothing more to propose.
-        asked = materialize(words.where("open").select("word").distinct(), "line-asked")
-        words = words.join(asked, "word", "left_semi")
+        words = sets.join(undecided, "set").select(F.explode("prefix").alias("word"))
+        slot = F.shiftright("word", WORD_BITS - COUNT_BITS).bitwiseAND((1 << COUNT_BITS) - 1)
+        asked = np.zeros(1 << COUNT_BITS, bool)
+        asked[words.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     return reduce(DataFrame.unionAll, found)
 
 
