@@ -2,6 +2,7 @@
 
 import pytest
 
+from tierflow.operators import merge
 from tierflow.plans import campaign, listings, prices, sales, traffic, weather
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -65,3 +66,9 @@ def test_key_merges_aggregate_before_the_shuffle(spark, sf001):
     assert "partial_min(" in plan and "Window" not in plan
     plan = executed(weather.weather_observation_dedup(spark, sf001))
     assert "partial_min(" in plan and "partial_count(" in plan
+
+
+def test_a_table_without_stored_rows_needs_no_join(spark, tmp_path):
+    rows = spark.createDataFrame([("2025-01-01", 1)], "d string, k int")
+    stored = merge.read_partitions(spark, str(tmp_path / "missing"), rows.schema, "d", ["2025-01-01"])
+    assert "Join" not in optimized(rows.join(stored, ["d", "k"], "full_outer"))

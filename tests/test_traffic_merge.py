@@ -205,3 +205,20 @@ def test_silver_upsert_into_a_stored_table(spark):
         traffic.update_silver(spark, responses.where(F.col("response_id").isin(ids)), silver, everything)
     expected = traffic.silver_latest(traffic.bronze_readings(responses))
     assert drop_pos(traffic.read_silver(spark, silver).collect()) == drop_pos(expected.collect())
+
+
+def test_update_of_missing_and_stored_folders_with_odd_rows(spark):
+    folder = tempfile.mkdtemp(prefix="update-") + "/t"
+    schema = "d string, k int, at int, v string"
+    def update(*rows):
+        changes = merge.update_partitions(spark, folder, spark.createDataFrame(rows, schema), ["d", "k"], ["at"], ["v"], "d")
+        return sorted(map(tuple, changes.collect()))
+
+    assert update() == []
+    assert update(("a", 1, 1, "x"), ("a", 2, 1, None), ("a", None, 1, "n"), (None, 3, 1, "lost")) == [("a", 3, 0, 0)]
+    # A missing key matches nothing; a later value replaces a missing one, an earlier or equal one changes nothing.
+    again = [("a", 1, 0, "old"), ("a", 2, 2, "y"), ("a", None, 1, "n"), ("b", 1, 1, None)]
+    assert update(*again) == [("a", 1, 1, 2), ("b", 1, 0, 0)]
+    stored = spark.read.parquet(folder).select("d", "k", "at", "v").collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(
+        [("a", 1, 1, "x"), ("a", 2, 2, "y"), ("a", None, 1, "n"), ("a", None, 1, "n"), ("b", 1, 1, None)], key=str)

weather_monthly_climate: store new months without joining them to nothing

Symptom: weather_monthly_climate wrote 131 MB and read 131 MB of shuffle for 0.02 GB of history replies.
Evidence: The day records were shuffled whole five times; two of these shuffles, 24 MB each, fed joins with a stored table that had no rows yet.
Fix: Reading folders that do not exist gives a table the optimizer knows to be empty, so the join goes away; where rows are stored, the count of changes compares only the order and value columns.
Effect: at 1 GB of input CPU 387 -> 323 s, shuffle 0.96 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.23 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 841 -> 701 s, shuffle 5.80 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.53 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 317 -> 305 s, shuffle 0.81 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -112,7 +112,8 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column
     wanted = set(map(str, values))
     found = [f"{path}/{column}={value}" for value in stored_values(spark, path, column) if value in wanted]
     if not found:
-        return spark.createDataFrame([], schema)
+        # With the limit, the optimizer knows that there are no rows and takes out joins with them.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*schema.names)
 
 
@@ -168,9 +169,9 @@ def update_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: Seq
     rows.write.parquet(f"{scratch}/rows")
     rows = spark.read.schema(schema).parquet(f"{scratch}/rows")
 
-    def meet(values: list) -> DataFrame:
-        """Rows and stored rows side by side, with the change that a row brings."""
-        pack = F.struct(*schema.names)
+    def meet(values: list, columns: Iterable[str]) -> DataFrame:
+        """These columns of rows and stored rows side by side, with the change that a row brings."""
+        pack = F.struct(*columns)
         new = rows.where(F.col(partition).isin(values)).select(*keys, pack.alias("_new"))
         old = read_partitions(spark, path, schema, partition, values).select(*keys, pack.alias("_old"))
         fields = lambda side, names: F.struct(*[F.col(f"{side}.{c}") for c in names])
@@ -179,13 +180,14 @@ def update_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: Seq
         return new.join(old, list(keys), "full_outer").withColumn("_change", change)
 
     counts = [F.count_if(F.col("_change") == kind).alias(f"num_{kind}_rows") for kind in ("inserted", "updated")]
-    (meet(partition_values(rows, partition)).where(F.col("_change").isNotNull()).groupBy(partition).agg(*counts)
+    compared = dict.fromkeys([*order, *compare])
+    (meet(partition_values(rows, partition), compared).where(F.col("_change").isNotNull()).groupBy(partition).agg(*counts)
      .write.parquet(f"{scratch}/changes"))
     changes = spark.read.parquet(f"{scratch}/changes")
     changed = partition_values(changes, partition)
     if changed or not path_exists(spark, path):
         kept = F.when(F.col("_change").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
-        (meet(changed).select(kept.alias("_kept")).select("_kept.*").hint("rebalance", partition)
+        (meet(changed, schema.names).select(kept.alias("_kept")).select("_kept.*").hint("rebalance", partition)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
     totals = spark.read.schema(schema).parquet(path).groupBy(partition).agg(F.count(F.lit(1)).alias("_n"))
     inserted, updated = (F.coalesce(f"num_{kind}_rows", F.lit(0).cast("long")) for kind in ("inserted", "updated"))
