@@ -409,6 +409,33 @@ def test_quality_rules_take_out_frequent_lines(spark):
     assert {r["id"]: r["text"] for r in few} == dict(enumerate(texts[:20]))
 
 
+def test_quality_rules_shuffle_no_text_for_a_few_frequent_lines(spark, monkeypatch):
+    rng = random.Random(7)
+    own, hosts = [words(rng, 60) for _ in range(75)], ["a", "b", None]
+    # Each host has a frequent line of its own. Two texts of host b also hold that of host a, which is rare there and stays.
+    extra = ["\nline of a" if i in (1, 4) else "" for i in range(75)]
+    rows = [(i, f"{text}\nline of {hosts[i % 3]}{extra[i]}", "en", hosts[i % 3], "") for i, text in enumerate(own)]
+    odd = [rows[0], rows[0], (None, own[0] + "\nLINE of a ", "en", "a", ""), *[(100 + i, text, "en", None, "") for i, text in enumerate(ODD_TEXTS)]]
+    docs, results, joins = spark.createDataFrame(rows + odd, DOCS), [], []
+    # Joins without a hint are shuffled, as those of large tables are.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, limit in (("FEW_LINES", 3), ("FEW_PER_HOST", 0), ("FEW_LINES", 2)):
+            with monkeypatch.context() as patch:
+                patch.setattr(rules, name, limit)
+                judged = rules.judge_documents(docs, "doc_id", "text", "source")
+            joins.append("SortMergeJoin" in judged._jdf.queryExecution().executedPlan().toString())
+            results.append(judged.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins == [False, True, True]
+    first, *others = [sorted(map(str, result)) for result in results]
+    assert all(other == first for other in others) and len(first) == len(rows + odd)
+    texts = {r["id"]: r["text"] for r in results[0]}
+    assert all(texts[i] == text + extra[i] for i, text in enumerate(own))
+
+
 def test_embedding_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CHUNK", 20)
     rng = np.random.default_rng(5)

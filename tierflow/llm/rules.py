op8_quality_rules: keep texts in place when few lines are frequent

Symptom: op8_quality_rules wrote 719 MB and read 719 MB of shuffle for 0.51 GB of documents.
Evidence: 573 MB of that were the texts, shuffled whole to meet the lists of lines to take out, though only 1,062 lines were frequent.
Fix: Up to 100,000 frequent lines (5,000 for one host) are sent to every executor and compared there with the lines of each text; with more, texts are shuffled as before.
Effect: at 0.6 GB of input CPU 519 -> 516 s, shuffle 0.90 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.24 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3156 -> 3268 s, shuffle 8.96 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 12.40 GB, longest task 51 -> 80 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 304 -> 298 s, shuffle 0.25 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -20,6 +20,8 @@ from tierflow.llm.storage import materialize, read_texts
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 3
+#: The frequent lines (8 bytes each) are sent to every executor if there are no more than this, in all and for one host.
+FEW_LINES, FEW_PER_HOST = 100_000, 5_000
 
 
 def window_hashes(words: Column) -> Column:
@@ -61,9 +63,9 @@ def line_hash(line: Column) -> Column:
 
 
 def without_lines(text: Column, removed: Column) -> Column:
-    """The text without the lines whose hashes are in ``removed``; unchanged if that is null."""
+    """The text without the lines whose hashes are in ``removed``; unchanged if that is null or empty."""
     left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(removed, line_hash(line)))
-    return F.when(removed.isNull(), text).otherwise(F.array_join(left, "\n"))
+    return F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(text)
 
 
 def measure_texts(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
@@ -95,6 +97,28 @@ def frequent_lines(measured: DataFrame, max_docs: int) -> DataFrame:
             .where(F.col("n_docs") > max_docs).select("host", "line"))
 
 
+def with_removed_lines(measured: DataFrame, lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add ``removed``: the frequent lines that each text holds; null or empty if it holds none.
+
+    A few frequent lines are sent to the texts, which then stay where they are.
+    Many would not fit into memory everywhere, or take long to compare with
+    each text, so both are shuffled to meet.
+    """
+    per_host = frequent.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    total, longest = per_host.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    if total <= FEW_LINES and longest <= FEW_PER_HOST:
+        by_host = frequent.groupBy(F.col("host").alias("of")).agg(F.collect_set("line").alias("common"))
+        return (measured.join(F.broadcast(by_host), F.col("host").eqNullSafe(F.col("of")), "left")
+                .withColumn("removed", F.array_intersect("common", "lines")))
+    common = frequent.select(F.col("host").alias("of"), F.col("line").alias("common"))
+    held = lines.select("host", "text_hash", F.explode("lines").alias("line")).join(
+        common, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
+    # Copies of a text within a host hold the same lines, so one list serves all of them.
+    removed = held.groupBy(F.col("host").alias("of"), F.col("text_hash").alias("text_of")).agg(F.collect_set("line").alias("removed"))
+    return measured.drop("lines").join(
+        removed, F.col("host").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("text_of")), "left")
+
+
 def judge_documents(docs: DataFrame, id_col: str, text_col: str, host_col: str, min_words: int = 50,
                     max_repeated_pct: int = 50, max_docs: int = 20, max_share: float = 0.5) -> DataFrame:
     """Return the counts of every document, ``base_failed``, ``boilerplate_share``, ``kept`` and the ``text`` without boilerplate.
@@ -105,13 +129,8 @@ def judge_documents(docs: DataFrame, id_col: str, text_col: str, host_col: str,
     """
     measured = measure_texts(docs, id_col, text_col, host_col)
     lines = materialize(measured.select("host", "text_hash", "lines"), "text-lines")
-    boilerplate = frequent_lines(lines, max_docs).select(F.col("host").alias("of"), F.col("line").alias("common"))
-    held = lines.select("host", "text_hash", F.explode("lines").alias("line")).join(
-        boilerplate, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("common")))
-    # Copies of a text within a host hold the same lines, so one list serves all of them.
-    removed = held.groupBy(F.col("host").alias("of"), F.col("text_hash").alias("text_of")).agg(F.collect_set("line").alias("removed"))
-    joined = measured.drop("lines").join(
-        removed, F.col("host").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("text_of")), "left")
+    frequent = materialize(frequent_lines(lines, max_docs), "frequent-lines")
+    joined = with_removed_lines(measured, lines, frequent)
     left = joined.withColumn("text", without_lines(F.col("text"), F.col("removed")))
     share = (F.col("n_chars") - F.length("text")) / F.greatest("n_chars", F.lit(1))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_pct * F.col("n_words"))
